@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.operators import cleaning, reports
+from cardflow import session
+from cardflow.operators import cleaning, maintenance, reports
+from cardflow.plans import storage
 from cardflow.sources import tables
 
 
@@ -192,3 +194,88 @@ def top_type_by_month_as_written(spark: SparkSession, data_dir: str) -> DataFram
 
 def transactions_of_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.transactions_of_type(_credit(spark, data_dir), "Bills")
+
+
+# ---------------------------------------------------------------------------
+# Account maintenance: each job writes its new table as a new version
+# ---------------------------------------------------------------------------
+
+
+def _requests(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return tables.read_table(spark, data_dir, name)
+
+
+def _new_version(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    return storage.write_version(df, session.new_run_dir(spark, f"versions/{table}"))
+
+
+def insert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer table after appending the day's customer requests."""
+    result = maintenance.insert_customers(_customer(spark, data_dir), _requests(spark, data_dir, "customer_requests"))
+    return _new_version(spark, result, "customer")
+
+
+def update_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer table after the day's phone updates."""
+    result = maintenance.update_phones(_customer(spark, data_dir), _requests(spark, data_dir, "phone_updates"))
+    return _new_version(spark, result, "customer")
+
+
+def adjust_transaction_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction table after the day's value adjustments."""
+    result = maintenance.adjust_transaction_values(
+        _credit(spark, data_dir), _requests(spark, data_dir, "value_adjustments")
+    )
+    return _new_version(spark, result, "credit")
+
+
+def delete_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer table after the day's closure requests."""
+    result = maintenance.delete_customers(_customer(spark, data_dir), _requests(spark, data_dir, "closure_requests"))
+    return _new_version(spark, result, "customer")
+
+
+def verify_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each looked-up SSN exists."""
+    return maintenance.verify_customers(_customer(spark, data_dir), _requests(spark, data_dir, "account_lookups"))
+
+
+def account_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account-detail lines for each name lookup."""
+    return maintenance.account_details(_customer(spark, data_dir), _requests(spark, data_dir, "account_lookups"))
+
+
+def modify_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer table after the day's email and phone edits."""
+    result = maintenance.modify_accounts(_customer(spark, data_dir), _requests(spark, data_dir, "account_edits"))
+    return _new_version(spark, result, "customer")
+
+
+def modify_accounts_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status message of each email and phone edit."""
+    return maintenance.modify_accounts_status(_customer(spark, data_dir), _requests(spark, data_dir, "account_edits"))
+
+
+def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer table after the day's whole-customer upserts."""
+    result = maintenance.upsert_customers(_customer(spark, data_dir), _requests(spark, data_dir, "customer_requests"))
+    return _new_version(spark, result, "customer")
+
+
+def upsert_customers_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status message of each upsert."""
+    return maintenance.upsert_customers_status(
+        _customer(spark, data_dir), _requests(spark, data_dir, "customer_requests")
+    )
+
+
+def apply_account_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer table after all of the day's requests in one global order."""
+    result = maintenance.apply_account_maintenance(
+        _customer(spark, data_dir),
+        _requests(spark, data_dir, "customer_requests"),
+        _requests(spark, data_dir, "phone_updates"),
+        _requests(spark, data_dir, "account_edits"),
+        _requests(spark, data_dir, "closure_requests"),
+    )
+    return _new_version(spark, result, "customer")
