@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow import session
-from cardflow.operators import cleaning, maintenance, reports
+from cardflow.operators import analytics, approx, cleaning, maintenance, quality, reports
 from cardflow.plans import storage
 from cardflow.sources import tables
 
@@ -67,8 +67,6 @@ def busiest_zip_month(spark: SparkSession, data_dir: str) -> tuple[str, int, int
     Used to pick a non-empty default for the ZIP listing; one small
     aggregate brought back as a single row.
     """
-    from cardflow.operators import analytics
-
     activity = analytics.zip_month_activity(_credit(spark, data_dir), _customer(spark, data_dir))
     best = (
         activity.where(F.col("CUST_ZIP").isNotNull())
@@ -279,3 +277,100 @@ def apply_account_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
         _requests(spark, data_dir, "closure_requests"),
     )
     return _new_version(spark, result, "customer")
+
+
+# ---------------------------------------------------------------------------
+# Analytics, data quality and sketches
+# ---------------------------------------------------------------------------
+
+
+def customer_spend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.customer_spend_profile(_credit(spark, data_dir))
+
+
+def card_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.card_monthly_statement(_credit(spark, data_dir))
+
+
+def branch_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.branch_daily_activity(_credit(spark, data_dir))
+
+
+def zip_month_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.zip_month_activity(_credit(spark, data_dir), _customer(spark, data_dir))
+
+
+def top_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_customers_by_state(_credit(spark, data_dir), _customer(spark, data_dir))
+
+
+def type_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.type_month_over_month(_credit(spark, data_dir))
+
+
+def card_cumulative_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.card_cumulative_spend(_credit(spark, data_dir))
+
+
+def dormant_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.dormant_customers(_customer(spark, data_dir), _credit(spark, data_dir), 2018)
+
+
+def idle_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.idle_branches(tables.branches(spark, data_dir), tables.card_txns(spark, data_dir))
+
+
+def state_month_type_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.state_month_type_rollup(_credit(spark, data_dir), _branch(spark, data_dir))
+
+
+def value_outliers_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.value_outliers_by_type(_credit(spark, data_dir))
+
+
+def branch_state_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.branch_state_type_share(_credit(spark, data_dir), _branch(spark, data_dir))
+
+
+def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.dedupe_transactions(_credit(spark, data_dir))
+
+
+def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_transactions(
+        _credit(spark, data_dir), tables.branches(spark, data_dir), tables.cardholders(spark, data_dir)
+    )
+
+
+def invalid_date_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.invalid_date_transactions(tables.card_txns(spark, data_dir))
+
+
+def duplicate_ssn_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_ssn_customers(tables.cardholders(spark, data_dir))
+
+
+def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.data_quality_summary(
+        tables.card_txns(spark, data_dir), tables.branches(spark, data_dir), tables.cardholders(spark, data_dir)
+    )
+
+
+def approx_distinct_cards_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_cards_by_state(_credit(spark, data_dir), _branch(spark, data_dir))
+
+
+def approx_value_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_value_quantiles_by_type(_credit(spark, data_dir))
+
+
+def approx_top_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_cards(_credit(spark, data_dir))
+
+
+def sample_transactions_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sample_transactions_by_type(tables.card_txns(spark, data_dir))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(_credit(spark, data_dir))
