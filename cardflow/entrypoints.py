@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardflow import session
 from cardflow.operators import analytics, approx, cleaning, maintenance, quality, reports
-from cardflow.plans import storage
+from cardflow.plans import curate, load, merge, publish, storage
 from cardflow.sources import tables
 
 
@@ -374,3 +374,92 @@ def sample_transactions_by_type(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_distinct_customers_by_month(_credit(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Delivered JSON files
+# ---------------------------------------------------------------------------
+
+# Column order of the parsed records of each file kind.
+INGEST_COLUMNS = {
+    "credit": ["FILE_NAME", "LINE_NO", "BRANCH_CODE", "CREDIT_CARD_NO", "CUST_SSN", "DAY", "MONTH",
+               "TRANSACTION_ID", "TRANSACTION_TYPE", "TRANSACTION_VALUE", "YEAR"],
+    "customer": ["FILE_NAME", "LINE_NO", "SSN", "CREDIT_CARD_NO", "FIRST_NAME", "MIDDLE_NAME", "LAST_NAME",
+                 "APT_NO", "STREET_NAME", "CUST_CITY", "CUST_STATE", "CUST_COUNTRY", "CUST_ZIP", "CUST_PHONE",
+                 "CUST_EMAIL", "LAST_UPDATED"],
+    "branch": ["FILE_NAME", "LINE_NO", "BRANCH_CODE", "BRANCH_NAME", "BRANCH_STREET", "BRANCH_CITY",
+               "BRANCH_STATE", "BRANCH_ZIP", "BRANCH_PHONE", "LAST_UPDATED"],
+}
+
+
+def _ingest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    out = session.new_run_dir(spark, f"ingest/{kind}")
+    good = load.ingest_kind(tables.landing_lines(spark, data_dir), kind, out)
+    return good.select(*INGEST_COLUMNS[kind])
+
+
+def ingest_credit_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed transaction records of the delivered credit files; bad lines set aside."""
+    return _ingest(spark, data_dir, "credit")
+
+
+def ingest_customer_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed customer records of the delivered customer files; bad lines set aside."""
+    return _ingest(spark, data_dir, "customer")
+
+
+def ingest_branch_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed branch records of the delivered branch files; bad lines set aside."""
+    return _ingest(spark, data_dir, "branch")
+
+
+def load_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all delivered files into a fresh warehouse; per-file line counts."""
+    warehouse = session.new_run_dir(spark, "warehouse")
+    return load.load_landing_files(tables.landing_lines(spark, data_dir), warehouse)
+
+
+# ---------------------------------------------------------------------------
+# Whole jobs: curation, publishing, merging
+# ---------------------------------------------------------------------------
+
+
+def curate_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate the three raw tables into a new snapshot; rows written and set aside per table."""
+    return curate.curate_star_schema(
+        tables.cardholders(spark, data_dir),
+        tables.branches(spark, data_dir),
+        tables.card_txns(spark, data_dir),
+        session.new_run_dir(spark, "curated"),
+    )
+
+
+def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate, then write every standard report to its own folder; rows per report."""
+    return publish.publish_reports(
+        tables.cardholders(spark, data_dir),
+        tables.branches(spark, data_dir),
+        tables.card_txns(spark, data_dir),
+        session.new_run_dir(spark, "published"),
+    )
+
+
+def _merge_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    parsed = load.ingest_kind(tables.landing_lines(spark, data_dir), "credit", session.new_run_dir(spark, "ingest/credit"))
+    return _credit(spark, data_dir), merge.new_credit_records(parsed)
+
+
+def merge_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated transactions with the delivered credit files upserted by id, as a new version."""
+    credit, new_records = _merge_inputs(spark, data_dir)
+    return _new_version(spark, merge.merge_new_transactions(credit, new_records), "credit")
+
+
+def refresh_monthly_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals per type kept current through a merge by recounting only the touched months."""
+    credit, new_records = _merge_inputs(spark, data_dir)
+    previous = _new_version(spark, merge.monthly_type_totals(credit), "monthly_type_totals")
+    merged = _new_version(spark, merge.merge_new_transactions(credit, new_records), "credit")
+    months = merge.touched_months(credit, new_records)
+    refreshed = merge.refresh_monthly_type_totals(previous, merged, months)
+    return _new_version(spark, refreshed, "monthly_type_totals")

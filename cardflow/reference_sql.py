@@ -4,7 +4,8 @@ Each ``<name>.sql`` file in a ``sql`` folder beside an operator module states,
 in standard SQL over the raw tables (``card_txns``, ``branches``,
 ``cardholders``, ``landing_lines`` and the request tables), the rows that job
 ``name`` returns.  A ``{curated}`` placeholder stands for the common table
-expressions of the curated star schema.  The statements run on any SQL
+expressions of the curated star schema, ``{landing}`` for the parsed lines
+of the delivered JSON files.  The statements run on any SQL
 engine that reads the raw tables, which gives an independent check of the
 Spark plans.
 """
@@ -19,6 +20,12 @@ _FOLDERS = [
     Path(__file__).parent / "streaming" / "sql",
 ]
 _CURATED = "curated_tables"
+_LANDING = "landing_parsed"
+# Shared common table expressions, by the placeholder that stands for them.
+_PARTS = {
+    "{curated}": _FOLDERS[0] / f"{_CURATED}.sql",
+    "{landing}": _FOLDERS[1] / f"{_LANDING}.sql",
+}
 
 
 def _find(name: str) -> Path | None:
@@ -35,10 +42,10 @@ def reference_sql(name: str) -> str:
     if path is None:
         raise KeyError(name)
     text = path.read_text()
-    if "{curated}" in text:
-        curated = (_FOLDERS[0] / f"{_CURATED}.sql").read_text()
-        body = "\n".join(line for line in curated.splitlines() if not line.startswith("--"))
-        text = text.replace("{curated}", body)
+    for placeholder, part in _PARTS.items():
+        if placeholder in text:
+            body = "\n".join(line for line in part.read_text().splitlines() if not line.startswith("--"))
+            text = text.replace(placeholder, body)
     return text
 
 
@@ -49,4 +56,5 @@ def available() -> list[str]:
         if folder.exists():
             names.update(p.stem for p in folder.glob("*.sql"))
     names.discard(_CURATED)
+    names.discard(_LANDING)
     return sorted(names)
