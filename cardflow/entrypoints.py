@@ -17,6 +17,8 @@ from cardflow import session
 from cardflow.operators import analytics, approx, cleaning, maintenance, quality, reports
 from cardflow.plans import curate, load, merge, publish, storage
 from cardflow.sources import tables
+from cardflow.streaming import jobs as streaming_jobs
+from cardflow.streaming import sinks
 
 
 def _credit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,3 +465,41 @@ def refresh_monthly_type_totals(spark: SparkSession, data_dir: str) -> DataFrame
     months = merge.touched_months(credit, new_records)
     refreshed = merge.refresh_monthly_type_totals(previous, merged, months)
     return _new_version(spark, refreshed, "monthly_type_totals")
+
+
+# ---------------------------------------------------------------------------
+# Streaming: the data folder is where new files of a table arrive
+# ---------------------------------------------------------------------------
+
+
+def _txn_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sinks.file_stream(spark, data_dir, tables.CREDIT_SCHEMA, "card_txns.parquet")
+
+
+def stream_ingest_credit_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = sinks.file_stream(spark, data_dir, tables.LANDING_SCHEMA, "landing_lines.parquet")
+    return streaming_jobs.stream_ingest_credit_json(lines, session.new_run_dir(spark, "streams/ingest_credit"))
+
+
+def stream_totals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_jobs.stream_totals_by_type(_txn_stream(spark, data_dir), session.new_run_dir(spark, "streams/totals_by_type"))
+
+
+def stream_totals_by_branch_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_jobs.stream_totals_by_branch_state(
+        _txn_stream(spark, data_dir), _branch(spark, data_dir), session.new_run_dir(spark, "streams/totals_by_state")
+    )
+
+
+def stream_dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_jobs.stream_dedupe_transactions(_txn_stream(spark, data_dir), session.new_run_dir(spark, "streams/dedupe"))
+
+
+def stream_late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_jobs.stream_late_transactions(_txn_stream(spark, data_dir), session.new_run_dir(spark, "streams/late"))
+
+
+def stream_daily_branch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_jobs.stream_daily_branch_counts(
+        _txn_stream(spark, data_dir), session.new_run_dir(spark, "streams/daily_branch")
+    )
