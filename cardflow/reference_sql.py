@@ -41,7 +41,11 @@ def reference_sql(name: str) -> str:
     path = _find(name)
     if path is None:
         raise KeyError(name)
-    text = path.read_text()
+    return fill_parts(path.read_text())
+
+
+def fill_parts(text: str) -> str:
+    """Replace the ``{curated}`` and ``{landing}`` placeholders of a statement."""
     for placeholder, part in _PARTS.items():
         if placeholder in text:
             body = "\n".join(line for line in part.read_text().splitlines() if not line.startswith("--"))
