@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow import session
-from cardflow.operators import analytics, approx, cleaning, maintenance, quality, reports
+from cardflow.operators import analytics, approx, cleaning, identity, maintenance, quality, reports, segments
 from cardflow.plans import curate, load, merge, publish, storage
 from cardflow.sources import tables
 from cardflow.streaming import jobs as streaming_jobs
@@ -503,3 +503,23 @@ def stream_daily_branch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming_jobs.stream_daily_branch_counts(
         _txn_stream(spark, data_dir), session.new_run_dir(spark, "streams/daily_branch")
     )
+
+
+# ---------------------------------------------------------------------------
+# Identity, segments and forecasts
+# ---------------------------------------------------------------------------
+
+
+def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SSNs grouped by shared cards and e-mail addresses, transitively."""
+    return identity.customer_identity_clusters(tables.cardholders(spark, data_dir), tables.card_txns(spark, data_dir))
+
+
+def customer_spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending segments of the SSNs on the transactions, by spend mix and volume."""
+    return segments.customer_spend_segments(_credit(spark, data_dir))
+
+
+def monthly_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's transaction count and value per type and branch state."""
+    return segments.monthly_spend_forecast(_credit(spark, data_dir), _branch(spark, data_dir))
