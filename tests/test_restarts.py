@@ -23,8 +23,9 @@ def _rows(df):
 
 
 def _two_deliveries(spark, df, folder):
-    """Write ``df`` as two Parquet files into ``folder`` one after the other; yield after each."""
-    first, second = df.randomSplit([0.5, 0.5], seed=7)
+    """Write ``df`` as two Parquet files into ``folder`` one after the other, split by arrival; yield after each."""
+    cutoff = F.lit("2018-01-01 00:00:00").cast("timestamp")
+    first, second = df.where(F.col("RECEIVED_AT") < cutoff), df.where(F.col("RECEIVED_AT") >= cutoff)
     first.coalesce(1).write.parquet(f"{folder}/part1")
     yield f"{folder}/part1"
     second.coalesce(1).write.parquet(f"{folder}/part2")
@@ -45,7 +46,7 @@ def test_streaming_dedupe_resume_emits_each_id_once(spark, small_dir):
     work = tempfile.mkdtemp(prefix="stream-")
     txns = tables.card_txns(spark, small_dir)
     out = f"{work}/out"
-    for _ in _two_deliveries(spark, txns.orderBy("RECEIVED_AT"), f"{work}/in"):
+    for _ in _two_deliveries(spark, txns, f"{work}/in"):
         stream = spark.readStream.schema(tables.CREDIT_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{work}/in")
         result = jobs.stream_dedupe_transactions(stream, out)
     assert result.count() == result.select("TRANSACTION_ID").distinct().count() == txns.select("TRANSACTION_ID").distinct().count()
