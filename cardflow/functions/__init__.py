@@ -1,9 +1,10 @@
 """Column expressions shared by the operators."""
 
 from cardflow.functions.columns import (
-    CENTS,
-    EXACT,
+    CENTS_PER_UNIT,
     branch_phone,
+    cents,
+    cents_to_money,
     customer_phone,
     arrived_days_after,
     delay_days,
@@ -12,7 +13,6 @@ from cardflow.functions.columns import (
     half_up_ratio,
     money,
     month_of,
-    round_money,
     name_key,
     street_address,
     timeid,
@@ -21,9 +21,10 @@ from cardflow.functions.columns import (
 )
 
 __all__ = [
-    "CENTS",
-    "EXACT",
+    "CENTS_PER_UNIT",
     "branch_phone",
+    "cents",
+    "cents_to_money",
     "customer_phone",
     "arrived_days_after",
     "delay_days",
@@ -32,7 +33,6 @@ __all__ = [
     "half_up_ratio",
     "money",
     "month_of",
-    "round_money",
     "name_key",
     "street_address",
     "timeid",

@@ -10,31 +10,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Exact decimal type for currency.  Transaction values are doubles with two
-# decimals; casting them to a decimal before summing makes totals exact and
-# independent of the order in which partial sums are combined.
-EXACT = DecimalType(24, 6)
-# Money with two decimals, as stored after rounding.
-CENTS = DecimalType(38, 2)
+# Transaction values are currency with two decimals.  Sums are kept in whole
+# cents as longs: exact, independent of the order in which partial sums are
+# combined, and far cheaper to aggregate than wide decimals.  A long holds
+# about 9e16 currency units in cents, and an overflow raises rather than wraps.
+CENTS_PER_UNIT = 100
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def cents(c: str | Column) -> Column:
+    """A currency value as whole cents (a long); NULL stays NULL."""
+    return F.round(_col(c) * CENTS_PER_UNIT).cast("long")
+
+
 def exact_sum(c: str | Column) -> Column:
-    """Exact sum of the non-NULL values as a decimal; NULL when there are none."""
-    return F.sum(_col(c).cast(EXACT))
+    """Exact sum of the non-NULL values in whole cents; NULL when there are none."""
+    return F.sum(cents(c))
 
 
-def money(c: str | Column) -> Column:
-    """Exact sum rounded half away from zero to cents, returned as a double."""
-    return F.round(exact_sum(c), 2).cast("double")
+def cents_to_money(total_cents: str | Column) -> Column:
+    """Whole cents as the currency amount (a double), or NULL."""
+    return (_col(total_cents).cast(DecimalType(20, 0)) / F.lit(CENTS_PER_UNIT)).cast("double")
 
 
-def round_money(decimal_sum: str | Column) -> Column:
-    """Round an exact decimal sum (for example a sum of partial sums) to cents."""
-    return F.round(_col(decimal_sum), 2).cast("double")
+def money(c: str | Column) -> Column:
+    """Exact sum of the non-NULL values to the cent, as a double; NULL when there are none."""
+    return cents_to_money(exact_sum(c))
 
 
 def half_up_ratio(numerator: str | Column, denominator: str | Column, scale: int) -> Column:

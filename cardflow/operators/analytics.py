@@ -19,10 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.functions import EXACT, exact_sum, half_up_ratio, money, month_of, round_money, year_month_of
+from cardflow.functions import cents, cents_to_money, exact_sum, half_up_ratio, money, month_of, year_month_of
 
-# Whole cents, for exact percentage changes between money amounts.
-CENTS_WHOLE = "decimal(38,0)"
 
 
 def customer_spend_profile(credit: DataFrame) -> DataFrame:
@@ -43,10 +41,10 @@ def card_monthly_statement(credit: DataFrame) -> DataFrame:
     Sums are exact and 0 when there is nothing to add; NET equals PURCHASES
     plus CREDITS because all three are exact decimal sums of the same values.
     """
-    v = F.col("TRANSACTION_VALUE").cast(EXACT)
+    v = cents("TRANSACTION_VALUE")
 
     def total(expr: Column) -> Column:
-        return F.coalesce(F.round(F.sum(expr), 2), F.lit(0)).cast("double")
+        return cents_to_money(F.coalesce(F.sum(expr), F.lit(0)))
 
     return (
         credit.where(F.col("TIMEID").isNotNull())
@@ -85,7 +83,7 @@ def zip_month_activity(credit: DataFrame, customer: DataFrame) -> DataFrame:
     return (
         per_card.join(holders, "CREDIT_CARD_NO", "inner")
         .groupBy("CUST_ZIP", "YEAR_MONTH")
-        .agg(F.sum("_N").alias("TXN_COUNT"), round_money(F.sum("_S")).alias("TOTAL_VALUE"))
+        .agg(F.sum("_N").alias("TXN_COUNT"), cents_to_money(F.sum("_S")).alias("TOTAL_VALUE"))
     )
 
 
@@ -100,7 +98,7 @@ def top_customers_by_state(credit: DataFrame, customer: DataFrame, n: int = 3) -
     totals = (
         per_card.join(customer.select("CREDIT_CARD_NO", "CUST_STATE", "SSN"), "CREDIT_CARD_NO", "inner")
         .groupBy("CUST_STATE", "SSN")
-        .agg(round_money(F.sum("_S")).alias("TOTAL_VALUE"))
+        .agg(cents_to_money(F.sum("_S")).alias("TOTAL_VALUE"))
     )
     w = Window.partitionBy("CUST_STATE").orderBy(F.desc_nulls_last("TOTAL_VALUE"), F.asc_nulls_last("SSN"))
     return (
@@ -124,7 +122,7 @@ def type_month_over_month(credit: DataFrame) -> DataFrame:
     totals = (
         credit.where(F.col("TIMEID").isNotNull())
         .groupBy(year_month_of("TIMEID").alias("YEAR_MONTH"), "TRANSACTION_TYPE")
-        .agg(F.round(exact_sum("TRANSACTION_VALUE"), 2).alias("_T"))
+        .agg(exact_sum("TRANSACTION_VALUE").alias("_T"))
     )
     prev = totals.select(
         F.col("YEAR_MONTH").alias("_PYM"), F.col("TRANSACTION_TYPE").alias("_PTYPE"), F.col("_T").alias("_P")
@@ -134,13 +132,12 @@ def type_month_over_month(credit: DataFrame) -> DataFrame:
         (previous_year_month(F.col("YEAR_MONTH")) == F.col("_PYM")) & F.col("TRANSACTION_TYPE").eqNullSafe(F.col("_PTYPE")),
         "left",
     )
-    t_cents, p_cents = (F.col("_T") * 100).cast(CENTS_WHOLE), (F.col("_P") * 100).cast(CENTS_WHOLE)
-    change = half_up_ratio((t_cents - p_cents) * 100, p_cents, 2)
+    change = half_up_ratio((F.col("_T") - F.col("_P")) * 100, F.col("_P"), 2)
     return joined.select(
         "YEAR_MONTH",
         "TRANSACTION_TYPE",
-        F.col("_T").cast("double").alias("TOTAL_VALUE"),
-        F.col("_P").cast("double").alias("PREV_TOTAL_VALUE"),
+        cents_to_money("_T").alias("TOTAL_VALUE"),
+        cents_to_money("_P").alias("PREV_TOTAL_VALUE"),
         change.alias("CHANGE_PCT"),
     )
 
@@ -158,13 +155,13 @@ def card_cumulative_spend(credit: DataFrame) -> DataFrame:
     )
     per_day = rows.groupBy("CREDIT_CARD_NO", "TIMEID").agg(exact_sum("TRANSACTION_VALUE").alias("_DAY"))
     before = Window.partitionBy("CREDIT_CARD_NO").orderBy("TIMEID").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.withColumn("_OFFSET", F.coalesce(F.sum("_DAY").over(before), F.lit(0).cast(EXACT))).drop("_DAY")
+    offsets = per_day.withColumn("_OFFSET", F.coalesce(F.sum("_DAY").over(before), F.lit(0).cast("long"))).drop("_DAY")
     within = (
         Window.partitionBy("CREDIT_CARD_NO", "TIMEID")
         .orderBy("TRANSACTION_ID")
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = F.coalesce(F.sum(F.col("TRANSACTION_VALUE").cast(EXACT)).over(within), F.lit(0).cast(EXACT))
+    running = F.coalesce(F.sum(cents("TRANSACTION_VALUE")).over(within), F.lit(0).cast("long"))
     return (
         rows.withColumn("_RUN", running)
         .join(offsets, ["CREDIT_CARD_NO", "TIMEID"], "inner")
@@ -173,7 +170,7 @@ def card_cumulative_spend(credit: DataFrame) -> DataFrame:
             "CREDIT_CARD_NO",
             "TIMEID",
             "TRANSACTION_VALUE",
-            round_money(F.col("_OFFSET") + F.col("_RUN")).alias("CUMULATIVE_VALUE"),
+            cents_to_money(F.col("_OFFSET") + F.col("_RUN")).alias("CUMULATIVE_VALUE"),
         )
     )
 

@@ -19,7 +19,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.functions import EXACT
+from cardflow.functions import cents, cents_to_money
 from cardflow.session import work_root
 
 # The business's transaction types; other spellings are matched to these
@@ -35,7 +35,7 @@ def canonical_type(c: str = "TRANSACTION_TYPE") -> Column:
 
 def spend_features(credit: DataFrame) -> DataFrame:
     """Per non-NULL CUST_SSN: TXN_COUNT, TOTAL_VALUE and the share of purchases in each type."""
-    value = F.col("TRANSACTION_VALUE").cast(EXACT)
+    value = cents("TRANSACTION_VALUE")
     purchase = F.when(value > 0, value)
     per_type = [
         F.sum(F.when(canonical_type() == t, purchase)).alias(f"_P_{t}") for t in TRANSACTION_TYPES + ["Other"]
@@ -45,7 +45,7 @@ def spend_features(credit: DataFrame) -> DataFrame:
         .groupBy("CUST_SSN")
         .agg(
             F.count(F.lit(1)).alias("TXN_COUNT"),
-            F.sum(value).cast("double").alias("TOTAL_VALUE"),
+            cents_to_money(F.sum(value)).alias("TOTAL_VALUE"),
             F.sum(purchase).alias("_P_ALL"),
             *per_type,
         )
@@ -87,7 +87,7 @@ def monthly_history(credit: DataFrame, branch: DataFrame, until: str | None = No
     pairs = dated.join(branch.select("BRANCH_CODE", "BRANCH_STATE"), "BRANCH_CODE", "inner")
     return pairs.groupBy(canonical_type().alias("TRANSACTION_TYPE"), "BRANCH_STATE", "YEAR_MONTH").agg(
         F.count(F.lit(1)).cast("double").alias("TXN_COUNT"),
-        F.coalesce(F.sum(F.col("TRANSACTION_VALUE").cast(EXACT)), F.lit(0)).cast("double").alias("VALUE"),
+        cents_to_money(F.coalesce(F.sum(cents("TRANSACTION_VALUE")), F.lit(0))).alias("VALUE"),
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.functions import exact_sum, round_money, timeid, year_month_of
+from cardflow.functions import money, timeid, year_month_of
 from cardflow.operators.analytics import dedupe_transactions
 from cardflow.operators.cleaning import CREDIT_COLUMNS
 
@@ -66,7 +66,7 @@ def monthly_type_totals(credit: DataFrame) -> DataFrame:
     return (
         credit.where(F.col("TIMEID").isNotNull())
         .groupBy(year_month_of("TIMEID").alias("YEAR_MONTH"), "TRANSACTION_TYPE")
-        .agg(F.count(F.lit(1)).alias("TXN_COUNT"), round_money(exact_sum("TRANSACTION_VALUE")).alias("TOTAL_VALUE"))
+        .agg(F.count(F.lit(1)).alias("TXN_COUNT"), money("TRANSACTION_VALUE").alias("TOTAL_VALUE"))
     )
 
 

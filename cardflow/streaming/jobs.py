@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.functions import arrived_days_after, delay_days, event_date, exact_sum, round_money
+from cardflow.functions import arrived_days_after, cents_to_money, delay_days, event_date, exact_sum
 from cardflow.functions.columns import DAY_MICROS
 from cardflow.sources import landing
 from cardflow.streaming.sinks import append_files, read_update_log, run_until_caught_up, write_update_log
@@ -48,9 +48,9 @@ def stream_totals_by_type(txns: DataFrame, out_dir: str) -> DataFrame:
     write_update_log(totals, f"{out_dir}/updates", f"{out_dir}/_checkpoint")
     current = _current(
         txns.sparkSession, f"{out_dir}/updates", ["TRANSACTION_TYPE"], ["Transaction_count", "_S"],
-        "TRANSACTION_TYPE string, Transaction_count bigint, _S decimal(34,6)",
+        "TRANSACTION_TYPE string, Transaction_count bigint, _S bigint",
     )
-    return current.select("TRANSACTION_TYPE", "Transaction_count", round_money("_S").alias("Transaction_Sum"))
+    return current.select("TRANSACTION_TYPE", "Transaction_count", cents_to_money("_S").alias("Transaction_Sum"))
 
 
 def stream_totals_by_branch_state(txns: DataFrame, branch: DataFrame, out_dir: str) -> DataFrame:
@@ -62,9 +62,9 @@ def stream_totals_by_branch_state(txns: DataFrame, branch: DataFrame, out_dir: s
     write_update_log(totals, f"{out_dir}/updates", f"{out_dir}/_checkpoint")
     current = _current(
         txns.sparkSession, f"{out_dir}/updates", ["BRANCH_STATE"], ["Total_Transactions", "_S"],
-        "BRANCH_STATE string, Total_Transactions bigint, _S decimal(34,6)",
+        "BRANCH_STATE string, Total_Transactions bigint, _S bigint",
     )
-    return current.select("BRANCH_STATE", "Total_Transactions", round_money("_S").alias("Total_Values"))
+    return current.select("BRANCH_STATE", "Total_Transactions", cents_to_money("_S").alias("Total_Values"))
 
 
 def stream_dedupe_transactions(txns: DataFrame, out_dir: str) -> DataFrame:
@@ -125,6 +125,6 @@ def stream_daily_branch_counts(txns: DataFrame, out_dir: str, watermark: str = "
     write_update_log(counted, f"{out_dir}/updates", f"{out_dir}/_checkpoints/counts")
     current = _current(
         txns.sparkSession, f"{out_dir}/updates", ["EVENT_DATE", "BRANCH_CODE"], ["TXN_COUNT", "_S"],
-        "EVENT_DATE date, BRANCH_CODE bigint, TXN_COUNT bigint, _S decimal(34,6)",
+        "EVENT_DATE date, BRANCH_CODE bigint, TXN_COUNT bigint, _S bigint",
     )
-    return current.select("EVENT_DATE", "BRANCH_CODE", "TXN_COUNT", round_money("_S").alias("TOTAL_VALUE"))
+    return current.select("EVENT_DATE", "BRANCH_CODE", "TXN_COUNT", cents_to_money("_S").alias("TOTAL_VALUE"))
