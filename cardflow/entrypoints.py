@@ -33,24 +33,35 @@ def _customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_customers(tables.cardholders(spark, data_dir))
 
 
+def _requests(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return tables.read_table(spark, data_dir, name)
+
+
+def _new_version(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    return storage.write_version(df, session.new_run_dir(spark, f"versions/{table}"))
+
+
 # ---------------------------------------------------------------------------
 # Cleaning
 # ---------------------------------------------------------------------------
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated customer table."""
-    return _customer(spark, data_dir)
+    """Curated customer table, written as a new version; rows over a length limit are quarantined."""
+    raw = tables.cardholders(spark, data_dir)
+    folder = session.new_run_dir(spark, "versions/customer")
+    storage.write_version(cleaning.rejected_customers(raw), f"{folder}/quarantine")
+    return storage.write_version(cleaning.clean_customers(raw), f"{folder}/customer")
 
 
 def clean_branches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated branch table."""
-    return _branch(spark, data_dir)
+    """Curated branch table, written as a new version."""
+    return _new_version(spark, _branch(spark, data_dir), "branch")
 
 
 def clean_credit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated transaction table."""
-    return _credit(spark, data_dir)
+    """Curated transaction table, written as a new version."""
+    return _new_version(spark, _credit(spark, data_dir), "credit")
 
 
 def branch_zip_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,14 +212,6 @@ def transactions_of_type(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _requests(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return tables.read_table(spark, data_dir, name)
-
-
-def _new_version(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    return storage.write_version(df, session.new_run_dir(spark, f"versions/{table}"))
-
-
 def insert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer table after appending the day's customer requests."""
     result = maintenance.insert_customers(_customer(spark, data_dir), _requests(spark, data_dir, "customer_requests"))

@@ -13,6 +13,7 @@ identical snapshot.  The job never writes where it reads.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +37,15 @@ def curate_snapshot(
         "credit": cleaning.clean_credit(card_txns),
         "customer_quarantine": cleaning.rejected_customers(cardholders),
     }
-    for name, df in outputs.items():
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
-    # Counts of written Parquet files come from their footers, not a scan.
-    counts = {name: spark.read.parquet(f"{base}/{name}").count() for name in outputs}
+
+    def write(name: str) -> tuple[str, int]:
+        outputs[name].write.mode("errorifexists").parquet(f"{base}/{name}")
+        # The count of written Parquet files comes from their footers, not a scan.
+        return name, spark.read.parquet(f"{base}/{name}").count()
+
+    # The four writes are independent jobs and run side by side.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        counts = dict(pool.map(write, outputs))
     rows = [(name, counts[name], counts["customer_quarantine"] if name == "customer" else 0) for name in TABLES]
     summary = spark.createDataFrame(rows, "TABLE_NAME string, ROWS bigint, QUARANTINED bigint")
     summary.withColumn("SNAPSHOT", F.lit(snapshot)).withColumn("COMMITTED_AT", F.current_timestamp()).write.mode(

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,9 @@ from cardflow.plans.curate import curate_snapshot, read_curated
 
 Report = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
+# Reports written at the same time.
+CONCURRENT_JOBS = 4
+
 # The standard reports with their default parameters, as (credit, branch, customer) -> DataFrame.
 STANDARD_REPORTS: dict[str, Report] = {
     "totals_by_type": lambda credit, branch, customer: reports.totals_by_type(credit),
@@ -53,11 +57,16 @@ def publish_reports(cardholders: DataFrame, branches: DataFrame, card_txns: Data
     branch = read_curated(spark, snapshot_dir, "branch")
     customer = read_curated(spark, snapshot_dir, "customer")
     run = f"r{uuid.uuid4().hex}"
-    rows = []
-    for name, report in STANDARD_REPORTS.items():
+
+    def write(name: str) -> tuple[str, int]:
         path = f"{root}/run={run}/{name}"
-        report(credit, branch, customer).write.mode("errorifexists").parquet(path)
-        rows.append((name, spark.read.parquet(path).count()))
+        STANDARD_REPORTS[name](credit, branch, customer).write.mode("errorifexists").parquet(path)
+        return name, spark.read.parquet(path).count()
+
+    # The reports are independent jobs; submitting them together lets the
+    # scheduler fill the cluster instead of running one small job at a time.
+    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
+        rows = list(pool.map(write, STANDARD_REPORTS))
     summary = spark.createDataFrame(rows, "REPORT_NAME string, ROWS bigint")
     summary.withColumn("RUN", F.lit(run)).withColumn("COMMITTED_AT", F.current_timestamp()).write.mode(
         "errorifexists"
