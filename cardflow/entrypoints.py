@@ -273,15 +273,21 @@ def upsert_customers_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_account_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer table after all of the day's requests in one global order."""
-    result = maintenance.apply_account_maintenance(
+    """Customer table after all of the day's requests in one global order.
+
+    The new version and one status row per request are written side by
+    side; both are deterministic, so a rerun after a stop writes the same.
+    """
+    inputs = (
         _customer(spark, data_dir),
         _requests(spark, data_dir, "customer_requests"),
         _requests(spark, data_dir, "phone_updates"),
         _requests(spark, data_dir, "account_edits"),
         _requests(spark, data_dir, "closure_requests"),
     )
-    return _new_version(spark, result, "customer")
+    folder = session.new_run_dir(spark, "versions/customer")
+    storage.write_version(maintenance.apply_account_maintenance_status(*inputs), f"{folder}/status")
+    return storage.write_version(maintenance.apply_account_maintenance(*inputs), f"{folder}/customer")
 
 
 # ---------------------------------------------------------------------------

@@ -233,27 +233,69 @@ def _closures(closure_requests: DataFrame) -> DataFrame:
     )
 
 
-def _upsert_timeline(upserts: DataFrame, closures: DataFrame) -> DataFrame:
-    """Each non-NULL-SSN upsert with the next upsert of its SSN and whether its rows get closed before that.
+def _kill_times(upserts: DataFrame, closures: DataFrame) -> DataFrame:
+    """Per upsert (by REQUEST_ID): the first later closure for the upsert's first name, or NULL.
 
-    After an upsert every row of the SSN has the upsert's first name, so the
-    SSN's rows live on until a closure for that name arrives before the
-    SSN's next upsert.
+    An equi-join on the name key; each upsert meets only the closures of
+    its own name, and closure batches are small.
     """
+    u = upserts.select("REQUEST_ID", name_key("FIRST_NAME").alias("_NK")).alias("u")
+    c = closures.alias("c")
+    later = (F.col("u._NK") == F.col("c._K")) & (F.col("c._CID") > F.col("u.REQUEST_ID"))
+    return u.join(c, later, "inner").groupBy(F.col("u.REQUEST_ID").alias("REQUEST_ID")).agg(
+        F.min("c._CID").alias("_KILL_AT")
+    )
+
+
+def _maintenance_facts(customer: DataFrame, upserts: DataFrame, closure_requests: DataFrame) -> dict[str, DataFrame]:
+    """The per-SSN facts that decide the outcome of a mixed batch.
+
+    * ``timeline``: each upsert with an SSN, the SSN's next upsert, the first
+      later closure for its first name (``_KILL_AT``) and whether that
+      closure comes before the next upsert (``_CLOSED``).
+    * ``per_ssn``: first upsert, last upsert (with its values) and whether
+      the SSN's rows were closed before its last upsert (``_BROKEN``).
+    * ``originals``: the table's rows with the first closure for their name
+      (``_DIES``) and the SSN's facts.
+    * ``at_first``: per SSN, how many original rows live to see its first upsert.
+    """
+    closures = _closures(closure_requests)
+    first_closure = closures.groupBy("_K").agg(F.min("_CID").alias("_DIES"))
+    kills = _kill_times(upserts, closures)
     w = Window.partitionBy("SSN").orderBy("REQUEST_ID")
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     timeline = (
         upserts.where(F.col("SSN").isNotNull())
-        .withColumn("_NK", name_key("FIRST_NAME"))
+        .join(kills, "REQUEST_ID", "left")
         .withColumn("_NEXT", F.lead("REQUEST_ID").over(w))
+        .withColumn(
+            "_CLOSED", F.col("_KILL_AT").isNotNull() & (F.col("_NEXT").isNull() | (F.col("_KILL_AT") < F.col("_NEXT")))
+        )
+        .withColumn("_CLOSED_BEFORE", F.coalesce(F.max(F.col("_CLOSED").cast("int")).over(earlier), F.lit(0)) == 1)
+        .withColumn("_IS_FIRST", F.row_number().over(w) == 1)
     )
-    u, c = timeline.alias("u"), closures.alias("c")
-    in_window = (
-        (F.col("u._NK") == F.col("c._K"))
-        & (F.col("c._CID") > F.col("u.REQUEST_ID"))
-        & (F.col("u._NEXT").isNull() | (F.col("c._CID") < F.col("u._NEXT")))
+    per_ssn = timeline.groupBy("SSN").agg(
+        F.min("REQUEST_ID").alias("_U_FIRST"),
+        F.max(F.struct("REQUEST_ID", "_CLOSED", *UPSERT_COLUMNS)).alias("_LAST"),
+        F.max(F.when(F.col("_NEXT").isNotNull() & F.col("_CLOSED"), F.lit(1))).isNotNull().alias("_BROKEN"),
+    )
+    originals = (
+        customer.withColumn("_K", name_key("FIRST_NAME"))
+        .join(first_closure, "_K", "left")
+        .join(per_ssn, "SSN", "left")
+        .withColumn("_HAS_UPSERT", F.col("_U_FIRST").isNotNull())
+        .withColumn("_AT_FIRST", F.col("_HAS_UPSERT") & (F.col("_DIES").isNull() | (F.col("_DIES") > F.col("_U_FIRST"))))
     )
-    closed = u.join(c, in_window, "left_semi").select("SSN", "REQUEST_ID").withColumn("_CLOSED", F.lit(True))
-    return timeline.join(closed, ["SSN", "REQUEST_ID"], "left").withColumn("_CLOSED", F.coalesce("_CLOSED", F.lit(False)))
+    at_first = originals.where(F.col("_AT_FIRST")).groupBy("SSN").agg(F.count(F.lit(1)).alias("_N_AT_FIRST"))
+    null_ssn = upserts.where(F.col("SSN").isNull()).join(kills, "REQUEST_ID", "left")
+    return {
+        "closures": closures,
+        "timeline": timeline,
+        "per_ssn": per_ssn,
+        "originals": originals,
+        "at_first": at_first,
+        "null_ssn": null_ssn,
+    }
 
 
 def apply_account_maintenance(
@@ -280,49 +322,26 @@ def apply_account_maintenance(
       both fields, so the final phone and email are those of the latest event
       after the SSN's last upsert.
     """
-    closures = _closures(closure_requests)
-    first_closure = closures.groupBy("_K").agg(F.min("_CID").alias("_DIES"))
-
-    timeline = _upsert_timeline(upserts, closures)
-    last_fields = ["_CLOSED", *UPSERT_COLUMNS]
-    per_ssn = timeline.groupBy("SSN").agg(
-        F.min("REQUEST_ID").alias("_U_FIRST"),
-        F.max(F.struct("REQUEST_ID", *last_fields)).alias("_LAST"),
-        F.max(F.when(F.col("_NEXT").isNotNull() & F.col("_CLOSED"), F.lit(1))).isNotNull().alias("_BROKEN"),
-    )
-
-    originals = (
-        customer.withColumn("_K", name_key("FIRST_NAME"))
-        .join(first_closure, "_K", "left")
-        .join(per_ssn, "SSN", "left")
-    )
-    has_upsert = F.col("_U_FIRST").isNotNull()
-    alive_at_first_upsert = F.col("_DIES").isNull() | (F.col("_DIES") > F.col("_U_FIRST"))
-    # Does any original row of the SSN live to see the first upsert?
-    originals = originals.withColumn(
-        "_ORIG_AT_U1",
-        F.max(F.when(has_upsert & alive_at_first_upsert, F.lit(1))).over(Window.partitionBy("SSN")).isNotNull(),
-    )
-    keeps_originals = F.col("_ORIG_AT_U1") & ~F.col("_BROKEN")
+    facts = _maintenance_facts(customer, upserts, closure_requests)
+    per_ssn, originals = facts["per_ssn"], facts["originals"]
+    with_first = originals.join(facts["at_first"], "SSN", "left")
+    keeps_originals = F.col("_N_AT_FIRST").isNotNull() & ~F.col("_BROKEN")
     survives_end = ~F.col("_LAST._CLOSED")
 
-    untouched = originals.where(~has_upsert & F.col("_DIES").isNull())
-    renamed = originals.where(has_upsert & alive_at_first_upsert & keeps_originals & survives_end).withColumns(
+    untouched = originals.where(~F.col("_HAS_UPSERT") & F.col("_DIES").isNull())
+    renamed = with_first.where(F.col("_AT_FIRST") & keeps_originals & survives_end).withColumns(
         {c: F.col(f"_LAST.{c}") for c in UPSERT_COLUMNS}
     )
     fresh = (
-        per_ssn.join(
-            originals.where(F.col("_ORIG_AT_U1")).select("SSN").distinct().withColumn("_ANY", F.lit(True)), "SSN", "left"
-        )
-        .where(~(F.col("_ANY").isNotNull() & ~F.col("_BROKEN")) & ~F.col("_LAST._CLOSED"))
-        .select("SSN", "_U_FIRST", "_LAST", *[F.col(f"_LAST.{c}").alias(c) for c in UPSERT_COLUMNS])
+        per_ssn.join(facts["at_first"], "SSN", "left")
+        .where(~keeps_originals & survives_end)
+        .select("SSN", "_LAST", *[F.col(f"_LAST.{c}").alias(c) for c in UPSERT_COLUMNS])
         .withColumn("CUST_STATE", F.lit(None).cast("string"))
     )
-
     kept = (
-        untouched.select(*CUSTOMER_COLUMNS, F.lit(None).cast("long").alias("_AFTER"))
-        .unionByName(renamed.select(*CUSTOMER_COLUMNS, F.col("_LAST.REQUEST_ID").alias("_AFTER")))
-        .unionByName(fresh.select(*CUSTOMER_COLUMNS, F.col("_LAST.REQUEST_ID").alias("_AFTER")))
+        untouched.select(*CUSTOMER_COLUMNS)
+        .unionByName(renamed.select(*CUSTOMER_COLUMNS))
+        .unionByName(fresh.select(*CUSTOMER_COLUMNS))
     )
 
     # Latest phone and email set after the SSN's last upsert.
@@ -341,27 +360,123 @@ def apply_account_maintenance(
             .agg(F.max(F.struct("REQUEST_ID", column)).alias(f"_NEW_{column}"))
         )
 
+    def overlay(column: str) -> Column:
+        new = F.col(f"_NEW_{column}")
+        return F.when(new.isNotNull(), new.getField(column)).otherwise(F.col(column))
+
     overlaid = (
         kept.join(latest_after(phone_events, "CUST_PHONE"), "SSN", "left")
         .join(latest_after(email_events, "CUST_EMAIL"), "SSN", "left")
-        .withColumns(
-            {
-                "CUST_PHONE": F.when(F.col("_NEW_CUST_PHONE").isNotNull(), F.col("_NEW_CUST_PHONE.CUST_PHONE")).otherwise(
-                    F.col("CUST_PHONE")
-                ),
-                "CUST_EMAIL": F.when(F.col("_NEW_CUST_EMAIL").isNotNull(), F.col("_NEW_CUST_EMAIL.CUST_EMAIL")).otherwise(
-                    F.col("CUST_EMAIL")
-                ),
-            }
-        )
+        .withColumns({"CUST_PHONE": overlay("CUST_PHONE"), "CUST_EMAIL": overlay("CUST_EMAIL")})
         .select(*CUSTOMER_COLUMNS)
     )
 
-    # Upserts without an SSN insert a row each; it lives until a later closure for its name.
-    null_ssn = upserts.where(F.col("SSN").isNull()).withColumn("_NK", name_key("FIRST_NAME"))
-    n, c = null_ssn.alias("n"), closures.alias("c")
-    closed_later = (F.col("n._NK") == F.col("c._K")) & (F.col("c._CID") > F.col("n.REQUEST_ID"))
-    null_rows = n.join(c, closed_later, "left_anti").select(
-        *[F.col(x) for x in UPSERT_COLUMNS], "SSN", F.lit(None).cast("string").alias("CUST_STATE")
+    # Upserts without an SSN insert a row each; it lives unless a later closure names it.
+    null_rows = facts["null_ssn"].where(F.col("_KILL_AT").isNull()).select(
+        *UPSERT_COLUMNS, "SSN", F.lit(None).cast("string").alias("CUST_STATE")
     )
     return overlaid.unionByName(null_rows.select(*CUSTOMER_COLUMNS))
+
+
+# Messages of the mixed batch, by request kind.
+PHONE_OR_EDIT_APPLIED = MODIFIED
+PHONE_OR_EDIT_MISSING = MODIFY_MISSING
+ROWS_DELETED = "ROWS DELETED: "
+# Larger than any request id: "never closed".
+_NEVER = 2**63 - 1
+
+
+def apply_account_maintenance_status(
+    customer: DataFrame,
+    upserts: DataFrame,
+    phone_updates: DataFrame,
+    account_edits: DataFrame,
+    closure_requests: DataFrame,
+) -> DataFrame:
+    """One status row per request of the mixed batch: REQUEST_ID, REQUEST_KIND, MESSAGE.
+
+    * upsert: ``ROW UPDATED`` if a row with its SSN is alive at that moment,
+      else ``ROW INSERTED``;
+    * phone and edit: applied, or the customer does not exist at that moment;
+    * closure: ``ROWS DELETED: n`` with the number of rows it removes.
+
+    Whether an SSN is alive at a request comes from the latest upsert before
+    it, found with a window over the SSN's requests in order (no pairing of
+    requests), and that upsert's first later closure.
+    """
+    facts = _maintenance_facts(customer, upserts, closure_requests)
+    timeline, originals, at_first = facts["timeline"], facts["originals"], facts["at_first"]
+
+    # Upserts: the first sees the original rows that survived until it; a later
+    # one sees the rows of the previous upsert unless they were closed before it.
+    prev_closed = F.lag("_CLOSED").over(Window.partitionBy("SSN").orderBy("REQUEST_ID"))
+    upsert_alive = (
+        timeline.join(at_first, "SSN", "left")
+        .withColumn("_PREV_CLOSED", prev_closed)
+        .withColumn(
+            "_ALIVE", F.when(F.col("_IS_FIRST"), F.col("_N_AT_FIRST").isNotNull()).otherwise(~F.col("_PREV_CLOSED"))
+        )
+    )
+    upsert_status = upsert_alive.select(
+        "REQUEST_ID",
+        F.lit("upsert").alias("REQUEST_KIND"),
+        F.when(F.col("_ALIVE"), F.lit(ROW_UPDATED)).otherwise(F.lit(ROW_INSERTED)).alias("MESSAGE"),
+    ).unionByName(
+        facts["null_ssn"].select("REQUEST_ID", F.lit("upsert").alias("REQUEST_KIND"), F.lit(ROW_INSERTED).alias("MESSAGE"))
+    )
+
+    # Phone updates and edits: the latest upsert before each, by a window over
+    # the SSN's upserts and events in request order.
+    events = phone_updates.select("REQUEST_ID", "SSN", F.lit("phone").alias("REQUEST_KIND")).unionByName(
+        account_edits.select("REQUEST_ID", "SSN", F.lit("edit").alias("REQUEST_KIND"))
+    )
+    marks = timeline.select(
+        "REQUEST_ID", "SSN", F.lit("upsert").alias("REQUEST_KIND"), F.coalesce("_KILL_AT", F.lit(_NEVER)).alias("_KILL")
+    )
+    before = Window.partitionBy("SSN").orderBy("REQUEST_ID").rowsBetween(Window.unboundedPreceding, -1)
+    merged = (
+        events.where(F.col("SSN").isNotNull())
+        .withColumn("_KILL", F.lit(None).cast("long"))
+        .unionByName(marks)
+        .withColumn("_PREV_KILL", F.last("_KILL", ignorenulls=True).over(before))
+        .where(F.col("REQUEST_KIND") != "upsert")
+    )
+    last_death = originals.groupBy("SSN").agg(F.max(F.coalesce("_DIES", F.lit(_NEVER))).alias("_LAST_DEATH"))
+    event_alive = merged.join(last_death, "SSN", "left").withColumn(
+        "_ALIVE",
+        F.when(F.col("_PREV_KILL").isNotNull(), F.col("_PREV_KILL") > F.col("REQUEST_ID")).otherwise(
+            F.coalesce(F.col("_LAST_DEATH") > F.col("REQUEST_ID"), F.lit(False))
+        ),
+    )
+    event_status = event_alive.select(
+        "REQUEST_ID",
+        "REQUEST_KIND",
+        F.when(F.col("_ALIVE"), F.lit(PHONE_OR_EDIT_APPLIED)).otherwise(F.lit(PHONE_OR_EDIT_MISSING)).alias("MESSAGE"),
+    ).unionByName(
+        events.where(F.col("SSN").isNull()).select(
+            "REQUEST_ID", "REQUEST_KIND", F.lit(PHONE_OR_EDIT_MISSING).alias("MESSAGE")
+        )
+    )
+
+    # Closures: rows removed, counted per killing closure.
+    early_deaths = originals.where(
+        F.col("_DIES").isNotNull() & (~F.col("_HAS_UPSERT") | (F.col("_DIES") < F.col("_U_FIRST")))
+    ).select(F.col("_DIES").alias("_CID"), F.lit(1).cast("long").alias("_N"))
+    unit_size = F.when(F.col("_N_AT_FIRST").isNotNull() & ~F.col("_CLOSED_BEFORE"), F.col("_N_AT_FIRST")).otherwise(1)
+    unit_deaths = (
+        timeline.where(F.col("_CLOSED"))
+        .join(at_first, "SSN", "left")
+        .select(F.col("_KILL_AT").alias("_CID"), unit_size.cast("long").alias("_N"))
+    )
+    null_deaths = facts["null_ssn"].where(F.col("_KILL_AT").isNotNull()).select(
+        F.col("_KILL_AT").alias("_CID"), F.lit(1).cast("long").alias("_N")
+    )
+    removed = early_deaths.unionByName(unit_deaths).unionByName(null_deaths).groupBy("_CID").agg(F.sum("_N").alias("_N"))
+    closure_status = closure_requests.select("REQUEST_ID").join(
+        removed, F.col("REQUEST_ID") == F.col("_CID"), "left"
+    ).select(
+        "REQUEST_ID",
+        F.lit("closure").alias("REQUEST_KIND"),
+        F.concat(F.lit(ROWS_DELETED), F.coalesce(F.col("_N"), F.lit(0)).cast("string")).alias("MESSAGE"),
+    )
+    return upsert_status.unionByName(event_status).unionByName(closure_status)

@@ -37,6 +37,12 @@ def _key(name):
 
 def replay(customers, upserts, phones, edits, closures):
     """Apply every request alone, in REQUEST_ID order, to a list of row dicts."""
+    return replay_with_status(customers, upserts, phones, edits, closures)[0]
+
+
+def replay_with_status(customers, upserts, phones, edits, closures):
+    """The replayed table and each request's (REQUEST_ID, kind, message)."""
+    statuses = []
     rows = [dict(r) for r in customers]
     events = (
         [(r["REQUEST_ID"], "U", r) for r in upserts]
@@ -48,6 +54,7 @@ def replay(customers, upserts, phones, edits, closures):
         ssn = req.get("SSN")
         if kind == "U":
             hits = [r for r in rows if ssn is not None and r["SSN"] == ssn]
+            statuses.append((req["REQUEST_ID"], "upsert", "ROW UPDATED" if hits else "ROW INSERTED"))
             for r in hits:
                 r.update({c: req[c] for c in UPSERT_COLUMNS})
             if not hits:
@@ -55,6 +62,9 @@ def replay(customers, upserts, phones, edits, closures):
                 new.update(SSN=ssn, CUST_STATE=None)
                 rows.append(new)
         elif kind in "PE":
+            found = any(ssn is not None and r["SSN"] == ssn for r in rows)
+            message = "Account details updated successfully" if found else "Customer does not exist"
+            statuses.append((req["REQUEST_ID"], "phone" if kind == "P" else "edit", message))
             for r in rows:
                 if ssn is not None and r["SSN"] == ssn:
                     r["CUST_PHONE"] = req["CUST_PHONE"]
@@ -62,9 +72,11 @@ def replay(customers, upserts, phones, edits, closures):
                         r["CUST_EMAIL"] = req["CUST_EMAIL"]
         else:
             k = _key(req["FIRST_NAME"])
+            before = len(rows)
             if k is not None:
                 rows = [r for r in rows if _key(r["FIRST_NAME"]) != k]
-    return [tuple(r[c] for c in CUSTOMER_COLUMNS) for r in rows]
+            statuses.append((req["REQUEST_ID"], "closure", f"ROWS DELETED: {before - len(rows)}"))
+    return [tuple(r[c] for c in CUSTOMER_COLUMNS) for r in rows], statuses
 
 
 def _dicts(df):
@@ -101,8 +113,10 @@ def _check_mixed(spark, customers, upserts, phones, edits, closures):
     frames = _frames(spark, customers, upserts, phones, edits, closures)
     got = maintenance.apply_account_maintenance(*frames)
     assert got.columns == CUSTOMER_COLUMNS
-    expected = replay(customers, upserts, phones, edits, closures)
+    expected, statuses = replay_with_status(customers, upserts, phones, edits, closures)
     assert normalise([tuple(r) for r in got.collect()]) == normalise(expected)
+    got_status = maintenance.apply_account_maintenance_status(*frames)
+    assert sorted(tuple(r) for r in got_status.collect()) == sorted(statuses)
 
 
 def test_mixed_requests_hand_made(spark):
@@ -146,7 +160,7 @@ def test_mixed_requests_hand_made(spark):
     _check_mixed(spark, customers, upserts, phones, edits, closures)
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+@pytest.mark.parametrize("seed", [1, 2, 3, 4, 5, 6])
 def test_mixed_requests_random(spark, seed):
     rnd = random.Random(seed)
     names = ["Ann", "ann", "Bo", "BO ", "Cy", None]
@@ -176,7 +190,7 @@ def test_mixed_requests_on_delivered_tables(spark, folder, request):
     got = maintenance.apply_account_maintenance(
         customer, reqs["customer_requests"], reqs["phone_updates"], reqs["account_edits"], reqs["closure_requests"]
     )
-    expected = replay(
+    expected, statuses = replay_with_status(
         _dicts(customer),
         _dicts(reqs["customer_requests"]),
         _dicts(reqs["phone_updates"]),
@@ -184,6 +198,10 @@ def test_mixed_requests_on_delivered_tables(spark, folder, request):
         _dicts(reqs["closure_requests"]),
     )
     assert normalise([tuple(r) for r in got.collect()]) == normalise(expected)
+    got_status = maintenance.apply_account_maintenance_status(
+        customer, reqs["customer_requests"], reqs["phone_updates"], reqs["account_edits"], reqs["closure_requests"]
+    )
+    assert sorted(tuple(r) for r in got_status.collect()) == sorted(statuses)
 
 
 def test_single_kind_batches_equal_replay(spark, odd_dir):
