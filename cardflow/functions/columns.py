@@ -22,8 +22,12 @@ def _col(c: str | Column) -> Column:
 
 
 def cents(c: str | Column) -> Column:
-    """A currency value as whole cents (a long); NULL stays NULL."""
-    return F.round(_col(c) * CENTS_PER_UNIT).cast("long")
+    """A currency value as whole cents (a long); NULL stays NULL.
+
+    The value is first rounded half away from zero to two decimals, so a
+    value with more decimals counts as its nearest cent.
+    """
+    return F.round(F.round(_col(c), 2) * CENTS_PER_UNIT).cast("long")
 
 
 def exact_sum(c: str | Column) -> Column:
