@@ -10,6 +10,8 @@ session's work root (``spark.checkpoint.dir``) in a folder of their own.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -286,8 +288,14 @@ def apply_account_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
         _requests(spark, data_dir, "closure_requests"),
     )
     folder = session.new_run_dir(spark, "versions/customer")
-    storage.write_version(maintenance.apply_account_maintenance_status(*inputs), f"{folder}/status")
-    return storage.write_version(maintenance.apply_account_maintenance(*inputs), f"{folder}/customer")
+    outputs = {
+        "status": maintenance.apply_account_maintenance_status(*inputs),
+        "customer": maintenance.apply_account_maintenance(*inputs),
+    }
+    # Two independent jobs over the same inputs, submitted together.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        written = dict(zip(outputs, pool.map(lambda n: storage.write_version(outputs[n], f"{folder}/{n}"), outputs)))
+    return written["customer"]
 
 
 # ---------------------------------------------------------------------------

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardflow.sources.landing import CORRUPT, KIND_FIELDS, KIND_MARKERS, parse_schema
+from cardflow.sources.landing import KIND_FIELDS, KIND_MARKERS, bad_lines, good_rows, parse_lines
 
 SUMMARY_COLUMNS = ["FILE_NAME", "FILE_KIND", "LINES", "LOADED", "REJECTED"]
 
@@ -40,35 +40,8 @@ def committed_loads(spark: SparkSession, warehouse: str) -> DataFrame | None:
     return _read_or_none(spark, f"{warehouse}/loaded_files")
 
 
-def _parsed_lines(lines: DataFrame, kind: str) -> DataFrame:
-    """One pass over a kind's lines: typed columns, raw text and reason, and a STATUS."""
-    trimmed = F.trim(F.col("LINE"))
-    j = F.from_json(F.col("LINE"), parse_schema(kind), {"mode": "PERMISSIVE"})
-    reason = (
-        F.when(F.col("LINE").isNull() | (trimmed == ""), F.lit("blank line"))
-        .when(F.col("_J").isNull() | ~trimmed.startswith("{") | ~trimmed.endswith("}"), F.lit("not one JSON object"))
-        .when(F.col(f"_J.{CORRUPT}").isNotNull(), F.lit("malformed JSON or wrong value type"))
-    )
-    good = reason.isNull()
-    typed = [F.when(good, F.col(f"_J.{name}")).alias(name) for name, _ in KIND_FIELDS[kind]]
-    return (
-        lines.where(F.col("FILE_NAME").contains(KIND_MARKERS[kind]))
-        .withColumn("_J", j)
-        .withColumn("REASON", reason)
-        .select(
-            "FILE_NAME",
-            "LINE_NO",
-            *typed,
-            F.when(~good, F.col("LINE")).alias("LINE"),
-            "REASON",
-            F.when(good, F.lit("good")).otherwise(F.lit("bad")).alias("STATUS"),
-        )
-    )
-
-
 def read_raw(spark: SparkSession, warehouse: str, kind: str) -> DataFrame:
     """Good records of one kind from committed loads, with FILE_NAME and LINE_NO."""
-    columns = ["FILE_NAME", "LINE_NO", *[name for name, _ in KIND_FIELDS[kind]]]
     loads = committed_loads(spark, warehouse)
     data = _read_or_none(spark, f"{warehouse}/landing/{kind}")
     if loads is None or data is None:
@@ -78,7 +51,7 @@ def read_raw(spark: SparkSession, warehouse: str, kind: str) -> DataFrame:
         )
         return spark.createDataFrame([], schema)
     done = loads.select("LOAD_ID").distinct()
-    return data.where(F.col("STATUS") == "good").join(done, "LOAD_ID", "left_semi").select(*columns)
+    return good_rows(data.join(done, "LOAD_ID", "left_semi"), kind)
 
 
 def read_quarantine(spark: SparkSession, warehouse: str, kind: str) -> DataFrame:
@@ -88,11 +61,7 @@ def read_quarantine(spark: SparkSession, warehouse: str, kind: str) -> DataFrame
     if loads is None or data is None:
         return spark.createDataFrame([], "FILE_NAME string, LINE_NO bigint, LINE string, REASON string")
     done = loads.select("LOAD_ID").distinct()
-    return (
-        data.where(F.col("STATUS") == "bad")
-        .join(done, "LOAD_ID", "left_semi")
-        .select("FILE_NAME", "LINE_NO", "LINE", "REASON")
-    )
+    return bad_lines(data.join(done, "LOAD_ID", "left_semi"))
 
 
 def load_landing_files(lines: DataFrame, warehouse: str) -> DataFrame:
@@ -111,7 +80,7 @@ def load_landing_files(lines: DataFrame, warehouse: str) -> DataFrame:
         written = []
         for kind in KIND_MARKERS:
             path = f"{warehouse}/landing/{kind}/LOAD_ID={load_id}"
-            _parsed_lines(pending, kind).write.mode("errorifexists").partitionBy("STATUS").parquet(path)
+            parse_lines(pending, kind).write.mode("errorifexists").partitionBy("STATUS").parquet(path)
             counts = (
                 spark.read.parquet(path)
                 .groupBy("FILE_NAME")
@@ -140,8 +109,5 @@ def ingest_kind(lines: DataFrame, kind: str, out_dir: str) -> DataFrame:
     kind's typed columns; bad lines in ``out_dir/STATUS=bad`` with their raw
     text and reason.  Nothing is deduplicated.
     """
-    spark = lines.sparkSession
-    _parsed_lines(lines, kind).write.mode("errorifexists").partitionBy("STATUS").parquet(out_dir)
-    columns = ["FILE_NAME", "LINE_NO", *[name for name, _ in KIND_FIELDS[kind]]]
-    written = spark.read.parquet(out_dir)
-    return written.where(F.col("STATUS") == "good").select(*columns)
+    parse_lines(lines, kind).write.mode("errorifexists").partitionBy("STATUS").parquet(out_dir)
+    return good_rows(lines.sparkSession.read.parquet(out_dir), kind)

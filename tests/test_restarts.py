@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardflow.operators import reports
 from cardflow.plans import load
+from cardflow.sources import landing
 from cardflow.sources import tables
 from cardflow.streaming import jobs
 from tests.compare import normalise
@@ -72,7 +73,7 @@ def test_load_rerun_and_partial_load_are_invisible(spark, small_dir):
     first = _rows(load.load_landing_files(lines, warehouse))
     raw_first = load.read_raw(spark, warehouse, "credit").count()
     # A load that stopped before its commit record: data written, never committed.
-    load._parsed_lines(lines, "credit").write.partitionBy("STATUS").parquet(f"{warehouse}/landing/credit/LOAD_ID=Lstopped")
+    landing.parse_lines(lines, "credit").write.partitionBy("STATUS").parquet(f"{warehouse}/landing/credit/LOAD_ID=Lstopped")
     second = _rows(load.load_landing_files(lines, warehouse))
     assert first == second
     assert load.read_raw(spark, warehouse, "credit").count() == raw_first
