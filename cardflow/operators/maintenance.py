@@ -279,14 +279,20 @@ def _maintenance_facts(customer: DataFrame, upserts: DataFrame, closure_requests
         F.max(F.struct("REQUEST_ID", "_CLOSED", *UPSERT_COLUMNS)).alias("_LAST"),
         F.max(F.when(F.col("_NEXT").isNotNull() & F.col("_CLOSED"), F.lit(1))).isNotNull().alias("_BROKEN"),
     )
+    # One pass over the table: the first closure for each row's name, its
+    # SSN's upserts, and (a window over the SSN) how many of its rows live to
+    # see the SSN's first upsert.
     originals = (
         customer.withColumn("_K", name_key("FIRST_NAME"))
         .join(first_closure, "_K", "left")
         .join(per_ssn, "SSN", "left")
         .withColumn("_HAS_UPSERT", F.col("_U_FIRST").isNotNull())
         .withColumn("_AT_FIRST", F.col("_HAS_UPSERT") & (F.col("_DIES").isNull() | (F.col("_DIES") > F.col("_U_FIRST"))))
+        .withColumn("_N_AT_FIRST", F.count(F.when(F.col("_AT_FIRST"), F.lit(1))).over(Window.partitionBy("SSN")))
+    )
+    at_first = (
+        originals.where(F.col("_N_AT_FIRST") > 0).groupBy("SSN").agg(F.max("_N_AT_FIRST").alias("_N_AT_FIRST"))
     )
-    at_first = originals.where(F.col("_AT_FIRST")).groupBy("SSN").agg(F.count(F.lit(1)).alias("_N_AT_FIRST"))
     null_ssn = upserts.where(F.col("SSN").isNull()).join(kills, "REQUEST_ID", "left")
     return {
         "closures": closures,
@@ -324,25 +330,26 @@ def apply_account_maintenance(
     """
     facts = _maintenance_facts(customer, upserts, closure_requests)
     per_ssn, originals = facts["per_ssn"], facts["originals"]
-    with_first = originals.join(facts["at_first"], "SSN", "left")
-    keeps_originals = F.col("_N_AT_FIRST").isNotNull() & ~F.col("_BROKEN")
     survives_end = ~F.col("_LAST._CLOSED")
 
-    untouched = originals.where(~F.col("_HAS_UPSERT") & F.col("_DIES").isNull())
-    renamed = with_first.where(F.col("_AT_FIRST") & keeps_originals & survives_end).withColumns(
-        {c: F.col(f"_LAST.{c}") for c in UPSERT_COLUMNS}
+    # Original rows that are still there: untouched by upserts and never
+    # closed, or part of an SSN whose rows lived from its first upsert to
+    # the end (they carry the last upsert's values and keep their state).
+    keeps_originals = (F.col("_N_AT_FIRST") > 0) & ~F.col("_BROKEN")
+    untouched = ~F.col("_HAS_UPSERT") & F.col("_DIES").isNull()
+    renamed = F.col("_AT_FIRST") & keeps_originals & survives_end
+    kept_originals = originals.where(untouched | renamed).withColumns(
+        {c: F.when(F.col("_HAS_UPSERT"), F.col(f"_LAST.{c}")).otherwise(F.col(c)) for c in UPSERT_COLUMNS}
     )
+    # SSNs whose rows were closed at some point (or that had none) and whose
+    # last upsert's row is still there: one fresh row each, state NULL.
     fresh = (
         per_ssn.join(facts["at_first"], "SSN", "left")
-        .where(~keeps_originals & survives_end)
-        .select("SSN", "_LAST", *[F.col(f"_LAST.{c}").alias(c) for c in UPSERT_COLUMNS])
+        .where(~(F.col("_N_AT_FIRST").isNotNull() & ~F.col("_BROKEN")) & survives_end)
+        .select("SSN", *[F.col(f"_LAST.{c}").alias(c) for c in UPSERT_COLUMNS])
         .withColumn("CUST_STATE", F.lit(None).cast("string"))
     )
-    kept = (
-        untouched.select(*CUSTOMER_COLUMNS)
-        .unionByName(renamed.select(*CUSTOMER_COLUMNS))
-        .unionByName(fresh.select(*CUSTOMER_COLUMNS))
-    )
+    kept = kept_originals.select(*CUSTOMER_COLUMNS).unionByName(fresh.select(*CUSTOMER_COLUMNS))
 
     # Latest phone and email set after the SSN's last upsert.
     phone_events = phone_updates.select("SSN", "REQUEST_ID", "CUST_PHONE").unionByName(
