@@ -44,6 +44,38 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+# Settings for large clusters (hundreds of executors, input in the tens of
+# terabytes).  Jobs are written so these are the only knobs that change with
+# scale:
+# * the initial shuffle partition count is sized for the largest full shuffle
+#   (deduplication, data-quality grouping) at about 200 MB per partition, and
+#   adaptive execution coalesces the small shuffles of the reports;
+# * skewed partitions (one card can carry a large share of all rows) are split
+#   at run time when they exceed five times the median and 256 MB;
+# * a join side is broadcast only when its measured size is under 64 MB, which
+#   the branch dimension meets and tables that grow with the data do not.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def with_cluster_settings(builder: SparkSession.Builder, **overrides: str) -> SparkSession.Builder:
+    """Apply :data:`CLUSTER_SETTINGS` (and any overrides) to a session builder."""
+    for key, value in {**CLUSTER_SETTINGS, **overrides}.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cardflow") -> SparkSession:
     """A local session with the settings the library is tuned for.
 
