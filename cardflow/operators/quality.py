@@ -35,12 +35,22 @@ def _known(df: DataFrame, key: str, flag: str) -> DataFrame:
 
 
 def with_orphan_flags(txns: DataFrame, branches: DataFrame, cardholders: DataFrame) -> DataFrame:
-    """Transactions with ``_UNKNOWN_BRANCH`` and ``_UNKNOWN_CARD`` flags."""
+    """Transactions with ``_UNKNOWN_BRANCH`` and ``_UNKNOWN_CARD`` flags.
+
+    Branches are a small dimension and join directly.  Cards are decided per
+    distinct card first (an aggregate, in which a card with a huge share of
+    the rows is one row), and only the unknown cards, a small fraction, are
+    joined back to the transactions.
+    """
+    used_cards = txns.select("CREDIT_CARD_NO").where(F.col("CREDIT_CARD_NO").isNotNull()).distinct()
+    unknown_cards = used_cards.join(
+        cardholders.select("CREDIT_CARD_NO").where(F.col("CREDIT_CARD_NO").isNotNull()), "CREDIT_CARD_NO", "left_anti"
+    ).withColumn("_UC", F.lit(True))
     flagged = txns.join(_known(branches, "BRANCH_CODE", "_KB"), "BRANCH_CODE", "left").join(
-        _known(cardholders, "CREDIT_CARD_NO", "_KC"), "CREDIT_CARD_NO", "left"
+        unknown_cards, "CREDIT_CARD_NO", "left"
     )
     return flagged.withColumn("_UNKNOWN_BRANCH", F.col("_KB").isNull()).withColumn(
-        "_UNKNOWN_CARD", F.col("_KC").isNull()
+        "_UNKNOWN_CARD", F.col("_UC").isNotNull() | F.col("CREDIT_CARD_NO").isNull()
     )
 
 
