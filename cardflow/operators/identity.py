@@ -9,8 +9,10 @@ The graph is bipartite: SSNs on one side, link keys (cards and e-mails) on
 the other.  Components come from min-label propagation, written as joins and
 aggregates: every SSN starts with its own number as label, each key takes
 the smallest label of its SSNs, each SSN the smallest label of its keys, and
-this repeats until no label changes.  Labels only ever decrease, so the loop
-ends; it takes about half the longest chain of links in rounds.  Each round
+this repeats until no label changes.  After each round every SSN also takes
+the label of the SSN its label names (pointer jumping), which halves long
+chains, so the rounds grow with the logarithm of the longest chain rather
+than with its length.  Labels only ever decrease, so the loop ends.  Each round
 is checkpointed to the shared checkpoint folder, which keeps the plan short
 and lets a lost executor cost only the current round.  A key shared by very
 many SSNs (a hot card) is just a large group of a ``min`` aggregate, which
@@ -58,10 +60,13 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     while True:
         key_labels = links.join(labels, "SSN").groupBy("KEY").agg(F.min("LABEL").alias("KEY_LABEL"))
         offered = links.join(key_labels, "KEY").groupBy("SSN").agg(F.min("KEY_LABEL").alias("OFFER"))
+        stepped = labels.join(offered, "SSN", "left").select(
+            "SSN", F.col("LABEL").alias("_OLD"), F.least("LABEL", F.coalesce("OFFER", "LABEL")).alias("LABEL")
+        )
+        parents = stepped.select(F.col("SSN").alias("LABEL"), F.col("LABEL").alias("_PARENT_LABEL"))
         updated = (
-            labels.join(offered, "SSN", "left")
-            .select("SSN", F.least("LABEL", F.coalesce("OFFER", "LABEL")).alias("LABEL"), "LABEL", "OFFER")
-            .toDF("SSN", "LABEL", "_OLD", "_OFFER")
+            stepped.join(parents, "LABEL", "left")
+            .select("SSN", "_OLD", F.least("LABEL", F.coalesce("_PARENT_LABEL", "LABEL")).alias("LABEL"))
             .withColumn("_CHANGED", F.col("LABEL") < F.col("_OLD"))
             .select("SSN", "LABEL", "_CHANGED")
             .checkpoint()

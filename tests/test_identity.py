@@ -47,3 +47,14 @@ def test_chain_of_links_joins_one_cluster(spark):
     txns = spark.createDataFrame([(5, "c4"), (6, "c9"), (None, "c1")], "CUST_SSN bigint, CREDIT_CARD_NO string")
     got = {r.SSN: (r.CLUSTER_ID, r.CLUSTER_SIZE) for r in identity.customer_identity_clusters(holders, txns).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 2), 5: (4, 2), 6: (6, 1)}
+
+
+def test_long_chain_collapses_in_few_rounds(spark):
+    # Made-up chain: SSN i and i+1 share card c<i>, for 64 SSNs.
+    holders = spark.createDataFrame(
+        [(i, f"c{i}", None) for i in range(1, 64)] + [(i + 1, f"c{i}", None) for i in range(1, 64)],
+        "SSN bigint, CREDIT_CARD_NO string, CUST_EMAIL string",
+    )
+    txns = spark.createDataFrame([], "CUST_SSN bigint, CREDIT_CARD_NO string")
+    got = identity.customer_identity_clusters(holders, txns).collect()
+    assert {(r.CLUSTER_ID, r.CLUSTER_SIZE) for r in got} == {(1, 64)} and len(got) == 64
