@@ -74,9 +74,16 @@ def _overwrite(customer: DataFrame, latest: DataFrame, key: str, columns: list[s
     return joined.withColumns(new_values).select(*customer.columns)
 
 
-def _existing_ssns(customer: DataFrame) -> DataFrame:
-    """Distinct non-NULL SSNs of the table with a found flag (an aggregate, not a row scan per request)."""
-    return customer.where(F.col("SSN").isNotNull()).select("SSN").distinct().withColumn("_FOUND", F.lit(True))
+def _existing_ssns(customer: DataFrame, requests: DataFrame) -> DataFrame:
+    """The requested SSNs that the table holds, with a found flag.
+
+    The table is first restricted to the requested SSNs with a semi join,
+    whose small side Spark can broadcast, so the large table is filtered
+    where it is read instead of being shuffled whole for a distinct.
+    """
+    asked = requests.select("SSN").where(F.col("SSN").isNotNull()).distinct()
+    held = customer.select("SSN").join(asked, "SSN", "left_semi")
+    return held.distinct().withColumn("_FOUND", F.lit(True))
 
 
 def insert_customers(customer: DataFrame, requests: DataFrame) -> DataFrame:
@@ -97,7 +104,7 @@ def modify_accounts(customer: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _ssn_status(customer: DataFrame, requests: DataFrame, found: str, missing: str) -> DataFrame:
-    joined = requests.select("REQUEST_ID", "SSN").join(_existing_ssns(customer), "SSN", "left")
+    joined = requests.select("REQUEST_ID", "SSN").join(_existing_ssns(customer, requests), "SSN", "left")
     message = F.when(F.col("_FOUND").isNotNull(), F.lit(found)).otherwise(F.lit(missing))
     return joined.select("REQUEST_ID", message.alias("MESSAGE"))
 
@@ -197,7 +204,7 @@ def upsert_customers(customer: DataFrame, requests: DataFrame) -> DataFrame:
     """
     latest = _latest_per_key(requests, "SSN", UPSERT_COLUMNS)
     updated = _overwrite(customer, latest, "SSN", UPSERT_COLUMNS)
-    new_ssns = latest.join(customer.select("SSN"), "SSN", "left_anti")
+    new_ssns = latest.join(_existing_ssns(customer, latest), "SSN", "left_anti")
     inserted = new_ssns.select(
         *[F.col(f"_R.{c}").alias(c) for c in UPSERT_COLUMNS], "SSN", F.lit(None).cast("string").alias("CUST_STATE")
     )
@@ -215,7 +222,7 @@ def upsert_customers_status(customer: DataFrame, requests: DataFrame) -> DataFra
     joined = (
         requests.select("REQUEST_ID", "SSN")
         .join(first_request, "SSN", "left")
-        .join(_existing_ssns(customer), "SSN", "left")
+        .join(_existing_ssns(customer, requests), "SSN", "left")
     )
     updated = F.col("SSN").isNotNull() & (F.col("_FOUND").isNotNull() | (F.col("REQUEST_ID") > F.col("_FIRST")))
     message = F.when(updated, F.lit(ROW_UPDATED)).otherwise(F.lit(ROW_INSERTED))
