@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardflow import session
 from cardflow.operators import analytics, approx, cleaning, identity, maintenance, quality, reports, segments
-from cardflow.plans import curate, load, merge, publish, storage
+from cardflow.plans import curate, export, load, merge, publish, storage
 from cardflow.sources import tables
 from cardflow.streaming import jobs as streaming_jobs
 from cardflow.streaming import sinks
@@ -540,3 +540,18 @@ def customer_spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's transaction count and value per type and branch state."""
     return segments.monthly_spend_forecast(_credit(spark, data_dir), _branch(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Database: connection details come from the CARDFLOW_JDBC_* variables
+# ---------------------------------------------------------------------------
+
+
+def export_curated_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the curated customer, branch and credit tables to the database; rows written per table."""
+    return export.export_curated_to_database(_customer(spark, data_dir), _branch(spark, data_dir), _credit(spark, data_dir))
+
+
+def read_credit_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The database transaction table, read in parallel ranges of TRANSACTION_ID."""
+    return export.read_credit_from_database(spark)
