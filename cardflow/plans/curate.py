@@ -48,7 +48,9 @@ def curate_snapshot(
         counts = dict(pool.map(write, outputs))
     rows = [(name, counts[name], counts["customer_quarantine"] if name == "customer" else 0) for name in TABLES]
     summary = spark.createDataFrame(rows, "TABLE_NAME string, ROWS bigint, QUARANTINED bigint")
-    summary.withColumn("SNAPSHOT", F.lit(snapshot)).withColumn("COMMITTED_AT", F.current_timestamp()).write.mode(
+    record = summary.withColumn("SNAPSHOT", F.lit(snapshot)).withColumn("COMMITTED_AT", F.current_timestamp())
+    # One file, so the commit record appears whole or not at all.
+    record.coalesce(1).write.mode(
         "errorifexists"
     ).parquet(f"{root}/_snapshots/commit={snapshot}")
     return base, summary

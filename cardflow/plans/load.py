@@ -7,9 +7,9 @@ Layout under a warehouse folder::
 
 A load parses the lines of the files not yet committed, writes them in one
 pass per kind (typed columns for good lines, raw text and reason for bad
-ones), counts what it wrote and finally writes its commit record.  Readers
-only see loads with a commit record, so a load that stopped half way is
-invisible and its files are simply loaded again (under a new id) by the next
+ones), counts what it wrote and finally writes its commit record, one file
+naming every file of the load.  Readers only see the files a commit record
+names, so a load that stopped half way is invisible and its files are simply loaded again (under a new id) by the next
 run; nothing is ever deleted or overwritten.  A rerun finds every file
 committed and writes nothing.
 """
@@ -50,8 +50,8 @@ def read_raw(spark: SparkSession, warehouse: str, kind: str) -> DataFrame:
             + [T.StructField(n, t) for n, t in KIND_FIELDS[kind]]
         )
         return spark.createDataFrame([], schema)
-    done = loads.select("LOAD_ID").distinct()
-    return good_rows(data.join(done, "LOAD_ID", "left_semi"), kind)
+    done = loads.select("LOAD_ID", "FILE_NAME")
+    return good_rows(data.join(done, ["LOAD_ID", "FILE_NAME"], "left_semi"), kind)
 
 
 def read_quarantine(spark: SparkSession, warehouse: str, kind: str) -> DataFrame:
@@ -60,8 +60,8 @@ def read_quarantine(spark: SparkSession, warehouse: str, kind: str) -> DataFrame
     data = _read_or_none(spark, f"{warehouse}/landing/{kind}")
     if loads is None or data is None:
         return spark.createDataFrame([], "FILE_NAME string, LINE_NO bigint, LINE string, REASON string")
-    done = loads.select("LOAD_ID").distinct()
-    return bad_lines(data.join(done, "LOAD_ID", "left_semi"))
+    done = loads.select("LOAD_ID", "FILE_NAME")
+    return bad_lines(data.join(done, ["LOAD_ID", "FILE_NAME"], "left_semi"))
 
 
 def load_landing_files(lines: DataFrame, warehouse: str) -> DataFrame:
@@ -93,7 +93,8 @@ def load_landing_files(lines: DataFrame, warehouse: str) -> DataFrame:
             )
             written.append(counts)
         record = written[0].unionByName(written[1]).unionByName(written[2])
-        record.select(*SUMMARY_COLUMNS).write.mode("errorifexists").parquet(
+        # One file, so the record appears whole or not at all.
+        record.select(*SUMMARY_COLUMNS).coalesce(1).write.mode("errorifexists").parquet(
             f"{warehouse}/loaded_files/LOAD_ID={load_id}"
         )
         loads = committed_loads(spark, warehouse)

@@ -68,7 +68,9 @@ def publish_reports(cardholders: DataFrame, branches: DataFrame, card_txns: Data
     with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
         rows = list(pool.map(write, STANDARD_REPORTS))
     summary = spark.createDataFrame(rows, "REPORT_NAME string, ROWS bigint")
-    summary.withColumn("RUN", F.lit(run)).withColumn("COMMITTED_AT", F.current_timestamp()).write.mode(
+    record = summary.withColumn("RUN", F.lit(run)).withColumn("COMMITTED_AT", F.current_timestamp())
+    # One file, so the commit record appears whole or not at all.
+    record.coalesce(1).write.mode(
         "errorifexists"
     ).parquet(f"{root}/_runs/commit={run}")
     return summary

@@ -82,3 +82,23 @@ def test_load_rerun_and_partial_load_are_invisible(spark, small_dir):
     assert load.read_quarantine(spark, warehouse, "credit").count() == summary.where("FILE_KIND = 'credit'").agg(
         F.sum("REJECTED")
     ).first()[0]
+
+
+def test_load_commit_names_its_files(spark, small_dir):
+    """Rows of a load are visible only for the files its commit record names."""
+    warehouse = tempfile.mkdtemp(prefix="wh-") + "/w"
+    lines = tables.landing_lines(spark, small_dir)
+    load.load_landing_files(lines, warehouse)
+    credit_files = {r.FILE_NAME for r in load.read_raw(spark, warehouse, "credit").select("FILE_NAME").distinct().collect()}
+    # A stopped load whose data exists but whose record names only one file: made up for the test.
+    stopped = f"{warehouse}/landing/credit/LOAD_ID=Lpartial"
+    landing.parse_lines(lines, "credit").write.partitionBy("STATUS").parquet(stopped)
+    one = sorted(credit_files)[0]
+    spark.createDataFrame([(one, "credit", 1, 1, 0)], "FILE_NAME string, FILE_KIND string, LINES bigint, LOADED bigint, REJECTED bigint").write.parquet(
+        f"{warehouse}/loaded_files/LOAD_ID=Lpartial"
+    )
+    raw = load.read_raw(spark, warehouse, "credit")
+    per_file = {r.FILE_NAME: r["count"] for r in raw.groupBy("FILE_NAME").count().collect()}
+    single = {r.FILE_NAME: r["count"] for r in landing.good_rows(landing.parse_lines(lines, "credit"), "credit").groupBy("FILE_NAME").count().collect()}
+    assert per_file[one] == 2 * single[one]
+    assert all(per_file[f] == single[f] for f in per_file if f != one)
