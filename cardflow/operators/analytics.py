@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.functions import cents, cents_to_money, exact_sum, half_up_ratio, money, month_of, year_month_of
+from cardflow.plans.broadcast import bounded_broadcast
 
 
 
@@ -226,16 +227,16 @@ def state_month_type_rollup(credit: DataFrame, branch: DataFrame) -> DataFrame:
 def value_outliers_by_type(credit: DataFrame, limit: float = 3.0) -> DataFrame:
     """Transactions more than ``limit`` population standard deviations from their type's mean.
 
-    The per-type statistics are one row per distinct type, a categorical
-    column, and are broadcast: joining back on so few keys with a shuffle
-    would send all rows of a type to one task.  The join is NULL-safe, since
-    NULL is a type of its own.
+    The per-type statistics have one row per distinct type, a categorical
+    column, so they are broadcast once their row count is checked: joining
+    back on so few keys with a shuffle would send all rows of a type to one
+    task.  The join is NULL-safe, since NULL is a type of its own.
     """
     valued = credit.where(F.col("TRANSACTION_VALUE").isNotNull())
     stats = valued.groupBy(F.col("TRANSACTION_TYPE").alias("_TYPE")).agg(
         F.avg("TRANSACTION_VALUE").alias("TYPE_MEAN"), F.stddev_pop("TRANSACTION_VALUE").alias("TYPE_STDDEV")
     )
-    joined = valued.join(F.broadcast(stats), F.col("TRANSACTION_TYPE").eqNullSafe(F.col("_TYPE")), "inner").where(
+    joined = valued.join(bounded_broadcast(stats), F.col("TRANSACTION_TYPE").eqNullSafe(F.col("_TYPE")), "inner").where(
         F.col("TYPE_STDDEV") > 0
     )
     z = (F.col("TRANSACTION_VALUE") - F.col("TYPE_MEAN")) / F.col("TYPE_STDDEV")

@@ -1,0 +1,26 @@
+"""Broadcasting a join side only behind a check of its size.
+
+``bounded_broadcast`` materialises a (small, aggregated) DataFrame once with a
+reliable checkpoint, counts it, and marks it for broadcast only when it has
+at most ``max_rows`` rows.  A larger side is returned unmarked, so Spark plans
+an ordinary shuffle join (which adaptive execution can still split where a
+key is hot).  The checkpoint also means the side is not recomputed by the
+count and the join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardflow.session import work_root
+
+# Rows up to which a side is broadcast to every executor.
+DEFAULT_MAX_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    work_root(df.sparkSession)  # makes sure a checkpoint folder is set
+    materialised = df.checkpoint(eager=True)
+    small = materialised.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(materialised) if small else materialised
