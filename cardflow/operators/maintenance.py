@@ -286,19 +286,26 @@ def _maintenance_facts(customer: DataFrame, upserts: DataFrame, closure_requests
         F.max(F.struct("REQUEST_ID", "_CLOSED", *UPSERT_COLUMNS)).alias("_LAST"),
         F.max(F.when(F.col("_NEXT").isNotNull() & F.col("_CLOSED"), F.lit(1))).isNotNull().alias("_BROKEN"),
     )
-    # One pass over the table: the first closure for each row's name, its
-    # SSN's upserts, and (a window over the SSN) how many of its rows live to
-    # see the SSN's first upsert.
+    # How many of an upserted SSN's rows live to see its first upsert: an
+    # aggregate over just the rows of upserted SSNs (a semi join with the
+    # per-SSN table), so a hot SSN is combined map-side, never one big group.
+    alive_at_first = F.col("_DIES").isNull() | (F.col("_DIES") > F.col("_U_FIRST"))
+    at_first = (
+        customer.select("SSN", name_key("FIRST_NAME").alias("_K"))
+        .join(per_ssn.select("SSN", "_U_FIRST"), "SSN", "inner")
+        .join(first_closure, "_K", "left")
+        .where(alive_at_first)
+        .groupBy("SSN")
+        .agg(F.count(F.lit(1)).alias("_N_AT_FIRST"))
+    )
+    # Every row with the first closure for its name and its SSN's facts.
     originals = (
         customer.withColumn("_K", name_key("FIRST_NAME"))
         .join(first_closure, "_K", "left")
         .join(per_ssn, "SSN", "left")
+        .join(at_first, "SSN", "left")
         .withColumn("_HAS_UPSERT", F.col("_U_FIRST").isNotNull())
-        .withColumn("_AT_FIRST", F.col("_HAS_UPSERT") & (F.col("_DIES").isNull() | (F.col("_DIES") > F.col("_U_FIRST"))))
-        .withColumn("_N_AT_FIRST", F.count(F.when(F.col("_AT_FIRST"), F.lit(1))).over(Window.partitionBy("SSN")))
-    )
-    at_first = (
-        originals.where(F.col("_N_AT_FIRST") > 0).groupBy("SSN").agg(F.max("_N_AT_FIRST").alias("_N_AT_FIRST"))
+        .withColumn("_AT_FIRST", F.col("_HAS_UPSERT") & alive_at_first)
     )
     null_ssn = upserts.where(F.col("SSN").isNull()).join(kills, "REQUEST_ID", "left")
     return {
@@ -342,7 +349,7 @@ def apply_account_maintenance(
     # Original rows that are still there: untouched by upserts and never
     # closed, or part of an SSN whose rows lived from its first upsert to
     # the end (they carry the last upsert's values and keep their state).
-    keeps_originals = (F.col("_N_AT_FIRST") > 0) & ~F.col("_BROKEN")
+    keeps_originals = F.col("_N_AT_FIRST").isNotNull() & ~F.col("_BROKEN")
     untouched = ~F.col("_HAS_UPSERT") & F.col("_DIES").isNull()
     renamed = F.col("_AT_FIRST") & keeps_originals & survives_end
     kept_originals = originals.where(untouched | renamed).withColumns(
