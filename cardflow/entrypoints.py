@@ -555,3 +555,8 @@ def export_curated_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_credit_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database transaction table, read in parallel ranges of TRANSACTION_ID."""
     return export.read_credit_from_database(spark)
+
+
+def branch_month_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branches ranked by monthly value, with the change in rank since the month before."""
+    return analytics.branch_month_ranking(_credit(spark, data_dir), _branch(spark, data_dir))

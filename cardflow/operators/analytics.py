@@ -283,3 +283,41 @@ def dedupe_transactions(credit: DataFrame) -> DataFrame:
     return best.select("TRANSACTION_ID", *[F.col(f"_B.{c}").alias(c) for c in others], F.col("_B.RECEIVED_AT").alias("RECEIVED_AT")).select(
         *credit.columns
     )
+
+
+def branch_month_ranking(credit: DataFrame, branch: DataFrame) -> DataFrame:
+    """Branches ranked by value within each month (yyyyMM), with the change since the month before.
+
+    Transactions pair with every branch row of their code (unknown branches
+    drop out); rows without TIMEID are left out.  VALUE_RANK is the rank by
+    total value, largest first (ties share a rank); PREV_RANK is the
+    branch's rank in the previous calendar month, NULL if it had no
+    transactions then; RANK_CHANGE is PREV_RANK minus VALUE_RANK, so moving
+    up is positive.  The windows run over one row per month and branch.
+    """
+    totals = (
+        credit.where(F.col("TIMEID").isNotNull())
+        .select("BRANCH_CODE", year_month_of("TIMEID").alias("YEAR_MONTH"), "TRANSACTION_VALUE")
+        .join(branch.select("BRANCH_CODE"), "BRANCH_CODE", "inner")
+        .groupBy("YEAR_MONTH", "BRANCH_CODE")
+        .agg(exact_sum("TRANSACTION_VALUE").alias("_CENTS"))
+    )
+    ranked = totals.withColumn(
+        "VALUE_RANK", F.rank().over(Window.partitionBy("YEAR_MONTH").orderBy(F.desc_nulls_last("_CENTS")))
+    )
+    previous = ranked.select(
+        F.col("YEAR_MONTH").alias("_PYM"), F.col("BRANCH_CODE").alias("_PCODE"), F.col("VALUE_RANK").alias("PREV_RANK")
+    )
+    joined = ranked.join(
+        previous,
+        (previous_year_month(F.col("YEAR_MONTH")) == F.col("_PYM")) & (F.col("BRANCH_CODE") == F.col("_PCODE")),
+        "left",
+    )
+    return joined.select(
+        "YEAR_MONTH",
+        "BRANCH_CODE",
+        cents_to_money("_CENTS").alias("TOTAL_VALUE"),
+        F.col("VALUE_RANK").cast("int").alias("VALUE_RANK"),
+        F.col("PREV_RANK").cast("int").alias("PREV_RANK"),
+        (F.col("PREV_RANK") - F.col("VALUE_RANK")).cast("int").alias("RANK_CHANGE"),
+    )
