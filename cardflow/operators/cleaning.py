@@ -67,6 +67,33 @@ ADDRESS_SEPARATOR = " , "
 DEFAULT_BRANCH_ZIP = 99999
 
 
+def format_customer_phone(customer: DataFrame, area_code: str = AREA_CODE) -> DataFrame:
+    """CUST_PHONE as text ``(516)XXX-XXXX``; the tail takes characters 4 to 10."""
+    return customer.withColumn("CUST_PHONE", customer_phone("CUST_PHONE", area_code))
+
+
+def build_street_address(customer: DataFrame, sep: str = ADDRESS_SEPARATOR) -> DataFrame:
+    """FULL_STREET_ADDRESS from APT_NO and STREET_NAME (NULL if either is), which are dropped."""
+    return customer.withColumn("FULL_STREET_ADDRESS", street_address("APT_NO", "STREET_NAME", sep)).drop(
+        "APT_NO", "STREET_NAME"
+    )
+
+
+def format_branch_phone(branch: DataFrame) -> DataFrame:
+    """BRANCH_PHONE as ``(XXX)XXX-XXXX``; digits past the tenth are cut."""
+    return branch.withColumn("BRANCH_PHONE", branch_phone("BRANCH_PHONE"))
+
+
+def default_branch_zip(branch: DataFrame, default: int = DEFAULT_BRANCH_ZIP) -> DataFrame:
+    """BRANCH_ZIP as an integer, ``default`` where it is missing; no row is added."""
+    return branch.withColumn("BRANCH_ZIP", F.coalesce(F.col("BRANCH_ZIP").cast("int"), F.lit(default)))
+
+
+def build_timeid(credit: DataFrame) -> DataFrame:
+    """TIMEID ``yyyyMMdd`` from YEAR, MONTH and DAY, which are dropped; no calendar check."""
+    return credit.withColumn("TIMEID", timeid("YEAR", "MONTH", "DAY")).drop("YEAR", "MONTH", "DAY")
+
+
 def _curated_customer_frame(cardholders: DataFrame) -> DataFrame:
     """Raw rows plus the curated phone and address and a REJECT_REASON (NULL if fine)."""
     phone_long = F.length(F.col("_PHONE")) > PHONE_MAX
@@ -88,9 +115,8 @@ def clean_customers(cardholders: DataFrame) -> DataFrame:
 
     Repeated rows are kept; nothing is trimmed or re-cased.
     """
-    frame = _curated_customer_frame(cardholders)
-    curated = frame.withColumn("CUST_PHONE", F.col("_PHONE")).withColumn("FULL_STREET_ADDRESS", F.col("_ADDRESS"))
-    return curated.where(F.col("REJECT_REASON").isNull()).select(*CUSTOMER_COLUMNS)
+    frame = _curated_customer_frame(cardholders).where(F.col("REJECT_REASON").isNull())
+    return build_street_address(format_customer_phone(frame)).select(*CUSTOMER_COLUMNS)
 
 
 def rejected_customers(cardholders: DataFrame) -> DataFrame:
@@ -101,16 +127,7 @@ def rejected_customers(cardholders: DataFrame) -> DataFrame:
 
 def clean_branches(branches: DataFrame) -> DataFrame:
     """Curated branches: formatted phone and an integer ZIP defaulting to 99999."""
-    return branches.select(
-        "BRANCH_CODE",
-        "BRANCH_NAME",
-        "BRANCH_STREET",
-        "BRANCH_CITY",
-        "BRANCH_STATE",
-        F.coalesce(F.col("BRANCH_ZIP").cast("int"), F.lit(DEFAULT_BRANCH_ZIP)).alias("BRANCH_ZIP"),
-        branch_phone("BRANCH_PHONE").alias("BRANCH_PHONE"),
-        "LAST_UPDATED",
-    )
+    return default_branch_zip(format_branch_phone(branches)).select(*BRANCH_COLUMNS)
 
 
 def branch_zip_as_written(branches: DataFrame) -> DataFrame:
@@ -137,13 +154,4 @@ def branch_zip_as_written(branches: DataFrame) -> DataFrame:
 
 def clean_credit(card_txns: DataFrame) -> DataFrame:
     """Curated transactions: YEAR, MONTH and DAY replaced by the text date TIMEID."""
-    return card_txns.select(
-        "TRANSACTION_ID",
-        "CREDIT_CARD_NO",
-        "CUST_SSN",
-        "BRANCH_CODE",
-        "TRANSACTION_TYPE",
-        "TRANSACTION_VALUE",
-        timeid("YEAR", "MONTH", "DAY").alias("TIMEID"),
-        "RECEIVED_AT",
-    )
+    return build_timeid(card_txns).select(*CREDIT_COLUMNS)

@@ -195,15 +195,21 @@ def account_details(customer: DataFrame, requests: DataFrame) -> DataFrame:
     return exploded.select("REQUEST_ID", (F.col("_POS") + 1).cast("int").alias("LINE_NO"), "ACCOUNT_DETAILS")
 
 
-def upsert_customers(customer: DataFrame, requests: DataFrame) -> DataFrame:
+def upsert_customers(customer: DataFrame, requests: DataFrame, write_email: bool = True) -> DataFrame:
     """Overwrite customers by SSN or insert them, as sequential upserts would.
 
     An existing SSN's rows carry its last request (their CUST_STATE is kept);
     a new SSN gets one row with its last request and a NULL state; a NULL
-    SSN never matches, so each such request inserts its own row.
+    SSN never matches, so each such request inserts its own row.  With
+    ``write_email=False`` the e-mail is taken but not stored, as the
+    original procedure behaves: updated rows keep theirs, inserted rows get
+    NULL.
     """
+    if not write_email:
+        requests = requests.withColumn("CUST_EMAIL", F.lit(None).cast("string"))
+    written = UPSERT_COLUMNS if write_email else [c for c in UPSERT_COLUMNS if c != "CUST_EMAIL"]
     latest = _latest_per_key(requests, "SSN", UPSERT_COLUMNS)
-    updated = _overwrite(customer, latest, "SSN", UPSERT_COLUMNS)
+    updated = _overwrite(customer, latest, "SSN", written)
     new_ssns = latest.join(_existing_ssns(customer, latest), "SSN", "left_anti")
     inserted = new_ssns.select(
         *[F.col(f"_R.{c}").alias(c) for c in UPSERT_COLUMNS], "SSN", F.lit(None).cast("string").alias("CUST_STATE")

@@ -278,3 +278,11 @@ def test_upsert_status_first_insert_then_updates(spark):
     assert got == {3: "ROW INSERTED", 5: "ROW UPDATED", 4: "ROW UPDATED", 6: "ROW INSERTED", 7: "ROW INSERTED"}
     rows = maintenance.upsert_customers(customer, upserts).where(F.col("SSN") == 9).collect()
     assert len(rows) == 1 and rows[0].CUST_PHONE == "(516)555-0005" and rows[0].CUST_STATE is None
+
+
+def test_upsert_without_writing_email(spark):
+    customer = spark.createDataFrame([_customer_row(1, "Ann")], CUSTOMER_SCHEMA)
+    upserts = spark.createDataFrame([_upsert_row(5, 1, "Ann"), _upsert_row(6, 9, "Neo")], UPSERT_SCHEMA)
+    got = {r.SSN: r for r in maintenance.upsert_customers(customer, upserts, write_email=False).collect()}
+    assert got[1].CUST_EMAIL == "Ann@example.com" and got[1].CUST_PHONE == "(516)555-0005"
+    assert got[9].CUST_EMAIL is None and got[9].CUST_STATE is None
