@@ -143,10 +143,22 @@ def adjust_transaction_values(credit: DataFrame, requests: DataFrame) -> DataFra
     return joined.withColumn("TRANSACTION_VALUE", new_value).select(*credit.columns)
 
 
-def delete_customers(customer: DataFrame, requests: DataFrame) -> DataFrame:
-    """Remove every customer whose first name matches a closure request."""
-    keys = requests.select(name_key("FIRST_NAME").alias("_K")).where(F.col("_K").isNotNull()).distinct()
-    return customer.withColumn("_K", name_key("FIRST_NAME")).join(keys, "_K", "left_anti").select(*customer.columns)
+def _match_key(column: str, exact: bool) -> Column:
+    return F.col(column) if exact else name_key(column)
+
+
+def delete_customers(customer: DataFrame, requests: DataFrame, exact: bool = False) -> DataFrame:
+    """Remove every customer whose first name matches a closure request.
+
+    Names match ignoring case and trailing spaces; ``exact=True`` compares
+    them as stored.
+    """
+    keys = requests.select(_match_key("FIRST_NAME", exact).alias("_K")).where(F.col("_K").isNotNull()).distinct()
+    return (
+        customer.withColumn("_K", _match_key("FIRST_NAME", exact))
+        .join(keys, "_K", "left_anti")
+        .select(*customer.columns)
+    )
 
 
 def _detail_lines(c: str) -> Column:
@@ -171,19 +183,23 @@ def _detail_lines(c: str) -> Column:
     )
 
 
-def account_details(customer: DataFrame, requests: DataFrame) -> DataFrame:
+def account_details(customer: DataFrame, requests: DataFrame, exact: bool = False) -> DataFrame:
     """Per name lookup, the five account-detail lines, or one message.
 
     One left join on both name keys finds the matches; per request a count
     and ``max(struct(...))`` (the only row when the count is one) replace the
     original's six scalar subqueries.  ``posexplode`` numbers the lines.
+    Names match ignoring case and trailing spaces, or as stored with
+    ``exact=True``.
     """
     fields = ["FIRST_NAME", "MIDDLE_NAME", "LAST_NAME", "FULL_STREET_ADDRESS", "CUST_CITY", "CUST_STATE", "CUST_ZIP",
               "CUST_EMAIL", "CUST_PHONE", "CREDIT_CARD_NO"]
     people = customer.select(
-        name_key("FIRST_NAME").alias("_FK"), name_key("LAST_NAME").alias("_LK"), F.struct(*fields).alias("_C")
+        _match_key("FIRST_NAME", exact).alias("_FK"), _match_key("LAST_NAME", exact).alias("_LK"), F.struct(*fields).alias("_C")
     ).where(F.col("_FK").isNotNull() & F.col("_LK").isNotNull())
-    asked = requests.select("REQUEST_ID", name_key("FIRST_NAME").alias("_FK"), name_key("LAST_NAME").alias("_LK"))
+    asked = requests.select(
+        "REQUEST_ID", _match_key("FIRST_NAME", exact).alias("_FK"), _match_key("LAST_NAME", exact).alias("_LK")
+    )
     matches = asked.join(people, ["_FK", "_LK"], "left")
     per_request = matches.groupBy("REQUEST_ID").agg(F.count("_C").alias("_N"), F.max("_C").alias("_C"))
     lines = (

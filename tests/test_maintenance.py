@@ -286,3 +286,13 @@ def test_upsert_without_writing_email(spark):
     got = {r.SSN: r for r in maintenance.upsert_customers(customer, upserts, write_email=False).collect()}
     assert got[1].CUST_EMAIL == "Ann@example.com" and got[1].CUST_PHONE == "(516)555-0005"
     assert got[9].CUST_EMAIL is None and got[9].CUST_STATE is None
+
+
+def test_exact_name_matching(spark):
+    customer = spark.createDataFrame([_customer_row(1, "Ann"), _customer_row(2, "ANN")], CUSTOMER_SCHEMA)
+    closures = spark.createDataFrame([(1, "ann")], CLOSURE_SCHEMA)
+    assert maintenance.delete_customers(customer, closures).count() == 0
+    assert maintenance.delete_customers(customer, closures, exact=True).count() == 2
+    lookups = spark.createDataFrame([(1, None, "Ann", "Test")], "REQUEST_ID bigint, SSN bigint, FIRST_NAME string, LAST_NAME string")
+    assert maintenance.account_details(customer, lookups).first().ACCOUNT_DETAILS == "MULTIPLE USERS MATCH"
+    assert maintenance.account_details(customer, lookups, exact=True).count() == 5
