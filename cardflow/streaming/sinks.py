@@ -21,14 +21,25 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 
+# Files taken into one micro-batch when a backlog is waiting: bounds the
+# size of a batch (and of its state update) however far behind the job is.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def file_stream(
-    spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: T.StructType,
+    glob: str = "*.parquet",
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Parquet files of ``folder`` whose names match ``glob``, read as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", glob)
+        .option("maxFilesPerTrigger", str(max_files_per_trigger))
+        .parquet(folder)
+    )
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
