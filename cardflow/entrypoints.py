@@ -122,90 +122,112 @@ def card_transactions_between(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def totals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of non-NULL types and total value per exact transaction type."""
     return reports.totals_by_type(_credit(spark, data_dir))
 
 
 def totals_by_branch_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of non-NULL types and total value per branch state."""
     return reports.totals_by_branch_state(_credit(spark, data_dir), _branch(spark, data_dir))
 
 
 def type_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Types ranked by how many of their transactions carry a value."""
     return reports.type_frequency(_credit(spark, data_dir))
 
 
 def customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer states ranked by number of card records (not distinct)."""
     return reports.customers_by_state(_customer(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``n`` SSNs with the largest total value; ties go to the lower SSN."""
     return reports.top_customers(_credit(spark, data_dir), 10)
 
 
 def months_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar months (years pooled) by total value; the first ``n`` if given."""
     return reports.months_by_value(_credit(spark, data_dir))
 
 
 def top_three_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three calendar months, years pooled, with the largest total value."""
     return reports.months_by_value(_credit(spark, data_dir), 3)
 
 
 def branches_by_type_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branches ranked by total value of one transaction type."""
     return reports.branches_by_type_value(_credit(spark, data_dir), _branch(spark, data_dir), "Healthcare")
 
 
 def top_healthcare_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The branch with the largest total value of healthcare transactions (lowest code on a tie)."""
     return reports.branches_by_type_value(_credit(spark, data_dir), _branch(spark, data_dir), "Healthcare", n=1)
 
 
 def busiest_branch_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the branch with the most transactions; the lowest code wins a tie."""
     return reports.busiest_branch_per_day(_credit(spark, data_dir), _branch(spark, data_dir))
 
 
 def transactions_per_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions per known branch, fewest first, then by code."""
     return reports.transactions_per_branch(_credit(spark, data_dir), _branch(spark, data_dir))
 
 
 def type_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Types by number of transactions at known branches."""
     return reports.type_popularity(_credit(spark, data_dir), _branch(spark, data_dir))
 
 
 def type_popularity_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Types ranked by the number of distinct known branches where they occur."""
     return reports.type_popularity(_credit(spark, data_dir), _branch(spark, data_dir), distinct_branches=True)
 
 
 def months_for_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar months ranked by the transactions of one type at known branches."""
     return reports.months_for_type(_credit(spark, data_dir), _branch(spark, data_dir), "Bills")
 
 
 def months_for_type_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar months ranked by the total value of Bills transactions at known branches."""
     return reports.months_for_type(_credit(spark, data_dir), _branch(spark, data_dir), "Bills", by="value")
 
 
 def type_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each type's percentage of its calendar month's transaction count."""
     return reports.type_share_by_month(_credit(spark, data_dir))
 
 
 def type_share_by_month_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly type-share report, also registered as a view for SQL users."""
     return reports.type_share_by_month_view(_credit(spark, data_dir))
 
 
 def top_type_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per branch state, the most frequent type(s); ties are all kept."""
     return reports.top_type_by_state(_credit(spark, data_dir), _branch(spark, data_dir))
 
 
 def bottom_type_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per branch state, the least frequent type(s) among those occurring there."""
     return reports.bottom_type_by_state(_credit(spark, data_dir), _branch(spark, data_dir))
 
 
 def top_type_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar month, the most frequent type(s) at known branches; ties kept."""
     return reports.top_type_by_month(_credit(spark, data_dir), _branch(spark, data_dir))
 
 
 def top_type_by_month_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top type per month as the original query runs: counts matched to any month's maximum."""
     return reports.top_type_by_month(_credit(spark, data_dir), _branch(spark, data_dir), match_month=False)
 
 
 def transactions_of_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction of one type, matched ignoring case and trailing spaces."""
     return reports.transactions_of_type(_credit(spark, data_dir), "Bills")
 
 
@@ -303,95 +325,122 @@ def apply_account_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def branch_month_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branches ranked by monthly value, with the change in rank since the month before."""
+    return analytics.branch_month_ranking(_credit(spark, data_dir), _branch(spark, data_dir))
+
+
 def customer_spend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CUST_SSN: count, total and mean value, first and last date, cards used."""
     return analytics.customer_spend_profile(_credit(spark, data_dir))
 
 
 def card_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card and month (yyyyMM): purchases, credits, net and transaction count."""
     return analytics.card_monthly_statement(_credit(spark, data_dir))
 
 
 def branch_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and value per branch code and day, known or unknown branches alike."""
     return analytics.branch_daily_activity(_credit(spark, data_dir))
 
 
 def zip_month_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer ZIP and month (yyyyMM): count and value of the residents' transactions."""
     return analytics.zip_month_activity(_credit(spark, data_dir), _customer(spark, data_dir))
 
 
 def top_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``n`` customers (by state and SSN of the customer row) with the largest spend per state."""
     return analytics.top_customers_by_state(_credit(spark, data_dir), _customer(spark, data_dir))
 
 
 def type_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total per type and month with the previous calendar month's total and the change in percent."""
     return analytics.type_month_over_month(_credit(spark, data_dir))
 
 
 def card_cumulative_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total of each card's spend up to and including every transaction."""
     return analytics.card_cumulative_spend(_credit(spark, data_dir))
 
 
 def dormant_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer cards without a transaction in ``year``, with the card's last TIMEID."""
     return analytics.dormant_customers(_customer(spark, data_dir), _credit(spark, data_dir), 2018)
 
 
 def idle_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branch codes that no transaction names."""
     return analytics.idle_branches(tables.branches(spark, data_dir), tables.card_txns(spark, data_dir))
 
 
 def state_month_type_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and values by state, month and type, with subtotals and a grand total."""
     return analytics.state_month_type_rollup(_credit(spark, data_dir), _branch(spark, data_dir))
 
 
 def value_outliers_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions more than ``limit`` population standard deviations from their type's mean."""
     return analytics.value_outliers_by_type(_credit(spark, data_dir))
 
 
 def branch_state_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each type's percentage of the transactions of each branch state."""
     return analytics.branch_state_type_share(_credit(spark, data_dir), _branch(spark, data_dir))
 
 
 def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per TRANSACTION_ID: the latest received version."""
     return analytics.dedupe_transactions(_credit(spark, data_dir))
 
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions naming a branch or a card that the raw files do not know."""
     return quality.orphan_transactions(
         _credit(spark, data_dir), tables.branches(spark, data_dir), tables.cardholders(spark, data_dir)
     )
 
 
 def invalid_date_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw transactions whose year, month and day are missing or no real date."""
     return quality.invalid_date_transactions(tables.card_txns(spark, data_dir))
 
 
 def duplicate_ssn_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SSNs held by two or more raw customer rows, with row, distinct-row and card counts."""
     return quality.duplicate_ssn_customers(tables.cardholders(spark, data_dir))
 
 
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of raw transactions failing each check, with the table's row count."""
     return quality.data_quality_summary(
         tables.card_txns(spark, data_dir), tables.branches(spark, data_dir), tables.cardholders(spark, data_dir)
     )
 
 
 def approx_distinct_cards_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct cards used at the branches of each state."""
     return approx.approx_distinct_cards_by_state(_credit(spark, data_dir), _branch(spark, data_dir))
 
 
 def approx_value_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of the value per type."""
     return approx.approx_value_quantiles_by_type(_credit(spark, data_dir))
 
 
 def approx_top_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards with at least ``share`` of all transactions and their counts."""
     return approx.approx_top_cards(_credit(spark, data_dir))
 
 
 def sample_transactions_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row kept independently with probability ``fraction``."""
     return approx.sample_transactions_by_type(tables.card_txns(spark, data_dir))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct SSNs active in each year and month."""
     return approx.approx_distinct_customers_by_month(_credit(spark, data_dir))
 
 
@@ -494,29 +543,35 @@ def _txn_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_credit_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse delivered transaction JSON lines as a stream, exactly once, bad lines set aside."""
     lines = sinks.file_stream(spark, data_dir, tables.LANDING_SCHEMA, "landing_lines.parquet")
     return streaming_jobs.stream_ingest_credit_json(lines, session.new_run_dir(spark, "streams/ingest_credit"))
 
 
 def stream_totals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count and value per transaction type over the transaction stream."""
     return streaming_jobs.stream_totals_by_type(_txn_stream(spark, data_dir), session.new_run_dir(spark, "streams/totals_by_type"))
 
 
 def stream_totals_by_branch_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count and value per branch state, the stream joined to the static branch table."""
     return streaming_jobs.stream_totals_by_branch_state(
         _txn_stream(spark, data_dir), _branch(spark, data_dir), session.new_run_dir(spark, "streams/totals_by_state")
     )
 
 
 def stream_dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction id once, its first arrival, from the transaction stream."""
     return streaming_jobs.stream_dedupe_transactions(_txn_stream(spark, data_dir), session.new_run_dir(spark, "streams/dedupe"))
 
 
 def stream_late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions arriving three or more days after their event date, from the stream."""
     return streaming_jobs.stream_late_transactions(_txn_stream(spark, data_dir), session.new_run_dir(spark, "streams/late"))
 
 
 def stream_daily_branch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event day and branch, counts and values ignoring records seven or more days late."""
     return streaming_jobs.stream_daily_branch_counts(
         _txn_stream(spark, data_dir), session.new_run_dir(spark, "streams/daily_branch")
     )
@@ -556,7 +611,3 @@ def read_credit_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database transaction table, read in parallel ranges of TRANSACTION_ID."""
     return export.read_credit_from_database(spark)
 
-
-def branch_month_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Branches ranked by monthly value, with the change in rank since the month before."""
-    return analytics.branch_month_ranking(_credit(spark, data_dir), _branch(spark, data_dir))
