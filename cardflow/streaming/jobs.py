@@ -9,14 +9,13 @@ nothing is lost and nothing is counted twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions import arrived_days_after, cents_to_money, delay_days, event_date, exact_sum
 from cardflow.functions.columns import DAY_MICROS
 from cardflow.sources import landing
-from cardflow.streaming.sinks import append_files, read_update_log, run_until_caught_up, write_update_log
+from cardflow.streaming.sinks import append_files, read_update_log, write_update_log
 
 # Column order of parsed transaction records.
 INGEST_CREDIT_COLUMNS = ["FILE_NAME", "LINE_NO", "BRANCH_CODE", "CREDIT_CARD_NO", "CUST_SSN", "DAY", "MONTH",
@@ -68,30 +67,27 @@ def stream_totals_by_branch_state(txns: DataFrame, branch: DataFrame, out_dir: s
 
 
 def stream_dedupe_transactions(txns: DataFrame, out_dir: str) -> DataFrame:
-    """Emit each TRANSACTION_ID once: its first arrival, later versions dropped.
-
-    Within a micro-batch the earliest received version wins (ties: the
-    smallest row).  Ids already emitted are dropped with an anti join
-    against the output, which also makes a replayed batch write only what
-    is missing, so the output is exactly-once.
+    """Each TRANSACTION_ID once: its earliest received version, later versions dropped.
+
+    The first version of an id is a streaming ``min(struct(RECEIVED_AT,
+    ...))`` per id, kept in Spark's keyed state store (one entry per id, in
+    the checkpoint), so no batch has to look at the ids written before.  A
+    later version never displaces the first; where versions arrive together,
+    the earliest received (then the smallest row) wins.  The current table is
+    the latest entry per id of the update log, so every id appears once,
+    also after a restart.
     """
-    spark = txns.sparkSession
     columns = txns.columns
     others = [c for c in columns if c not in ("TRANSACTION_ID", "RECEIVED_AT")]
-    rows_path = f"{out_dir}/rows"
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy("TRANSACTION_ID").agg(F.min(F.struct("RECEIVED_AT", *others)).alias("_F"))
-        fresh = first.select("TRANSACTION_ID", *[F.col(f"_F.{c}").alias(c) for c in others + ["RECEIVED_AT"]])
-        try:
-            seen = spark.read.parquet(rows_path).select("TRANSACTION_ID")
-            fresh = fresh.join(seen, "TRANSACTION_ID", "left_anti")
-        except AnalysisException:
-            pass
-        fresh.select(*columns).write.mode("append").parquet(rows_path)
-
-    run_until_caught_up(txns.writeStream.foreachBatch(emit), f"{out_dir}/_checkpoint")
-    return spark.read.parquet(rows_path)
+    first = txns.groupBy("TRANSACTION_ID").agg(F.min(F.struct("RECEIVED_AT", *others)).alias("_F"))
+    write_update_log(first, f"{out_dir}/updates", f"{out_dir}/_checkpoint")
+    spark = txns.sparkSession
+    current = read_update_log(spark, f"{out_dir}/updates", ["TRANSACTION_ID"], ["_F"])
+    if current is None:
+        return spark.createDataFrame([], txns.schema)
+    return current.select("TRANSACTION_ID", *[F.col(f"_F.{c}").alias(c) for c in others + ["RECEIVED_AT"]]).select(
+        *columns
+    )
 
 
 def stream_late_transactions(txns: DataFrame, out_dir: str) -> DataFrame:
