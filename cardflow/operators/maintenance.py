@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions import name_key
 from cardflow.operators.cleaning import CUSTOMER_COLUMNS
+from cardflow.plans.broadcast import bounded_broadcast
 
 # Status messages, spelled as the original procedures spell them.
 USER_EXISTS = "USER EXISTS"
@@ -151,12 +152,15 @@ def delete_customers(customer: DataFrame, requests: DataFrame, exact: bool = Fal
     """Remove every customer whose first name matches a closure request.
 
     Names match ignoring case and trailing spaces; ``exact=True`` compares
-    them as stored.
+    them as stored.  The requested names (a distinct set, bounded by the
+    names people have) are broadcast once their count is checked, so the
+    customer table, whose first names are strongly skewed, is never shuffled
+    by name.
     """
     keys = requests.select(_match_key("FIRST_NAME", exact).alias("_K")).where(F.col("_K").isNotNull()).distinct()
     return (
         customer.withColumn("_K", _match_key("FIRST_NAME", exact))
-        .join(keys, "_K", "left_anti")
+        .join(bounded_broadcast(keys), "_K", "left_anti")
         .select(*customer.columns)
     )
 
