@@ -67,7 +67,7 @@ def clean_credit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def branch_zip_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original ZIP-default statements as they run: one extra ZIP-only row."""
+    """The legacy ZIP-default statements as they run: one extra ZIP-only row."""
     return cleaning.branch_zip_as_written(tables.branches(spark, data_dir))
 
 
@@ -222,7 +222,7 @@ def top_type_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_type_by_month_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top type per month as the original query runs: counts matched to any month's maximum."""
+    """Top type per month as the legacy query runs: counts matched to any month's maximum."""
     return reports.top_type_by_month(_credit(spark, data_dir), _branch(spark, data_dir), match_month=False)
 
 

@@ -131,7 +131,7 @@ def clean_branches(branches: DataFrame) -> DataFrame:
 
 
 def branch_zip_as_written(branches: DataFrame) -> DataFrame:
-    """The original ZIP step as its statements run.
+    """The legacy ZIP step as its statements run.
 
     The ZIP is retyped to an integer with a column default of 99999, but the
     existing NULLs stay; the one insert that names only the ZIP adds a row

@@ -1,6 +1,6 @@
 """Account maintenance as batch operators.
 
-The original system serves one request per call (insert, phone update, price
+The legacy database serves one request per procedure call (insert, phone update, price
 update, delete, verify, show details, modify, upsert).  Here a *batch* of
 requests is one DataFrame with a unique ``REQUEST_ID`` that orders it, and
 every operator returns what calling the procedure once per request, in
@@ -32,7 +32,7 @@ from cardflow.functions import name_key
 from cardflow.operators.cleaning import CUSTOMER_COLUMNS
 from cardflow.plans.broadcast import bounded_broadcast
 
-# Status messages, spelled as the original procedures spell them.
+# Status messages, spelled as the legacy procedures spell them.
 USER_EXISTS = "USER EXISTS"
 USER_MISSING = "USER DOES NOT EXISTS"
 DETAILS_MISSING = "USER DOES NOT EXIST"
@@ -192,7 +192,7 @@ def account_details(customer: DataFrame, requests: DataFrame, exact: bool = Fals
 
     One left join on both name keys finds the matches; per request a count
     and ``max(struct(...))`` (the only row when the count is one) replace the
-    original's six scalar subqueries.  ``posexplode`` numbers the lines.
+    legacy procedure's six scalar subqueries.  ``posexplode`` numbers the lines.
     Names match ignoring case and trailing spaces, or as stored with
     ``exact=True``.
     """
@@ -222,7 +222,7 @@ def upsert_customers(customer: DataFrame, requests: DataFrame, write_email: bool
     a new SSN gets one row with its last request and a NULL state; a NULL
     SSN never matches, so each such request inserts its own row.  With
     ``write_email=False`` the e-mail is taken but not stored, as the
-    original procedure behaves: updated rows keep theirs, inserted rows get
+    legacy procedure behaves: updated rows keep theirs, inserted rows get
     NULL.
     """
     if not write_email:

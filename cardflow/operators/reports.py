@@ -202,7 +202,7 @@ def transactions_per_branch(credit: DataFrame, branch: DataFrame) -> DataFrame:
 def type_popularity(credit: DataFrame, branch: DataFrame, distinct_branches: bool = False) -> DataFrame:
     """Types by number of transactions at known branches.
 
-    The original code counts joined rows although the column is named
+    The legacy query counts joined rows although the column is named
     NUMBER_OF_BRANCHES; ``distinct_branches=True`` counts distinct branch
     codes instead, as its comment intends.
     """
@@ -222,7 +222,7 @@ def months_for_type(
 ) -> DataFrame:
     """Calendar months ranked by the transactions of one type at known branches.
 
-    ``by="count"`` (the original code) counts them; ``by="value"`` (its
+    ``by="count"`` (the legacy query) counts them; ``by="value"`` (its
     comment's intent) ranks by their total value.
     """
     matching = credit.where(_type_matches(txn_type, exact)).select("BRANCH_CODE", "TIMEID", "TRANSACTION_VALUE")
@@ -304,7 +304,7 @@ def bottom_type_by_state(credit: DataFrame, branch: DataFrame) -> DataFrame:
 def top_type_by_month(credit: DataFrame, branch: DataFrame, match_month: bool = True) -> DataFrame:
     """Per calendar month, the most frequent type(s) at known branches; ties kept.
 
-    ``match_month=False`` reproduces the original query as written: each
+    ``match_month=False`` reproduces the legacy query as written: each
     (month, type) count is matched against every month's maximum without
     comparing the months, so a count equal to two months' maxima appears
     twice and a type can appear for a month where it is not the top.
