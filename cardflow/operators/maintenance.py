@@ -204,6 +204,11 @@ def account_details(customer: DataFrame, requests: DataFrame, exact: bool = Fals
     asked = requests.select(
         "REQUEST_ID", _match_key("FIRST_NAME", exact).alias("_FK"), _match_key("LAST_NAME", exact).alias("_LK")
     )
+    # Customers are first cut down to the requested name pairs with a
+    # broadcast semi join (behind a size check), so the table is filtered
+    # where it is read rather than shuffled by names, which are skewed.
+    pairs = asked.select("_FK", "_LK").where(F.col("_FK").isNotNull() & F.col("_LK").isNotNull()).distinct()
+    people = people.join(bounded_broadcast(pairs), ["_FK", "_LK"], "left_semi")
     matches = asked.join(people, ["_FK", "_LK"], "left")
     per_request = matches.groupBy("REQUEST_ID").agg(F.count("_C").alias("_N"), F.max("_C").alias("_C"))
     lines = (
