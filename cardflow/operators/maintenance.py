@@ -18,9 +18,9 @@ How a batch reduces to joins:
 * Names match ignoring case and trailing spaces (``name_key``); a NULL key
   never matches.
 
-The request tables are small next to the customer table but grow with it,
-so no join here forces a broadcast: Spark broadcasts a side only when its
-measured size is under the threshold and uses a shuffle join otherwise.
+The request tables are small next to the tables they change but grow with
+them, so a reduced batch (one row per key) is broadcast only behind a
+row-count check and joined with a shuffle beyond it.
 """
 
 from __future__ import annotations
@@ -69,7 +69,9 @@ def _latest_per_key(requests: DataFrame, key: str, columns: list[str]) -> DataFr
 
 
 def _overwrite(customer: DataFrame, latest: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    joined = customer.join(latest, key, "left")
+    # One row per requested key: broadcast when the batch is small, so the
+    # table keeps its layout and is not shuffled for the update.
+    joined = customer.join(bounded_broadcast(latest), key, "left")
     matched = F.col("_MATCHED").isNotNull()
     new_values = {c: F.when(matched, F.col(f"_R.{c}")).otherwise(F.col(c)) for c in columns}
     return joined.withColumns(new_values).select(*customer.columns)
@@ -83,7 +85,7 @@ def _existing_ssns(customer: DataFrame, requests: DataFrame) -> DataFrame:
     where it is read instead of being shuffled whole for a distinct.
     """
     asked = requests.select("SSN").where(F.col("SSN").isNotNull()).distinct()
-    held = customer.select("SSN").join(asked, "SSN", "left_semi")
+    held = customer.select("SSN").join(bounded_broadcast(asked), "SSN", "left_semi")
     return held.distinct().withColumn("_FOUND", F.lit(True))
 
 
@@ -134,7 +136,7 @@ def adjust_transaction_values(credit: DataFrame, requests: DataFrame) -> DataFra
             (F.count(F.lit(1)) == F.count("INCREMENT")).alias("_ALL_PRESENT"),
         )
     )
-    joined = credit.join(increments, "TRANSACTION_ID", "left")
+    joined = credit.join(bounded_broadcast(increments), "TRANSACTION_ID", "left")
     adjusted = (F.col("TRANSACTION_VALUE").cast("decimal(24,2)") + F.col("_INC")).cast("double")
     new_value = (
         F.when(F.col("_ALL_PRESENT").isNull(), F.col("TRANSACTION_VALUE"))
