@@ -236,7 +236,7 @@ def value_outliers_by_type(credit: DataFrame, limit: float = 3.0) -> DataFrame:
     stats = valued.groupBy(F.col("TRANSACTION_TYPE").alias("_TYPE")).agg(
         F.avg("TRANSACTION_VALUE").alias("TYPE_MEAN"), F.stddev_pop("TRANSACTION_VALUE").alias("TYPE_STDDEV")
     )
-    joined = valued.join(bounded_broadcast(stats), F.col("TRANSACTION_TYPE").eqNullSafe(F.col("_TYPE")), "inner").where(
+    joined = valued.join(bounded_broadcast(stats, materialise=True), F.col("TRANSACTION_TYPE").eqNullSafe(F.col("_TYPE")), "inner").where(
         F.col("TYPE_STDDEV") > 0
     )
     z = (F.col("TRANSACTION_VALUE") - F.col("TYPE_MEAN")) / F.col("TYPE_STDDEV")

@@ -53,7 +53,7 @@ def with_orphan_flags(txns: DataFrame, branches: DataFrame, cardholders: DataFra
         cardholders.select("CREDIT_CARD_NO").where(F.col("CREDIT_CARD_NO").isNotNull()), "CREDIT_CARD_NO", "left_anti"
     ).withColumn("_UC", F.lit(True))
     flagged = txns.join(_known(branches, "BRANCH_CODE", "_KB"), "BRANCH_CODE", "left").join(
-        bounded_broadcast(unknown_cards, UNKNOWN_CARDS_BROADCAST_ROWS), "CREDIT_CARD_NO", "left"
+        bounded_broadcast(unknown_cards, UNKNOWN_CARDS_BROADCAST_ROWS, materialise=True), "CREDIT_CARD_NO", "left"
     )
     return flagged.withColumn("_UNKNOWN_BRANCH", F.col("_KB").isNull()).withColumn(
         "_UNKNOWN_CARD", F.col("_UC").isNotNull() | F.col("CREDIT_CARD_NO").isNull()

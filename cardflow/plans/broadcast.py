@@ -1,11 +1,15 @@
 """Broadcasting a join side only behind a check of its size.
 
-``bounded_broadcast`` materialises a (small, aggregated) DataFrame once with a
-reliable checkpoint, counts it, and marks it for broadcast only when it has
-at most ``max_rows`` rows.  A larger side is returned unmarked, so Spark plans
-an ordinary shuffle join (which adaptive execution can still split where a
-key is hot).  The checkpoint also means the side is not recomputed by the
-count and the join.
+``bounded_broadcast`` counts a side (stopping after ``max_rows + 1`` rows)
+and marks it for broadcast only when it has at most ``max_rows`` rows.  A
+larger side is returned unmarked, so Spark plans an ordinary shuffle join
+(which adaptive execution can still split where a key is hot).
+
+Sides that are cheap to derive again (a day's requests reduced per key, a
+filter pushed into a scan) are simply counted and used.  Sides that are
+expensive to derive (an aggregate over the fact table) are materialised
+first with a reliable checkpoint, but only once the count has shown them to
+be small, so a large side is never written out.
 """
 
 from __future__ import annotations
@@ -16,11 +20,13 @@ from pyspark.sql import functions as F
 from cardflow.session import work_root
 
 # Rows up to which a side is broadcast to every executor.
-DEFAULT_MAX_ROWS = 100_000
+DEFAULT_MAX_ROWS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    work_root(df.sparkSession)  # makes sure a checkpoint folder is set
-    materialised = df.checkpoint(eager=True)
-    small = materialised.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(materialised) if small else materialised
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS, materialise: bool = False) -> DataFrame:
+    if df.limit(max_rows + 1).count() > max_rows:
+        return df
+    if materialise:
+        work_root(df.sparkSession)  # makes sure a checkpoint folder is set
+        df = df.checkpoint(eager=True)
+    return F.broadcast(df)

@@ -39,6 +39,7 @@ def test_broadcast_only_under_the_row_limit(spark):
     from cardflow.plans.broadcast import bounded_broadcast
 
     small = spark.range(5).toDF("K")
-    hinted = bounded_broadcast(small, max_rows=10)._jdf.queryExecution().analyzed().toString()
-    plain = bounded_broadcast(small, max_rows=3)._jdf.queryExecution().analyzed().toString()
-    assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
+    for materialise in (False, True):
+        hinted = bounded_broadcast(small, max_rows=10, materialise=materialise)._jdf.queryExecution().analyzed().toString()
+        plain = bounded_broadcast(small, max_rows=3, materialise=materialise)._jdf.queryExecution().analyzed().toString()
+        assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
