@@ -3,9 +3,9 @@
     python -m cardflow JOB DATA_DIR [--out PATH] [--show N] [--master URL]
 
 The result is written as Parquet to ``--out`` (a new folder) or shown.  On a
-cluster, submit with ``spark-submit -m cardflow`` settings of your own; the
-session takes its settings from the environment and from
-``cardflow.session.CLUSTER_SETTINGS``.
+cluster, run this module through ``spark-submit`` (with the package on the
+Python path); the session starts from ``cardflow.session.CLUSTER_SETTINGS``
+and takes everything else from the submitted configuration.
 """
 
 from __future__ import annotations
