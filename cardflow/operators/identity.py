@@ -15,8 +15,9 @@ chains, so the rounds grow with the logarithm of the longest chain rather
 than with its length.  Labels only ever decrease, so the loop ends.  Each round
 is checkpointed to the shared checkpoint folder, which keeps the plan short
 and lets a lost executor cost only the current round.  A key shared by very
-many SSNs (a hot card) is just a large group of a ``min`` aggregate, which
-Spark combines map-side.
+many SSNs (a hot card) is a large group of a ``min`` aggregate, which
+Spark combines map-side, and its links are spread over several tasks when
+they meet the key labels (``cardflow.plans.skew.split_hot_join``).
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.plans.skew import split_hot_join
 from cardflow.session import work_root
 
 
@@ -59,7 +61,11 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     links = links.checkpoint()
     while True:
         key_labels = links.join(labels, "SSN").groupBy("KEY").agg(F.min("LABEL").alias("KEY_LABEL"))
-        offered = links.join(key_labels, "KEY").groupBy("SSN").agg(F.min("KEY_LABEL").alias("OFFER"))
+        offered = (
+            split_hot_join(links, key_labels, "KEY", spread_by="SSN")
+            .groupBy("SSN")
+            .agg(F.min("KEY_LABEL").alias("OFFER"))
+        )
         stepped = labels.join(offered, "SSN", "left").select(
             "SSN", F.col("LABEL").alias("_OLD"), F.least("LABEL", F.coalesce("OFFER", "LABEL")).alias("LABEL")
         )
