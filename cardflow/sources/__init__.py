@@ -1,0 +1 @@
+"""Reading raw tables, delivered JSON lines and database tables."""
