@@ -62,7 +62,7 @@ def _ring(spark, shards: int, points_per_shard: int) -> DataFrame:
     cells = 1 << RING_BITS
     points = (
         spark.range(shards * points_per_shard)
-        .select(F.pmod(F.xxhash64("id"), F.lit(cells)).alias("_cell"), (F.col("id") % shards).cast("int").alias("point"))
+        .select(F.pmod(F.xxhash64("id"), F.lit(cells)).alias("_cell"), F.floor(F.col("id") / points_per_shard).cast("int").alias("point"))
         .groupBy("_cell")
         .agg(F.min("point").alias("point"))
     )

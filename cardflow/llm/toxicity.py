@@ -37,10 +37,10 @@ BUCKETS = 1 << 16
 BEGINNINGS = (4, 5, 6)
 SIZE = 8
 WIDTHS = (1, 2, 3)
-FILTERS = 8
+FILTERS = 4
 EPOCHS = 3
 RATE = 0.1
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 WORDS = re.compile(r"[^\W\d_]+")
 # Frequent function words that tell the language of a text.
 FUNCTION_WORDS = {
