@@ -1,7 +1,8 @@
 """Run one job from the command line.
 
-    python -m cardflow JOB DATA_DIR [--out PATH] [--show N] [--master URL]
+    python -m cardflow JOB DATA_DIR [--set NAME=VALUE ...] [--out PATH] [--show N] [--master URL]
 
+``--set`` gives a parameter of the job, for example ``--set txn_type=Fuel``.
 The result is written as Parquet to ``--out`` (a new folder) or shown.  On a
 cluster, run this module through ``spark-submit`` (with the package on the
 Python path); the session starts from ``cardflow.session.CLUSTER_SETTINGS``
@@ -27,7 +28,7 @@ def job_names() -> list[str]:
         if name.startswith("_") or fn.__module__ != entrypoints.__name__:
             continue
         signature = inspect.signature(fn)
-        if list(signature.parameters) == ["spark", "data_dir"] and signature.return_annotation == "DataFrame":
+        if list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame":
             names.append(name)
     return sorted(names)
 
@@ -36,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cardflow", description="Run one card-analytics job.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("data_dir", help="folder with one Parquet dataset per raw table")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", help="Spark master, for example local[8]")
@@ -45,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
-    result = getattr(entrypoints, args.job)(spark, args.data_dir)
+    result = getattr(entrypoints, args.job)(spark, args.data_dir, **dict(x.split("=", 1) for x in args.set))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -5,7 +5,9 @@
 each).  Every function reads the whole tables it needs, curates them the same
 way, runs its operator and returns the result as a lazy DataFrame.  Jobs that
 write (curation, loading, merging, publishing, streaming) write under the
-session's work root (``spark.checkpoint.dir``) in a folder of their own.
+session's work root (``spark.checkpoint.dir``).  Loads, streams, published
+reports and monthly totals keep one folder per data folder there and go on
+from it on the next call.
 """
 
 from __future__ import annotations
@@ -94,10 +96,13 @@ def busiest_zip_month(spark: SparkSession, data_dir: str) -> tuple[str, int, int
     return best["CUST_ZIP"], int(best["YEAR_MONTH"][:4]), int(best["YEAR_MONTH"][4:6])
 
 
-def transactions_by_zip_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions of one ZIP's residents in one month: the busiest ZIP and month."""
+def transactions_by_zip_month(
+    spark: SparkSession, data_dir: str, zip_code: str | None = None, year: int | None = None, month: int | None = None
+) -> DataFrame:
+    """Transactions of one ZIP's residents in one month; the busiest ZIP and month unless all three are given."""
     credit, customer = _credit(spark, data_dir), _customer(spark, data_dir)
-    pick = busiest_zip_month(spark, data_dir) or ("00000", 1900, 1)
+    asked = (zip_code, year, month)
+    pick = asked if None not in asked else busiest_zip_month(spark, data_dir) or ("00000", 1900, 1)
     return reports.transactions_by_zip_month(credit, customer, *pick)
 
 
@@ -113,11 +118,13 @@ def busiest_card(spark: SparkSession, data_dir: str) -> str | None:
     return None if best is None else best["CREDIT_CARD_NO"]
 
 
-def card_transactions_between(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The busiest card's transactions in 2018, newest first."""
-    card = busiest_card(spark, data_dir) or ""
+def card_transactions_between(
+    spark: SparkSession, data_dir: str, card_no: str | None = None, start: str = "20180101", end: str = "20181231"
+) -> DataFrame:
+    """One card's transactions between two dates, newest first; the busiest card unless one is given."""
+    card = card_no or busiest_card(spark, data_dir) or ""
     return reports.card_transactions_between(
-        _credit(spark, data_dir), _customer(spark, data_dir), card, "20180101", "20181231"
+        _credit(spark, data_dir), _customer(spark, data_dir), card, start, end
     )
 
 
@@ -156,9 +163,9 @@ def top_three_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.months_by_value(_credit(spark, data_dir), 3)
 
 
-def branches_by_type_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def branches_by_type_value(spark: SparkSession, data_dir: str, txn_type: str = "Healthcare") -> DataFrame:
     """Branches ranked by total value of one transaction type."""
-    return reports.branches_by_type_value(_credit(spark, data_dir), _branch(spark, data_dir), "Healthcare")
+    return reports.branches_by_type_value(_credit(spark, data_dir), _branch(spark, data_dir), txn_type)
 
 
 def top_healthcare_branch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,14 +193,14 @@ def type_popularity_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.type_popularity(_credit(spark, data_dir), _branch(spark, data_dir), distinct_branches=True)
 
 
-def months_for_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def months_for_type(spark: SparkSession, data_dir: str, txn_type: str = "Bills") -> DataFrame:
     """Calendar months ranked by the transactions of one type at known branches."""
-    return reports.months_for_type(_credit(spark, data_dir), _branch(spark, data_dir), "Bills")
+    return reports.months_for_type(_credit(spark, data_dir), _branch(spark, data_dir), txn_type)
 
 
-def months_for_type_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def months_for_type_by_value(spark: SparkSession, data_dir: str, txn_type: str = "Bills") -> DataFrame:
     """Calendar months ranked by the total value of Bills transactions at known branches."""
-    return reports.months_for_type(_credit(spark, data_dir), _branch(spark, data_dir), "Bills", by="value")
+    return reports.months_for_type(_credit(spark, data_dir), _branch(spark, data_dir), txn_type, by="value")
 
 
 def type_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,9 +233,9 @@ def top_type_by_month_as_written(spark: SparkSession, data_dir: str) -> DataFram
     return reports.top_type_by_month(_credit(spark, data_dir), _branch(spark, data_dir), match_month=False)
 
 
-def transactions_of_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions_of_type(spark: SparkSession, data_dir: str, txn_type: str = "Bills") -> DataFrame:
     """Every transaction of one type, matched ignoring case and trailing spaces."""
-    return reports.transactions_of_type(_credit(spark, data_dir), "Bills")
+    return reports.transactions_of_type(_credit(spark, data_dir), txn_type)
 
 
 # ---------------------------------------------------------------------------
@@ -395,6 +402,21 @@ def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.dedupe_transactions(_credit(spark, data_dir))
 
 
+def card_first_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card, issue date, first and last use, and the days from issue to first use."""
+    return analytics.card_first_use(tables.read_table(spark, data_dir, "card_issues"), tables.card_txns(spark, data_dir))
+
+
+def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases that were probably charged more than once."""
+    return analytics.double_charges(_credit(spark, data_dir))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the customers first active in a month, how many were active in each month since."""
+    return analytics.customer_retention(tables.card_txns(spark, data_dir))
+
+
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions naming a branch or a card that the raw files do not know."""
     return quality.orphan_transactions(
@@ -460,10 +482,15 @@ INGEST_COLUMNS = {
 }
 
 
+def _warehouse(spark: SparkSession, data_dir: str) -> str:
+    """The raw tables that all loading jobs of a data folder append to."""
+    return session.job_dir(spark, "warehouse", data_dir)
+
+
 def _ingest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    out = session.new_run_dir(spark, f"ingest/{kind}")
-    good = load.ingest_kind(tables.landing_lines(spark, data_dir), kind, out)
-    return good.select(*INGEST_COLUMNS[kind])
+    warehouse = _warehouse(spark, data_dir)
+    load.load_landing_files(tables.landing_lines(spark, data_dir), warehouse, [kind])
+    return load.read_raw(spark, warehouse, kind).select(*INGEST_COLUMNS[kind])
 
 
 def ingest_credit_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -482,9 +509,8 @@ def ingest_branch_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all delivered files into a fresh warehouse; per-file line counts."""
-    warehouse = session.new_run_dir(spark, "warehouse")
-    return load.load_landing_files(tables.landing_lines(spark, data_dir), warehouse)
+    """Load the delivered files that no earlier run has loaded; line counts of all loaded files."""
+    return load.load_landing_files(tables.landing_lines(spark, data_dir), _warehouse(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -508,13 +534,12 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.cardholders(spark, data_dir),
         tables.branches(spark, data_dir),
         tables.card_txns(spark, data_dir),
-        session.new_run_dir(spark, "published"),
+        session.job_dir(spark, "published", data_dir),
     )
 
 
 def _merge_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    parsed = load.ingest_kind(tables.landing_lines(spark, data_dir), "credit", session.new_run_dir(spark, "ingest/credit"))
-    return _credit(spark, data_dir), merge.new_credit_records(parsed)
+    return _credit(spark, data_dir), merge.new_credit_records(_ingest(spark, data_dir, "credit"))
 
 
 def merge_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -526,11 +551,7 @@ def merge_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_monthly_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals per type kept current through a merge by recounting only the touched months."""
     credit, new_records = _merge_inputs(spark, data_dir)
-    previous = _new_version(spark, merge.monthly_type_totals(credit), "monthly_type_totals")
-    merged = _new_version(spark, merge.merge_new_transactions(credit, new_records), "credit")
-    months = merge.touched_months(credit, new_records)
-    refreshed = merge.refresh_monthly_type_totals(previous, merged, months)
-    return _new_version(spark, refreshed, "monthly_type_totals")
+    return merge.keep_monthly_type_totals(credit, new_records, session.job_dir(spark, "monthly_type_totals", data_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -539,41 +560,41 @@ def refresh_monthly_type_totals(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _txn_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sinks.file_stream(spark, data_dir, tables.CREDIT_SCHEMA, "card_txns.parquet")
+    return sinks.table_stream(spark, data_dir, "card_txns", tables.CREDIT_SCHEMA)
 
 
 def stream_ingest_credit_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse delivered transaction JSON lines as a stream, exactly once, bad lines set aside."""
-    lines = sinks.file_stream(spark, data_dir, tables.LANDING_SCHEMA, "landing_lines.parquet")
-    return streaming_jobs.stream_ingest_credit_json(lines, session.new_run_dir(spark, "streams/ingest_credit"))
+    lines = sinks.table_stream(spark, data_dir, "landing_lines", tables.LANDING_SCHEMA)
+    return streaming_jobs.stream_ingest_credit_json(lines, session.job_dir(spark, "streams/ingest_credit", data_dir))
 
 
 def stream_totals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count and value per transaction type over the transaction stream."""
-    return streaming_jobs.stream_totals_by_type(_txn_stream(spark, data_dir), session.new_run_dir(spark, "streams/totals_by_type"))
+    return streaming_jobs.stream_totals_by_type(_txn_stream(spark, data_dir), session.job_dir(spark, "streams/totals_by_type", data_dir))
 
 
 def stream_totals_by_branch_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count and value per branch state, the stream joined to the static branch table."""
     return streaming_jobs.stream_totals_by_branch_state(
-        _txn_stream(spark, data_dir), _branch(spark, data_dir), session.new_run_dir(spark, "streams/totals_by_state")
+        _txn_stream(spark, data_dir), _branch(spark, data_dir), session.job_dir(spark, "streams/totals_by_state", data_dir)
     )
 
 
 def stream_dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction id once, its first arrival, from the transaction stream."""
-    return streaming_jobs.stream_dedupe_transactions(_txn_stream(spark, data_dir), session.new_run_dir(spark, "streams/dedupe"))
+    return streaming_jobs.stream_dedupe_transactions(_txn_stream(spark, data_dir), session.job_dir(spark, "streams/dedupe", data_dir))
 
 
 def stream_late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions arriving three or more days after their event date, from the stream."""
-    return streaming_jobs.stream_late_transactions(_txn_stream(spark, data_dir), session.new_run_dir(spark, "streams/late"))
+    return streaming_jobs.stream_late_transactions(_txn_stream(spark, data_dir), session.job_dir(spark, "streams/late", data_dir))
 
 
 def stream_daily_branch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event day and branch, counts and values ignoring records seven or more days late."""
     return streaming_jobs.stream_daily_branch_counts(
-        _txn_stream(spark, data_dir), session.new_run_dir(spark, "streams/daily_branch")
+        _txn_stream(spark, data_dir), session.job_dir(spark, "streams/daily_branch", data_dir)
     )
 
 
@@ -588,8 +609,8 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spending segments of the SSNs on the transactions, by spend mix and volume."""
-    return segments.customer_spend_segments(_credit(spark, data_dir))
+    """Spending segments of all customers, by spend mix and volume."""
+    return segments.customer_spend_segments(_credit(spark, data_dir), tables.cardholders(spark, data_dir))
 
 
 def monthly_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.functions import cents, cents_to_money, exact_sum, half_up_ratio, money, month_of, year_month_of
-from cardflow.plans.broadcast import bounded_broadcast
+from cardflow.functions import cents, cents_to_money, event_date, exact_sum, half_up_ratio, money, month_of, year_month_of
+from cardflow.plans.storage import written_once
 
 
 
@@ -228,15 +228,13 @@ def value_outliers_by_type(credit: DataFrame, limit: float = 3.0) -> DataFrame:
     """Transactions more than ``limit`` population standard deviations from their type's mean.
 
     The per-type statistics have one row per distinct type, a categorical
-    column, so they are broadcast once their row count is checked: joining
-    back on so few keys with a shuffle would send all rows of a type to one
-    task.  The join is NULL-safe, since NULL is a type of its own.
+    column, so written once they are small enough for Spark to broadcast.  The join is NULL-safe, since NULL is a type of its own.
     """
     valued = credit.where(F.col("TRANSACTION_VALUE").isNotNull())
     stats = valued.groupBy(F.col("TRANSACTION_TYPE").alias("_TYPE")).agg(
         F.avg("TRANSACTION_VALUE").alias("TYPE_MEAN"), F.stddev_pop("TRANSACTION_VALUE").alias("TYPE_STDDEV")
     )
-    joined = valued.join(bounded_broadcast(stats, materialise=True), F.col("TRANSACTION_TYPE").eqNullSafe(F.col("_TYPE")), "inner").where(
+    joined = valued.join(written_once(stats, "type_statistics"), F.col("TRANSACTION_TYPE").eqNullSafe(F.col("_TYPE")), "inner").where(
         F.col("TYPE_STDDEV") > 0
     )
     z = (F.col("TRANSACTION_VALUE") - F.col("TYPE_MEAN")) / F.col("TYPE_STDDEV")
@@ -321,3 +319,47 @@ def branch_month_ranking(credit: DataFrame, branch: DataFrame) -> DataFrame:
         F.col("PREV_RANK").cast("int").alias("PREV_RANK"),
         (F.col("PREV_RANK") - F.col("VALUE_RANK")).cast("int").alias("RANK_CHANGE"),
     )
+
+
+def card_first_use(card_issues: DataFrame, card_txns: DataFrame) -> DataFrame:
+    """Per card, its first issue, first and last real transaction date, and the days from issue to first use."""
+    issued = card_issues.select("CREDIT_CARD_NO", F.to_date("ISSUED_AT").alias("ISSUED"), F.lit(None).cast("date").alias("USED"))
+    used = card_txns.select("CREDIT_CARD_NO", F.lit(None).cast("date").alias("ISSUED"), event_date().alias("USED"))
+    cards = issued.unionByName(used).groupBy("CREDIT_CARD_NO").agg(
+        F.min("ISSUED").alias("ISSUE_DATE"), F.min("USED").alias("FIRST_USE"), F.max("USED").alias("LAST_USE")
+    )
+    return cards.withColumn("DAYS_TO_FIRST_USE", F.datediff("FIRST_USE", "ISSUE_DATE"))
+
+
+def double_charges(credit: DataFrame) -> DataFrame:
+    """Sets of transactions with the same card, branch, day and value, which were probably charged more than once."""
+    shared = ["CREDIT_CARD_NO", "BRANCH_CODE", "TIMEID", "TRANSACTION_VALUE"]
+    charged = dedupe_transactions(credit).where("TRANSACTION_VALUE > 0 and BRANCH_CODE is not null and TIMEID is not null")
+    sets = charged.groupBy(*shared).agg(F.sort_array(F.collect_list("TRANSACTION_ID")).alias("TRANSACTION_IDS"))
+    excess = F.col("TRANSACTION_VALUE").cast("decimal(20,6)") * (F.size("TRANSACTION_IDS") - 1)
+    return sets.where(F.size("TRANSACTION_IDS") > 1).select(
+        F.col("TRANSACTION_IDS")[0].alias("FIRST_TRANSACTION_ID"), *shared, "TRANSACTION_IDS", F.round(excess, 2).cast("double").alias("EXCESS_VALUE")
+    )
+
+
+def customer_retention(card_txns: DataFrame) -> DataFrame:
+    """Per month of first activity and months since, how many of those customers were active.
+
+    A customer's active months are distinct rows, so the busiest one is no
+    larger than any other.
+    """
+    month = F.when(F.col("MONTH").between(1, 12) & F.col("YEAR").between(1, 9999), F.col("YEAR") * 12 + F.col("MONTH") - 1)
+    active = card_txns.select("CUST_SSN", month.alias("ACTIVE")).where("CUST_SSN is not null and ACTIVE is not null").distinct()
+    cohort = F.min("ACTIVE").over(Window.partitionBy("CUST_SSN"))
+    counts = active.withColumn("COHORT", cohort).groupBy("COHORT", "ACTIVE").agg(F.count("*").alias("CUSTOMERS"))
+    # One row per pair of months from here on.
+    last = F.max("ACTIVE").over(Window.partitionBy())
+    sizes = counts.withColumn("LAST", last).where("COHORT = ACTIVE").select("COHORT", F.col("CUSTOMERS").alias("COHORT_SIZE"), F.explode(F.sequence("COHORT", "LAST")).alias("ACTIVE"))
+    found = F.coalesce("CUSTOMERS", F.lit(0))
+    return sizes.join(counts, ["COHORT", "ACTIVE"], "left").select(
+        F.make_date((F.col("COHORT") / 12).cast("int"), (F.col("COHORT") % 12 + 1).cast("int"), F.lit(1)).alias("COHORT_MONTH"),
+        (F.col("ACTIVE") - F.col("COHORT")).cast("int").alias("MONTHS_SINCE"),
+        "COHORT_SIZE",
+        found.alias("ACTIVE_CUSTOMERS"),
+        (found / F.col("COHORT_SIZE")).alias("RETENTION"),
+    )

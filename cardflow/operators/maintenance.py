@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from cardflow.functions import name_key
 from cardflow.operators.cleaning import CUSTOMER_COLUMNS
-from cardflow.plans.broadcast import bounded_broadcast
 
 # Status messages, spelled as the legacy procedures spell them.
 USER_EXISTS = "USER EXISTS"
@@ -71,7 +70,7 @@ def _latest_per_key(requests: DataFrame, key: str, columns: list[str]) -> DataFr
 def _overwrite(customer: DataFrame, latest: DataFrame, key: str, columns: list[str]) -> DataFrame:
     # One row per requested key: broadcast when the batch is small, so the
     # table keeps its layout and is not shuffled for the update.
-    joined = customer.join(bounded_broadcast(latest), key, "left")
+    joined = customer.join(latest, key, "left")
     matched = F.col("_MATCHED").isNotNull()
     new_values = {c: F.when(matched, F.col(f"_R.{c}")).otherwise(F.col(c)) for c in columns}
     return joined.withColumns(new_values).select(*customer.columns)
@@ -85,7 +84,7 @@ def _existing_ssns(customer: DataFrame, requests: DataFrame) -> DataFrame:
     where it is read instead of being shuffled whole for a distinct.
     """
     asked = requests.select("SSN").where(F.col("SSN").isNotNull()).distinct()
-    held = customer.select("SSN").join(bounded_broadcast(asked), "SSN", "left_semi")
+    held = customer.select("SSN").join(asked, "SSN", "left_semi")
     return held.distinct().withColumn("_FOUND", F.lit(True))
 
 
@@ -136,7 +135,7 @@ def adjust_transaction_values(credit: DataFrame, requests: DataFrame) -> DataFra
             (F.count(F.lit(1)) == F.count("INCREMENT")).alias("_ALL_PRESENT"),
         )
     )
-    joined = credit.join(bounded_broadcast(increments), "TRANSACTION_ID", "left")
+    joined = credit.join(increments, "TRANSACTION_ID", "left")
     adjusted = (F.col("TRANSACTION_VALUE").cast("decimal(24,2)") + F.col("_INC")).cast("double")
     new_value = (
         F.when(F.col("_ALL_PRESENT").isNull(), F.col("TRANSACTION_VALUE"))
@@ -162,7 +161,7 @@ def delete_customers(customer: DataFrame, requests: DataFrame, exact: bool = Fal
     keys = requests.select(_match_key("FIRST_NAME", exact).alias("_K")).where(F.col("_K").isNotNull()).distinct()
     return (
         customer.withColumn("_K", _match_key("FIRST_NAME", exact))
-        .join(bounded_broadcast(keys), "_K", "left_anti")
+        .join(keys, "_K", "left_anti")
         .select(*customer.columns)
     )
 
@@ -210,7 +209,7 @@ def account_details(customer: DataFrame, requests: DataFrame, exact: bool = Fals
     # broadcast semi join (behind a size check), so the table is filtered
     # where it is read rather than shuffled by names, which are skewed.
     pairs = asked.select("_FK", "_LK").where(F.col("_FK").isNotNull() & F.col("_LK").isNotNull()).distinct()
-    people = people.join(bounded_broadcast(pairs), ["_FK", "_LK"], "left_semi")
+    people = people.join(pairs, ["_FK", "_LK"], "left_semi")
     matches = asked.join(people, ["_FK", "_LK"], "left")
     per_request = matches.groupBy("REQUEST_ID").agg(F.count("_C").alias("_N"), F.max("_C").alias("_C"))
     lines = (

@@ -12,12 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.functions import arrived_days_after, event_date
-from cardflow.plans.broadcast import bounded_broadcast
+from cardflow.plans.storage import written_once
 
 # Number of days after the event date from which a record counts as late.
 LATE_AFTER_DAYS = 3
-# Unknown cards up to this many are broadcast to the transactions.
-UNKNOWN_CARDS_BROADCAST_ROWS = 1_000_000
 
 CHECKS = [
     "repeated_row",
@@ -43,17 +41,16 @@ def with_orphan_flags(txns: DataFrame, branches: DataFrame, cardholders: DataFra
     Branches are a small dimension and join directly.  Cards are decided per
     distinct card first (an aggregate, in which a card with a huge share of
     the rows is one row), and only the unknown cards, a small fraction, are
-    joined back to the transactions.  That set is broadcast when its row
-    count is under ``UNKNOWN_CARDS_BROADCAST_ROWS``, so the transactions are
-    never shuffled by card and a hot card cannot make one task large; a
-    larger set falls back to a shuffle join.
+    joined back to the transactions.  That set is written once, and Spark
+    broadcasts it if its size allows; a larger one is joined by a shuffle,
+    whose skewed partitions adaptive execution splits.
     """
     used_cards = txns.select("CREDIT_CARD_NO").where(F.col("CREDIT_CARD_NO").isNotNull()).distinct()
     unknown_cards = used_cards.join(
         cardholders.select("CREDIT_CARD_NO").where(F.col("CREDIT_CARD_NO").isNotNull()), "CREDIT_CARD_NO", "left_anti"
     ).withColumn("_UC", F.lit(True))
     flagged = txns.join(_known(branches, "BRANCH_CODE", "_KB"), "BRANCH_CODE", "left").join(
-        bounded_broadcast(unknown_cards, UNKNOWN_CARDS_BROADCAST_ROWS, materialise=True), "CREDIT_CARD_NO", "left"
+        written_once(unknown_cards, "unknown_cards"), "CREDIT_CARD_NO", "left"
     )
     return flagged.withColumn("_UNKNOWN_BRANCH", F.col("_KB").isNull()).withColumn(
         "_UNKNOWN_CARD", F.col("_UC").isNotNull() | F.col("CREDIT_CARD_NO").isNull()

@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.functions import half_up_ratio, money, month_of, name_key
-from cardflow.plans.broadcast import bounded_broadcast
 
 # Name under which the monthly type-share report is readable from SQL.
 TYPE_SHARE_VIEW = "GetTransactionTypePercentageByMonth"
@@ -53,15 +52,12 @@ def transactions_by_zip_month(
 ) -> DataFrame:
     """Transactions of the residents of one ZIP in one month, latest day first.
 
-    Both filters run before the join: the TIMEID prefix is a ``startswith``
-    that reaches the Parquet scan, and the ZIP filter shrinks the customer
-    side to a handful of rows, which are broadcast once their count is
-    checked, so the transactions are not shuffled by card.
+    Both filters run before the join.  The ZIP filter shrinks the customer
+    side to a handful of rows, which adaptive execution broadcasts, so the
+    transactions are not shuffled by card.
     """
     prefix = f"{int(year):04d}{int(month):02d}"
-    residents = bounded_broadcast(
-        customer.where(F.col("CUST_ZIP") == F.lit(zip_code)).select("CREDIT_CARD_NO", "CUST_ZIP")
-    )
+    residents = customer.where(F.col("CUST_ZIP") == F.lit(zip_code)).select("CREDIT_CARD_NO", "CUST_ZIP")
     in_month = credit.where(F.col("TIMEID").startswith(prefix))
     joined = in_month.join(residents, "CREDIT_CARD_NO", "inner")
     return joined.select("CUST_ZIP", *credit.columns).orderBy(F.desc("TIMEID"), F.asc("TRANSACTION_ID"))
@@ -72,13 +68,10 @@ def card_transactions_between(
 ) -> DataFrame:
     """One card's transactions between two text dates (inclusive), newest first.
 
-    The card filter reaches both scans; the card's holders (a row or two)
-    are broadcast once their count is checked.
+    The card filter reaches both scans, and the card's holders are a row or two.
     """
     txns = credit.where((F.col("CREDIT_CARD_NO") == F.lit(card_no)) & F.col("TIMEID").between(start, end))
-    holders = bounded_broadcast(
-        customer.where(F.col("CREDIT_CARD_NO") == F.lit(card_no)).select("CREDIT_CARD_NO", "FIRST_NAME", "LAST_NAME")
-    )
+    holders = customer.where(F.col("CREDIT_CARD_NO") == F.lit(card_no)).select("CREDIT_CARD_NO", "FIRST_NAME", "LAST_NAME")
     joined = txns.join(holders, "CREDIT_CARD_NO", "inner")
     return joined.select("FIRST_NAME", "LAST_NAME", *credit.columns).orderBy(
         F.desc("TIMEID"), F.asc("TRANSACTION_ID")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions import cents, cents_to_money
+from cardflow.plans.storage import written_once
 from cardflow.session import work_root
 
 # The business's transaction types; other spellings are matched to these
@@ -57,10 +58,15 @@ def spend_features(credit: DataFrame) -> DataFrame:
     return agg.withColumns(shares).select("CUST_SSN", "TXN_COUNT", "TOTAL_VALUE", *shares)
 
 
-def customer_spend_segments(credit: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
-    """Each SSN's spending segment (0 to k-1) with the features it was placed by."""
+def customer_spend_segments(credit: DataFrame, cardholders: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
+    """Each customer's spending segment (0 to k-1) with the features it was placed by.
+
+    Customers are the SSNs of the customer file; those without transactions
+    have no spend in any type.
+    """
     work_root(credit.sparkSession)
-    features = spend_features(credit).checkpoint()
+    customers = cardholders.select(F.col("SSN").alias("CUST_SSN")).where(F.col("CUST_SSN").isNotNull()).distinct()
+    features = customers.join(spend_features(credit), "CUST_SSN", "left").fillna(0).checkpoint()
     share_columns = [c for c in features.columns if c.startswith("SHARE_")]
     prepared = features.withColumn("_LOG_COUNT", F.log1p("TXN_COUNT")).withColumn(
         "_LOG_SPEND", F.log1p(F.greatest(F.col("TOTAL_VALUE"), F.lit(0.0)))
@@ -80,15 +86,33 @@ def _month_index(ym: Column) -> Column:
 
 
 def monthly_history(credit: DataFrame, branch: DataFrame, until: str | None = None) -> DataFrame:
-    """Transactions and value per canonical type, branch state and year-month (months up to ``until``)."""
+    """Transactions and value per canonical type, branch state and year-month (months up to ``until``).
+
+    A branch listed twice counts once, spellings of a state are one state,
+    and a month in which a type had no transactions in a state has a row of
+    zeros, from the first to the last month of all.
+    """
+    state = F.upper(F.trim("BRANCH_STATE")).alias("BRANCH_STATE")
+    branch = branch.select("BRANCH_CODE", state).groupBy("BRANCH_CODE").agg(F.min("BRANCH_STATE").alias("BRANCH_STATE"))
     dated = credit.where(F.col("TIMEID").isNotNull()).withColumn("YEAR_MONTH", F.substring("TIMEID", 1, 6))
     if until is not None:
         dated = dated.where(F.col("YEAR_MONTH") <= until)
     pairs = dated.join(branch.select("BRANCH_CODE", "BRANCH_STATE"), "BRANCH_CODE", "inner")
-    return pairs.groupBy(canonical_type().alias("TRANSACTION_TYPE"), "BRANCH_STATE", "YEAR_MONTH").agg(
+    counts = pairs.groupBy(canonical_type().alias("TRANSACTION_TYPE"), "BRANCH_STATE", "YEAR_MONTH").agg(
         F.count(F.lit(1)).cast("double").alias("TXN_COUNT"),
         cents_to_money(F.coalesce(F.sum(cents("TRANSACTION_VALUE")), F.lit(0))).alias("VALUE"),
     )
+    counts = written_once(counts, "monthly_history")
+    first, last = counts.agg(F.min(_month_index(F.col("YEAR_MONTH"))), F.max(_month_index(F.col("YEAR_MONTH")))).first()
+    if first is None:
+        return counts
+    months = F.explode(F.array(*[F.lit(f"{t // 12:04d}{t % 12 + 1:02d}") for t in range(first, last + 1)]))
+    zeros = counts.select("TRANSACTION_TYPE", "BRANCH_STATE").distinct().select(
+        "*", months.alias("YEAR_MONTH"), F.lit(0.0).alias("TXN_COUNT"), F.lit(0.0).alias("VALUE")
+    )
+    return counts.unionByName(zeros).groupBy("TRANSACTION_TYPE", "BRANCH_STATE", "YEAR_MONTH").agg(
+        F.sum("TXN_COUNT").alias("TXN_COUNT"), F.sum("VALUE").alias("VALUE")
+    )
 
 
 def monthly_spend_forecast(credit: DataFrame, branch: DataFrame, until: str | None = None) -> DataFrame:

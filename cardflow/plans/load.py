@@ -17,6 +17,8 @@ committed and writes nothing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -64,8 +66,8 @@ def read_quarantine(spark: SparkSession, warehouse: str, kind: str) -> DataFrame
     return bad_lines(data.join(done, ["LOAD_ID", "FILE_NAME"], "left_semi"))
 
 
-def load_landing_files(lines: DataFrame, warehouse: str) -> DataFrame:
-    """Load every not yet committed file; return the summary of all committed files.
+def load_landing_files(lines: DataFrame, warehouse: str, kinds: Iterable[str] = tuple(KIND_MARKERS)) -> DataFrame:
+    """Load every not yet committed file of these ``kinds``; return the summary of all committed files.
 
     The summary has one row per file: FILE_KIND, LINES, LOADED (good lines)
     and REJECTED (bad lines).  Running again, or after a stop, yields the same
@@ -73,14 +75,17 @@ def load_landing_files(lines: DataFrame, warehouse: str) -> DataFrame:
     """
     spark = lines.sparkSession
     loads = committed_loads(spark, warehouse)
-    known = lines.where(F.col("FILE_NAME").rlike("|".join(KIND_MARKERS.values())))
+    known = lines.where(F.col("FILE_NAME").rlike("|".join(KIND_MARKERS[x] for x in kinds)))
     pending = known if loads is None else known.join(loads.select("FILE_NAME"), "FILE_NAME", "left_anti")
     if not pending.select("FILE_NAME").isEmpty():
         load_id = "L" + uuid.uuid4().hex
         written = []
-        for kind in KIND_MARKERS:
+        for kind in kinds:
+            own = pending.where(F.col("FILE_NAME").contains(KIND_MARKERS[kind]))
+            if own.isEmpty():
+                continue
             path = f"{warehouse}/landing/{kind}/LOAD_ID={load_id}"
-            parse_lines(pending, kind).write.mode("errorifexists").partitionBy("STATUS").parquet(path)
+            parse_lines(own, kind).write.mode("errorifexists").partitionBy("STATUS").parquet(path)
             counts = (
                 spark.read.parquet(path)
                 .groupBy("FILE_NAME")
@@ -92,7 +97,7 @@ def load_landing_files(lines: DataFrame, warehouse: str) -> DataFrame:
                 .withColumn("FILE_KIND", F.lit(kind))
             )
             written.append(counts)
-        record = written[0].unionByName(written[1]).unionByName(written[2])
+        record = reduce(DataFrame.unionByName, written)
         # One file, so the record appears whole or not at all.
         record.select(*SUMMARY_COLUMNS).coalesce(1).write.mode("errorifexists").parquet(
             f"{warehouse}/loaded_files/LOAD_ID={load_id}"

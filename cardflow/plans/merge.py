@@ -9,12 +9,17 @@ are dropped with an anti join.  No step sorts or collects an id's versions.
 
 from __future__ import annotations
 
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions import money, timeid, year_month_of
 from cardflow.operators.analytics import dedupe_transactions
 from cardflow.operators.cleaning import CREDIT_COLUMNS
+from cardflow.plans.storage import write_version
 
 TOTALS_COLUMNS = ["YEAR_MONTH", "TRANSACTION_TYPE", "TXN_COUNT", "TOTAL_VALUE"]
 
@@ -89,12 +94,38 @@ def touched_months(credit: DataFrame, new_records: DataFrame) -> DataFrame:
 def refresh_monthly_type_totals(previous: DataFrame, merged: DataFrame, months: DataFrame) -> DataFrame:
     """Totals after a merge: untouched months kept, touched months recounted.
 
-    ``months`` is small (one row per year-month), so the filters on it are
-    a broadcast semi and anti join; only the touched months of the merged
-    table are read into the recount.
+    ``merged`` is the merged table, partitioned by YEAR_MONTH, so the join
+    with the few ``months`` decides which partitions are read.
     """
     kept = previous.join(months, "YEAR_MONTH", "left_anti")
-    recounted = monthly_type_totals(
-        merged.withColumn("YEAR_MONTH", year_month_of("TIMEID")).join(months, "YEAR_MONTH", "left_semi").drop("YEAR_MONTH")
-    )
+    recounted = monthly_type_totals(merged.join(months, "YEAR_MONTH", "left_semi"))
     return kept.select(*TOTALS_COLUMNS).unionByName(recounted.select(*TOTALS_COLUMNS))
+
+
+def changed_months(previous: DataFrame, merged: DataFrame) -> DataFrame:
+    """Year-months whose number of rows is not what the totals say, as after a change outside the merge."""
+    known = previous.groupBy("YEAR_MONTH").agg(F.sum("TXN_COUNT").alias("KNOWN"))
+    found = merged.where(F.col("TIMEID").isNotNull()).groupBy("YEAR_MONTH").agg(F.count("*").alias("FOUND"))
+    return known.join(found, "YEAR_MONTH", "full").where(~F.col("KNOWN").eqNullSafe(F.col("FOUND"))).select("YEAR_MONTH")
+
+
+def keep_monthly_type_totals(credit: DataFrame, new_records: DataFrame, root: str) -> DataFrame:
+    """Merge ``new_records`` and bring the totals kept below ``root`` up to date.
+
+    The first run starts from a count of the merged form of ``credit``
+    alone, so that months without new records are right, too.  Every run
+    writes a new version of the totals; the latest is the one in use.
+    """
+    spark = credit.sparkSession
+    versions = f"{root}/totals"
+    try:
+        kept = spark.read.parquet(versions)
+        previous = kept.where(F.col("VERSION") == kept.agg(F.max("VERSION")).first()[0]).drop("VERSION")
+    except AnalysisException:  # nothing is kept yet
+        previous = monthly_type_totals(merge_new_transactions(credit, new_records.limit(0)))
+        previous = write_version(previous, f"{root}/first/{uuid.uuid4().hex}")
+    merged = merge_new_transactions(credit, new_records).withColumn("YEAR_MONTH", year_month_of("TIMEID"))
+    merged = write_version(merged, f"{root}/merged/{uuid.uuid4().hex}", ["YEAR_MONTH"])
+    merged = merged.withColumn("YEAR_MONTH", F.col("YEAR_MONTH").cast("string"))
+    months = touched_months(credit, new_records).unionByName(changed_months(previous, merged)).distinct()
+    return write_version(refresh_monthly_type_totals(previous, merged, months), f"{versions}/VERSION={time.time_ns()}")

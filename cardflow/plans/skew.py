@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.plans.broadcast import bounded_broadcast
 
 # Left rows from which a key counts as hot, and the buckets its rows are spread over.
 HOT_ROWS = 100_000
@@ -34,7 +33,6 @@ def split_hot_join(
     hot = left.groupBy(key).agg(F.count(F.lit(1)).alias("_ROWS")).where(F.col("_ROWS") >= hot_rows).select(
         key, F.lit(True).alias("_HOT")
     )
-    hot = bounded_broadcast(hot)
     salted_left = left.join(hot, key, "left").withColumn(
         "_SALT", F.when(F.col("_HOT"), F.pmod(F.xxhash64(spread_by), F.lit(buckets))).otherwise(F.lit(0)).cast("long")
     )

@@ -9,7 +9,9 @@ lost executor only costs the tasks of the current stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from cardflow.session import new_run_dir
 
 
 def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -21,5 +23,10 @@ def write_version(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
-def read_version(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` from a new folder of the work root, for a small table that is expensive to derive.
+
+    Its file size is known to the plans that join it, so Spark broadcasts it
+    where it is under the session's threshold.
+    """
+    return write_version(df, new_run_dir(df.sparkSession, f"derived/{name}"))

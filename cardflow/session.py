@@ -9,6 +9,7 @@ error rather than a silent write to one machine's disk.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -27,6 +28,8 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -44,6 +47,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder where a job keeps what it has done with a data folder, the same on every call.
+
+    ``<work root>/<job>/<name made from data_dir>``.  Streams, loads and
+    published results continue there after a stop.
+    """
+    return f"{work_root(spark)}/{job}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 # Settings for large clusters (hundreds of executors, input in the tens of
 # terabytes).  Jobs are written so these are the only knobs that change with
 # scale:

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions import arrived_days_after, cents_to_money, delay_days, event_date, exact_sum
-from cardflow.functions.columns import DAY_MICROS
 from cardflow.sources import landing
-from cardflow.streaming.sinks import append_files, read_update_log, write_update_log
+from cardflow.streaming.sinks import append_files, read_update_log, write_parts, write_update_log
 
 # Column order of parsed transaction records.
 INGEST_CREDIT_COLUMNS = ["FILE_NAME", "LINE_NO", "BRANCH_CODE", "CREDIT_CARD_NO", "CUST_SSN", "DAY", "MONTH",
@@ -101,26 +100,25 @@ def stream_late_transactions(txns: DataFrame, out_dir: str) -> DataFrame:
     return txns.sparkSession.read.parquet(f"{out_dir}/late")
 
 
-def stream_daily_branch_counts(txns: DataFrame, out_dir: str, watermark: str = "7 days") -> DataFrame:
+def stream_daily_branch_counts(txns: DataFrame, out_dir: str) -> DataFrame:
     """Per event day and branch, counts and values that ignore records arriving seven or more days late.
 
-    Too-late records go to a side output.  The watermark on the event day
-    lets Spark drop the state of days that can no longer change, so the
-    kept state is bounded by event time rather than growing with the stream.
+    Whether a record is too late depends on its own two dates alone, so no
+    order of arrival and no wrongly dated record can drop another one.
+    Too-late records go to a side output.  Each batch writes its counts per
+    day and branch, and these are added up on reading.
     """
     dated = txns.withColumn("EVENT_DATE", event_date()).where(F.col("EVENT_DATE").isNotNull())
     too_late = arrived_days_after("RECEIVED_AT", "EVENT_DATE", TOO_LATE_AFTER_DAYS)
     append_files(dated.where(too_late), f"{out_dir}/too_late", f"{out_dir}/_checkpoints/too_late")
-    counted = (
-        dated.where(~too_late)
-        .withColumn("_EVENT_TS", F.timestamp_micros(F.unix_date("EVENT_DATE").cast("long") * DAY_MICROS))
-        .withWatermark("_EVENT_TS", watermark)
-        .groupBy("_EVENT_TS", "EVENT_DATE", "BRANCH_CODE")
-        .agg(F.count(F.lit(1)).alias("TXN_COUNT"), exact_sum("TRANSACTION_VALUE").alias("_S"))
-    )
-    write_update_log(counted, f"{out_dir}/updates", f"{out_dir}/_checkpoints/counts")
-    current = _current(
-        txns.sparkSession, f"{out_dir}/updates", ["EVENT_DATE", "BRANCH_CODE"], ["TXN_COUNT", "_S"],
-        "EVENT_DATE date, BRANCH_CODE bigint, TXN_COUNT bigint, _S bigint",
+
+    def counts(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("EVENT_DATE", "BRANCH_CODE").agg(
+            F.count(F.lit(1)).alias("TXN_COUNT"), exact_sum("TRANSACTION_VALUE").alias("_S")
+        )
+
+    write_parts(dated.where(F.coalesce(~too_late, F.lit(True))), f"{out_dir}/counts", f"{out_dir}/_checkpoints/counts", counts)
+    parts = txns.sparkSession.read.schema("EVENT_DATE date, BRANCH_CODE bigint, TXN_COUNT bigint, _S bigint").parquet(f"{out_dir}/counts")
+    return parts.groupBy("EVENT_DATE", "BRANCH_CODE").agg(
+        F.sum("TXN_COUNT").alias("TXN_COUNT"), cents_to_money(F.sum("_S")).alias("TOTAL_VALUE")
     )
-    return current.select("EVENT_DATE", "BRANCH_CODE", "TXN_COUNT", cents_to_money("_S").alias("TOTAL_VALUE"))

@@ -1,10 +1,13 @@
 """Streaming sources and sinks.
 
-* ``file_stream``: Parquet files arriving in a folder, with a fixed schema.
+* ``table_stream``: the Parquet files of a table as they arrive.
 * Append-only results go to Spark's file sink, which records committed files
   in its metadata log: a batch reader of the sink folder sees each row once,
   even after a restart from the checkpoint.
-* Running aggregates use ``update`` mode and an *update log*: each
+* Counts that add up are kept as *parts*: each micro-batch writes its own
+  sums into a folder named by its batch id, replaced if the batch is replayed,
+  and reading adds them up.  Nothing is kept in memory between batches.
+* Other running aggregates use ``update`` mode and an *update log*: each
   micro-batch appends the new values of the changed keys tagged with the
   batch id.  The current table is the latest value per key; a batch replayed
   after a stop writes the same values again, which changes nothing.
@@ -26,19 +29,18 @@ from pyspark.sql.streaming import DataStreamWriter
 MAX_FILES_PER_TRIGGER = 1000
 
 
-def file_stream(
-    spark: SparkSession,
-    folder: str,
-    schema: T.StructType,
-    glob: str = "*.parquet",
-    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
+def table_stream(
+    spark: SparkSession, data_dir: str, table: str, schema: T.StructType, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Parquet files of ``folder`` whose names match ``glob``, read as a stream."""
+    """The rows of a table as a stream, whether it is one file or a folder of part files.
+
+    The pattern in the path matches the table alone.  It lets Spark take a
+    single file, which it refuses to stream by its plain path.
+    """
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
-        .parquet(folder)
+        .parquet(f"{data_dir}/{table}.parque[t]")
     )
 
 
@@ -76,3 +78,12 @@ def read_update_log(spark: SparkSession, path: str, keys: list[str], values: lis
         return None
     latest = log.groupBy(*keys).agg(F.max(F.struct("BATCH_ID", *values)).alias("_L"))
     return latest.select(*keys, *[F.col(f"_L.{v}").alias(v) for v in values])
+
+
+def write_parts(stream: DataFrame, path: str, checkpoint: str, summarise: Callable[[DataFrame], DataFrame]) -> None:
+    """Write ``summarise(batch)`` of every micro-batch into the batch's own folder below ``path``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        summarise(batch).write.mode("overwrite").parquet(f"{path}/BATCH_ID={batch_id}")
+
+    run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint)

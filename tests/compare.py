@@ -10,11 +10,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 
 RAW_TABLES = [
     "card_txns",
+    "card_issues",
     "cardholders",
     "branches",
     "landing_lines",
@@ -32,6 +34,8 @@ def _norm(value):
         if math.isnan(value):
             return "NaN"
         return round(value, 6)
+    if isinstance(value, list):
+        return tuple(map(_norm, value))
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -49,7 +53,10 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in RAW_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+        path = Path(data_dir, f"{name}.parquet")  # one file or a folder of part files
+        if path.exists():
+            files = f"{path}/*.parquet" if path.is_dir() else path
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     cur = con.execute(sql)
     columns = [d[0] for d in cur.description]
     return columns, cur.fetchall()

@@ -18,6 +18,11 @@ LINES = [
     (10, '{"BRANCH_CODE":10,"BRANCH_ZIP":"NaN"}', "malformed JSON or wrong value type"),
     (11, "{'BRANCH_CODE':11}", "malformed JSON or wrong value type"),
     (12, '{"BRANCH_CODE":12.5}', "malformed JSON or wrong value type"),
+    (13, '{"BRANCH_CODE":13}{"BRANCH_CODE":14}', ""),  # two objects
+    (14, '{"BRANCH_CODE":14} }', ""),
+    (15, '{"BRANCH_CODE":15}\r', None),  # as Windows files end their lines
+    (16, '{"BRANCH_CODE":16}\t', None),
+    (17, '{"BRANCH_CODE":17},{"BRANCH_CODE":18}', "not one JSON object"),
 ]
 
 

@@ -33,13 +33,3 @@ def test_report_plan(spark, tiny_dir, name):
 def test_filters_reach_the_scan(spark, tiny_dir):
     plan = _plan(entrypoints.card_transactions_between(spark, tiny_dir))
     assert "PushedFilters: [IsNotNull(CREDIT_CARD_NO), EqualTo(CREDIT_CARD_NO" in plan, plan
-
-
-def test_broadcast_only_under_the_row_limit(spark):
-    from cardflow.plans.broadcast import bounded_broadcast
-
-    small = spark.range(5).toDF("K")
-    for materialise in (False, True):
-        hinted = bounded_broadcast(small, max_rows=10, materialise=materialise)._jdf.queryExecution().analyzed().toString()
-        plain = bounded_broadcast(small, max_rows=3, materialise=materialise)._jdf.queryExecution().analyzed().toString()
-        assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
