@@ -108,7 +108,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
                 if len(places) > CACHED_WORDS:
                     places, scores = {}, []
                 counts = Counter(words)
-                for word in counts.keys() - places.keys():
+                for word in [x for x in counts if x not in places]:
                     places[word] = len(scores)
                     scores.append(known.word_scores(word))
                 total = np.array([scores[places[x]] for x in counts]).T @ np.fromiter(counts.values(), float)
