@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
-from math import log
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,7 @@ TEXTS_PER_LANGUAGE = 500
 WORDS_PER_LANGUAGE = 20_000
 LONGEST_GRAM = 4
 CACHED_WORDS = 300_000
+CHARACTERS_AT_ONCE = 2_000_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -44,24 +45,32 @@ class LanguageModel:
             for size in range(1, LONGEST_GRAM + 1):
                 for gram in _grams(word, size):
                     counts[size][gram][place[language]] += count
-        # tables[0] holds words, tables[n] n-grams; what a language lacks counts as half an occurrence.
-        self.tables = [self._log_shares(x) for x in counts]
-
-    def _log_shares(self, counts: dict[str, Counter]) -> dict[str, tuple[float, ...]]:
-        totals = Counter()
-        for x in counts.values():
-            totals.update(x)
-        places = range(len(self.languages))
-        return {key: tuple(log((x[i] or 0.5) / (totals[i] + 1)) for i in places) for key, x in counts.items()}
-
-    def word_scores(self, word: str) -> tuple[float, ...]:
-        """Log frequency per language of the word, or else the mean of its longest known n-grams."""
-        if word in self.tables[0]:
-            return self.tables[0][word]
+        # places[0] has the rows of words in log_shares, places[n] those of n-grams; row 0 is for words without any.
+        self.places: list[dict[str, int]] = []
+        shares = [np.zeros((1, len(self.languages)))]
+        first = 1
+        for known in counts:
+            self.places.append({key: first + i for i, key in enumerate(known)})
+            shares.append(self._log_shares(known))
+            first += len(known)
+        self.log_shares = np.concatenate(shares)
+
+    def _log_shares(self, counts: dict[str, Counter]) -> np.ndarray:
+        """Log frequencies, a row for each key; what a language lacks counts as half an occurrence."""
+        languages = range(len(self.languages))
+        found = np.array([[x[i] for i in languages] for x in counts.values()], dtype=float)
+        found = found.reshape(len(counts), len(self.languages))
+        return np.log(np.where(found == 0, 0.5, found) / (found.sum(axis=0) + 1))
+
+    def rows_of(self, word: str) -> list[int]:
+        """Rows of ``log_shares`` whose mean scores the word: its own, or else those of its longest known n-grams."""
+        if (own := self.places[0].get(word)) is not None:
+            return [own]
         for size in range(LONGEST_GRAM, 0, -1):
-            if known := [self.tables[size][x] for x in _grams(word, size) if x in self.tables[size]]:
-                return tuple(sum(x) / len(known) for x in zip(*known))
-        return (0.0,) * len(self.languages)
+            places = self.places[size]
+            if known := [places[x] for x in _grams(word, size) if x in places]:
+                return known
+        return [0]
 
 
 def _grams(word: str, size: int) -> list[str]:
@@ -89,31 +98,70 @@ def fit_languages(
     return LanguageModel([tuple(x) for x in top.select("lang", "word", "count").collect()])
 
 
+class TextScorer:
+    """Sums word scores over texts; the rows of words seen before are looked up."""
+
+    def __init__(self, model: LanguageModel):
+        self.model = model
+        self.rows: dict[str, list[int]] = {}
+
+    def word_scores(self, words: Iterable[str]) -> np.ndarray:
+        """Log frequency of each word in each language."""
+        if len(self.rows) > CACHED_WORDS:
+            self.rows = {}
+        seen, rows = self.rows, []
+        for word in words:
+            if (found := seen.get(word)) is None:
+                found = seen[word] = self.model.rows_of(word)
+            rows.append(found)
+        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+        scores = self.model.log_shares[np.fromiter(chain.from_iterable(rows), np.int64, sizes.sum())]
+        return np.add.reduceat(scores, np.cumsum(sizes) - sizes, axis=0) / sizes[:, None]
+
+    def identify(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """Language and score of each text; the words of all texts are scored together."""
+        found = [(UNKNOWN, 0.0)] * len(texts)
+        words, lettered, starts = [], [], []
+        for i, text in enumerate(texts):
+            start = len(words)
+            words += LETTERS.findall(text.lower()) if text else []
+            if len(words) > start:
+                lettered.append(i)
+                starts.append(start)
+        if not words or not self.model.languages:
+            return found
+        codes, distinct = pd.factorize(np.array(words, dtype=object))
+        totals = np.add.reduceat(self.word_scores(distinct)[codes], starts, axis=0)
+        best = totals.argmax(axis=1)
+        shares = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
+        for i, language, share in zip(lettered, best, shares):
+            found[i] = (self.model.languages[language], float(share))
+        return found
+
+
+def _by_length(texts: pd.Series) -> Iterator[list[str | None]]:
+    """The texts in order, in lists of about ``CHARACTERS_AT_ONCE`` characters or one longer text."""
+    group, length = [], 0
+    for text in texts:
+        size = len(text) if text else 0
+        if group and length + size > CHARACTERS_AT_ONCE:
+            yield group
+            group, length = [], 0
+        group.append(text)
+        length += size
+    if group:
+        yield group
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the language's share of the probability."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known = shared.value
-        places: dict[str, int] = {}
-        scores: list[tuple[float, ...]] = []
+        scorer = TextScorer(shared.value)
         for texts in batches:
-            rows = []
-            for text in texts:
-                words = LETTERS.findall(text.lower()) if text and known.languages else []
-                if not words:
-                    rows.append((UNKNOWN, 0.0))
-                    continue
-                if len(places) > CACHED_WORDS:
-                    places, scores = {}, []
-                counts = Counter(words)
-                for word in [x for x in counts if x not in places]:
-                    places[word] = len(scores)
-                    scores.append(known.word_scores(word))
-                total = np.array([scores[places[x]] for x in counts]).T @ np.fromiter(counts.values(), float)
-                best = int(total.argmax())
-                rows.append((known.languages[best], float(1 / np.exp(total - total[best]).sum())))
+            rows = [row for group in _by_length(texts) for row in scorer.identify(group)]
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
     found = docs.withColumn("_found", identify(F.col(text_column)))
