@@ -1,10 +1,10 @@
 """Column expressions shared by the operators."""
 
 from cardflow.functions.columns import (
-    CENTS_PER_UNIT,
+    TICKS_PER_UNIT,
     branch_phone,
-    cents,
-    cents_to_money,
+    ticks,
+    ticks_to_money,
     customer_phone,
     arrived_days_after,
     delay_days,
@@ -21,10 +21,10 @@ from cardflow.functions.columns import (
 )
 
 __all__ = [
-    "CENTS_PER_UNIT",
+    "TICKS_PER_UNIT",
     "branch_phone",
-    "cents",
-    "cents_to_money",
+    "ticks",
+    "ticks_to_money",
     "customer_phone",
     "arrived_days_after",
     "delay_days",

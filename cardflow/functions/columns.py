@@ -10,39 +10,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Transaction values are currency with two decimals.  Sums are kept in whole
-# cents as longs: exact, independent of the order in which partial sums are
-# combined, and far cheaper to aggregate than wide decimals.  A long holds
-# about 9e16 currency units in cents, and an overflow raises rather than wraps.
-CENTS_PER_UNIT = 100
+# Sums of money are kept as longs in whole ticks, ten-thousandths of a currency
+# unit: exact for values of up to four decimals, independent of the order in
+# which partial sums are combined, and far cheaper to aggregate than wide
+# decimals.  A long holds about 9e14 currency units, and an overflow raises
+# rather than wraps.
+TICKS_PER_UNIT = 10_000
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def cents(c: str | Column) -> Column:
-    """A currency value as whole cents (a long); NULL stays NULL.
-
-    The value is first rounded half away from zero to two decimals, so a
-    value with more decimals counts as its nearest cent.
-    """
-    return F.round(F.round(_col(c), 2) * CENTS_PER_UNIT).cast("long")
+def ticks(c: str | Column) -> Column:
+    """A currency value as whole ticks (a long); NULL stays NULL."""
+    return F.round(_col(c) * TICKS_PER_UNIT).cast("long")
 
 
 def exact_sum(c: str | Column) -> Column:
-    """Exact sum of the non-NULL values in whole cents; NULL when there are none."""
-    return F.sum(cents(c))
+    """Exact sum of the non-NULL values in ticks; NULL when there are none."""
+    return F.sum(ticks(c))
 
 
-def cents_to_money(total_cents: str | Column) -> Column:
-    """Whole cents as the currency amount (a double), or NULL."""
-    return (_col(total_cents).cast(DecimalType(20, 0)) / F.lit(CENTS_PER_UNIT)).cast("double")
+def ticks_to_money(total: str | Column) -> Column:
+    """Ticks as a currency amount (a double), rounded half away from zero to two decimals, or NULL."""
+    return F.round(_col(total).cast(DecimalType(20, 0)) / F.lit(TICKS_PER_UNIT), 2).cast("double")
 
 
 def money(c: str | Column) -> Column:
-    """Exact sum of the non-NULL values to the cent, as a double; NULL when there are none."""
-    return cents_to_money(exact_sum(c))
+    """Exact sum of the non-NULL values, rounded once to two decimals, as a double; NULL when there are none."""
+    return ticks_to_money(exact_sum(c))
 
 
 def half_up_ratio(numerator: str | Column, denominator: str | Column, scale: int) -> Column:
@@ -58,7 +55,7 @@ def half_up_ratio(numerator: str | Column, denominator: str | Column, scale: int
     d = _col(denominator).cast(whole)
     factor = 10**scale
     # decimal(20,0) / decimal(20,0) keeps 18 fractional digits, so the floor
-    # below is the exact integer quotient for any count or cent amount.
+    # below is the exact integer quotient for any count or sum of money.
     magnitude = (F.abs(n) * F.lit(2 * factor) + F.abs(d)) / (F.abs(d) * F.lit(2))
     rounded = F.floor(magnitude).cast("long") * F.signum(n).cast("long") * F.signum(d).cast("long")
     return F.when(d != 0, rounded / F.lit(float(factor)))

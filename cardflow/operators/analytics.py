@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.functions import cents, cents_to_money, event_date, exact_sum, half_up_ratio, money, month_of, year_month_of
+from cardflow.functions import ticks, ticks_to_money, event_date, exact_sum, half_up_ratio, money, month_of, year_month_of
 from cardflow.plans.storage import written_once
 
 
@@ -42,10 +42,10 @@ def card_monthly_statement(credit: DataFrame) -> DataFrame:
     Sums are exact and 0 when there is nothing to add; NET equals PURCHASES
     plus CREDITS because all three are exact decimal sums of the same values.
     """
-    v = cents("TRANSACTION_VALUE")
+    v = ticks("TRANSACTION_VALUE")
 
     def total(expr: Column) -> Column:
-        return cents_to_money(F.coalesce(F.sum(expr), F.lit(0)))
+        return ticks_to_money(F.coalesce(F.sum(expr), F.lit(0)))
 
     return (
         credit.where(F.col("TIMEID").isNotNull())
@@ -84,7 +84,7 @@ def zip_month_activity(credit: DataFrame, customer: DataFrame) -> DataFrame:
     return (
         per_card.join(holders, "CREDIT_CARD_NO", "inner")
         .groupBy("CUST_ZIP", "YEAR_MONTH")
-        .agg(F.sum("_N").alias("TXN_COUNT"), cents_to_money(F.sum("_S")).alias("TOTAL_VALUE"))
+        .agg(F.sum("_N").alias("TXN_COUNT"), ticks_to_money(F.sum("_S")).alias("TOTAL_VALUE"))
     )
 
 
@@ -99,7 +99,7 @@ def top_customers_by_state(credit: DataFrame, customer: DataFrame, n: int = 3) -
     totals = (
         per_card.join(customer.select("CREDIT_CARD_NO", "CUST_STATE", "SSN"), "CREDIT_CARD_NO", "inner")
         .groupBy("CUST_STATE", "SSN")
-        .agg(cents_to_money(F.sum("_S")).alias("TOTAL_VALUE"))
+        .agg(ticks_to_money(F.sum("_S")).alias("TOTAL_VALUE"))
     )
     w = Window.partitionBy("CUST_STATE").orderBy(F.desc_nulls_last("TOTAL_VALUE"), F.asc_nulls_last("SSN"))
     return (
@@ -137,8 +137,8 @@ def type_month_over_month(credit: DataFrame) -> DataFrame:
     return joined.select(
         "YEAR_MONTH",
         "TRANSACTION_TYPE",
-        cents_to_money("_T").alias("TOTAL_VALUE"),
-        cents_to_money("_P").alias("PREV_TOTAL_VALUE"),
+        ticks_to_money("_T").alias("TOTAL_VALUE"),
+        ticks_to_money("_P").alias("PREV_TOTAL_VALUE"),
         change.alias("CHANGE_PCT"),
     )
 
@@ -162,7 +162,7 @@ def card_cumulative_spend(credit: DataFrame) -> DataFrame:
         .orderBy("TRANSACTION_ID")
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = F.coalesce(F.sum(cents("TRANSACTION_VALUE")).over(within), F.lit(0).cast("long"))
+    running = F.coalesce(F.sum(ticks("TRANSACTION_VALUE")).over(within), F.lit(0).cast("long"))
     return (
         rows.withColumn("_RUN", running)
         .join(offsets, ["CREDIT_CARD_NO", "TIMEID"], "inner")
@@ -171,7 +171,7 @@ def card_cumulative_spend(credit: DataFrame) -> DataFrame:
             "CREDIT_CARD_NO",
             "TIMEID",
             "TRANSACTION_VALUE",
-            cents_to_money(F.col("_OFFSET") + F.col("_RUN")).alias("CUMULATIVE_VALUE"),
+            ticks_to_money(F.col("_OFFSET") + F.col("_RUN")).alias("CUMULATIVE_VALUE"),
         )
     )
 
@@ -298,10 +298,10 @@ def branch_month_ranking(credit: DataFrame, branch: DataFrame) -> DataFrame:
         .select("BRANCH_CODE", year_month_of("TIMEID").alias("YEAR_MONTH"), "TRANSACTION_VALUE")
         .join(branch.select("BRANCH_CODE"), "BRANCH_CODE", "inner")
         .groupBy("YEAR_MONTH", "BRANCH_CODE")
-        .agg(exact_sum("TRANSACTION_VALUE").alias("_CENTS"))
+        .agg(exact_sum("TRANSACTION_VALUE").alias("_TOTAL"))
     )
     ranked = totals.withColumn(
-        "VALUE_RANK", F.rank().over(Window.partitionBy("YEAR_MONTH").orderBy(F.desc_nulls_last("_CENTS")))
+        "VALUE_RANK", F.rank().over(Window.partitionBy("YEAR_MONTH").orderBy(F.desc_nulls_last("_TOTAL")))
     )
     previous = ranked.select(
         F.col("YEAR_MONTH").alias("_PYM"), F.col("BRANCH_CODE").alias("_PCODE"), F.col("VALUE_RANK").alias("PREV_RANK")
@@ -314,7 +314,7 @@ def branch_month_ranking(credit: DataFrame, branch: DataFrame) -> DataFrame:
     return joined.select(
         "YEAR_MONTH",
         "BRANCH_CODE",
-        cents_to_money("_CENTS").alias("TOTAL_VALUE"),
+        ticks_to_money("_TOTAL").alias("TOTAL_VALUE"),
         F.col("VALUE_RANK").cast("int").alias("VALUE_RANK"),
         F.col("PREV_RANK").cast("int").alias("PREV_RANK"),
         (F.col("PREV_RANK") - F.col("VALUE_RANK")).cast("int").alias("RANK_CHANGE"),

@@ -191,9 +191,10 @@ def _detail_lines(c: str) -> Column:
 def account_details(customer: DataFrame, requests: DataFrame, exact: bool = False) -> DataFrame:
     """Per name lookup, the five account-detail lines, or one message.
 
-    One left join on both name keys finds the matches; per request a count
-    and ``max(struct(...))`` (the only row when the count is one) replace the
-    legacy procedure's six scalar subqueries.  ``posexplode`` numbers the lines.
+    The customers of each requested name pair are reduced to their number and
+    one of them (the only one when the number is one) before the requests are
+    joined, so a common name adds one row per request.  ``posexplode`` numbers
+    the lines.
     Names match ignoring case and trailing spaces, or as stored with
     ``exact=True``.
     """
@@ -210,8 +211,9 @@ def account_details(customer: DataFrame, requests: DataFrame, exact: bool = Fals
     # where it is read rather than shuffled by names, which are skewed.
     pairs = asked.select("_FK", "_LK").where(F.col("_FK").isNotNull() & F.col("_LK").isNotNull()).distinct()
     people = people.join(pairs, ["_FK", "_LK"], "left_semi")
-    matches = asked.join(people, ["_FK", "_LK"], "left")
-    per_request = matches.groupBy("REQUEST_ID").agg(F.count("_C").alias("_N"), F.max("_C").alias("_C"))
+    per_pair = people.groupBy("_FK", "_LK").agg(F.count("_C").alias("_N"), F.max("_C").alias("_C"))
+    matches = asked.join(per_pair, ["_FK", "_LK"], "left")
+    per_request = matches.groupBy("REQUEST_ID").agg(F.coalesce(F.sum("_N"), F.lit(0)).alias("_N"), F.max("_C").alias("_C"))
     lines = (
         F.when(F.col("_N") == 1, _detail_lines("_C"))
         .when(F.col("_N") == 0, F.array(F.lit(DETAILS_MISSING)))
@@ -266,6 +268,10 @@ def upsert_customers_status(customer: DataFrame, requests: DataFrame) -> DataFra
 # ---------------------------------------------------------------------------
 
 
+# Width of the ranges of REQUEST_ID that split the requests of a common first name.
+IDS_PER_RANGE = 100_000
+
+
 def _closures(closure_requests: DataFrame) -> DataFrame:
     return closure_requests.select(F.col("REQUEST_ID").alias("_CID"), name_key("FIRST_NAME").alias("_K")).where(
         F.col("_K").isNotNull()
@@ -273,16 +279,35 @@ def _closures(closure_requests: DataFrame) -> DataFrame:
 
 
 def _kill_times(upserts: DataFrame, closures: DataFrame) -> DataFrame:
-    """Per upsert (by REQUEST_ID): the first later closure for the upsert's first name, or NULL.
+    """Per upsert (by REQUEST_ID) with a later closure for its first name: the first such closure.
 
-    An equi-join on the name key; each upsert meets only the closures of
-    its own name, and closure batches are small.
+    A window over both kinds of request finds it, without pairing them.  The
+    requests of a common name are split into ranges of REQUEST_ID; where an
+    upsert's own range has no later closure, the first one of the ranges after
+    it counts.
     """
-    u = upserts.select("REQUEST_ID", name_key("FIRST_NAME").alias("_NK")).alias("u")
-    c = closures.alias("c")
-    later = (F.col("u._NK") == F.col("c._K")) & (F.col("c._CID") > F.col("u.REQUEST_ID"))
-    return u.join(c, later, "inner").groupBy(F.col("u.REQUEST_ID").alias("REQUEST_ID")).agg(
-        F.min("c._CID").alias("_KILL_AT")
+    named = upserts.select(name_key("FIRST_NAME").alias("_K"), "REQUEST_ID", F.lit(None).cast("long").alias("_CID"))
+    requests = (
+        named.where(F.col("_K").isNotNull())
+        .unionByName(closures.select("_K", F.col("_CID").alias("REQUEST_ID"), "_CID"))
+        .withColumn("_RANGE", F.floor(F.col("REQUEST_ID") / IDS_PER_RANGE))
+    )
+    # Latest first, so the smallest closure id seen so far is the next closure.
+    latest_first = Window.partitionBy("_K", "_RANGE").orderBy(F.desc("REQUEST_ID"), F.asc_nulls_first("_CID"))
+    in_range = F.min("_CID").over(latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    later_ranges = Window.partitionBy("_K").orderBy(F.desc("_RANGE")).rowsBetween(Window.unboundedPreceding, -1)
+    after_range = (
+        requests.groupBy("_K", "_RANGE")
+        .agg(F.min("_CID").alias("_FIRST"))
+        .select("_K", "_RANGE", F.min("_FIRST").over(later_ranges).alias("_AFTER"))
+    )
+    return (
+        requests.withColumn("_NEXT", in_range)
+        .where(F.col("_CID").isNull())
+        .join(after_range, ["_K", "_RANGE"])
+        .groupBy("REQUEST_ID")
+        .agg(F.min(F.coalesce("_NEXT", "_AFTER")).alias("_KILL_AT"))
+        .where(F.col("_KILL_AT").isNotNull())
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.functions import cents, cents_to_money
+from cardflow.functions import ticks, ticks_to_money
 from cardflow.plans.storage import written_once
 from cardflow.session import work_root
 
@@ -36,7 +36,7 @@ def canonical_type(c: str = "TRANSACTION_TYPE") -> Column:
 
 def spend_features(credit: DataFrame) -> DataFrame:
     """Per non-NULL CUST_SSN: TXN_COUNT, TOTAL_VALUE and the share of purchases in each type."""
-    value = cents("TRANSACTION_VALUE")
+    value = ticks("TRANSACTION_VALUE")
     purchase = F.when(value > 0, value)
     per_type = [
         F.sum(F.when(canonical_type() == t, purchase)).alias(f"_P_{t}") for t in TRANSACTION_TYPES + ["Other"]
@@ -46,7 +46,7 @@ def spend_features(credit: DataFrame) -> DataFrame:
         .groupBy("CUST_SSN")
         .agg(
             F.count(F.lit(1)).alias("TXN_COUNT"),
-            cents_to_money(F.sum(value)).alias("TOTAL_VALUE"),
+            ticks_to_money(F.sum(value)).alias("TOTAL_VALUE"),
             F.sum(purchase).alias("_P_ALL"),
             *per_type,
         )
@@ -100,7 +100,7 @@ def monthly_history(credit: DataFrame, branch: DataFrame, until: str | None = No
     pairs = dated.join(branch.select("BRANCH_CODE", "BRANCH_STATE"), "BRANCH_CODE", "inner")
     counts = pairs.groupBy(canonical_type().alias("TRANSACTION_TYPE"), "BRANCH_STATE", "YEAR_MONTH").agg(
         F.count(F.lit(1)).cast("double").alias("TXN_COUNT"),
-        cents_to_money(F.coalesce(F.sum(cents("TRANSACTION_VALUE")), F.lit(0))).alias("VALUE"),
+        ticks_to_money(F.coalesce(F.sum(ticks("TRANSACTION_VALUE")), F.lit(0))).alias("VALUE"),
     )
     counts = written_once(counts, "monthly_history")
     first, last = counts.agg(F.min(_month_index(F.col("YEAR_MONTH"))), F.max(_month_index(F.col("YEAR_MONTH")))).first()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.functions import arrived_days_after, cents_to_money, delay_days, event_date, exact_sum
+from cardflow.functions import arrived_days_after, ticks_to_money, delay_days, event_date, exact_sum
 from cardflow.sources import landing
 from cardflow.streaming.sinks import append_files, read_update_log, write_parts, write_update_log
 
@@ -48,7 +48,7 @@ def stream_totals_by_type(txns: DataFrame, out_dir: str) -> DataFrame:
         txns.sparkSession, f"{out_dir}/updates", ["TRANSACTION_TYPE"], ["Transaction_count", "_S"],
         "TRANSACTION_TYPE string, Transaction_count bigint, _S bigint",
     )
-    return current.select("TRANSACTION_TYPE", "Transaction_count", cents_to_money("_S").alias("Transaction_Sum"))
+    return current.select("TRANSACTION_TYPE", "Transaction_count", ticks_to_money("_S").alias("Transaction_Sum"))
 
 
 def stream_totals_by_branch_state(txns: DataFrame, branch: DataFrame, out_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def stream_totals_by_branch_state(txns: DataFrame, branch: DataFrame, out_dir: s
         txns.sparkSession, f"{out_dir}/updates", ["BRANCH_STATE"], ["Total_Transactions", "_S"],
         "BRANCH_STATE string, Total_Transactions bigint, _S bigint",
     )
-    return current.select("BRANCH_STATE", "Total_Transactions", cents_to_money("_S").alias("Total_Values"))
+    return current.select("BRANCH_STATE", "Total_Transactions", ticks_to_money("_S").alias("Total_Values"))
 
 
 def stream_dedupe_transactions(txns: DataFrame, out_dir: str) -> DataFrame:
@@ -120,5 +120,5 @@ def stream_daily_branch_counts(txns: DataFrame, out_dir: str) -> DataFrame:
     write_parts(dated.where(F.coalesce(~too_late, F.lit(True))), f"{out_dir}/counts", f"{out_dir}/_checkpoints/counts", counts)
     parts = txns.sparkSession.read.schema("EVENT_DATE date, BRANCH_CODE bigint, TXN_COUNT bigint, _S bigint").parquet(f"{out_dir}/counts")
     return parts.groupBy("EVENT_DATE", "BRANCH_CODE").agg(
-        F.sum("TXN_COUNT").alias("TXN_COUNT"), cents_to_money(F.sum("_S")).alias("TOTAL_VALUE")
+        F.sum("TXN_COUNT").alias("TXN_COUNT"), ticks_to_money(F.sum("_S")).alias("TOTAL_VALUE")
     )

@@ -296,3 +296,16 @@ def test_exact_name_matching(spark):
     lookups = spark.createDataFrame([(1, None, "Ann", "Test")], "REQUEST_ID bigint, SSN bigint, FIRST_NAME string, LAST_NAME string")
     assert maintenance.account_details(customer, lookups).first().ACCOUNT_DETAILS == "MULTIPLE USERS MATCH"
     assert maintenance.account_details(customer, lookups, exact=True).count() == 5
+
+
+def test_next_closure_of_a_common_name(spark, monkeypatch):
+    """Thousands of upserts and closures of one name, over many ranges of ids, give one row per upsert."""
+    monkeypatch.setattr(maintenance, "IDS_PER_RANGE", 500)
+    rng = random.Random(5)
+    kinds = {i: rng.random() < 0.001 for i in range(6000)}
+    upserts = spark.createDataFrame([(i, "Ann ") for i, closes in kinds.items() if not closes], "REQUEST_ID long, FIRST_NAME string")
+    closing = [i for i, closes in kinds.items() if closes]
+    closures = spark.createDataFrame([(i, "ann") for i in closing], "_CID long, _K string")
+    got = [tuple(r) for r in maintenance._kill_times(upserts, closures).collect()]
+    expected = [(i, min(c for c in closing if c > i)) for i, closes in kinds.items() if not closes and i < closing[-1]]
+    assert len(closing) > 2 and sorted(got) == expected
