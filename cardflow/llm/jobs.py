@@ -83,7 +83,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages")
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     archives = warc.write_archives(pages, new_run_dir(spark, "archives"), date)
-    page = lambda column: F.regexp_extract(column, r"^<urn:page:(.*)>$", 1).cast(pages.schema["page_id"].dataType)
+    page = lambda column: F.nullif(F.regexp_extract(column, r"^<urn:page:(.*)>$", 1), F.lit("")).cast(pages.schema["page_id"].dataType)
     return warc.read_archives(archives, with_payload=False).select(
         page("record_id").alias("page_id"),
         "payload_bytes",

@@ -14,8 +14,9 @@ leaves a file that no manifest names.
 
 Results for unusual input: a null payload is an empty one; a null address is
 written as the record's own id; repeated rows with equal ids are all
-responses; an empty table gives no archive and no record; a record that fails
-a check is returned with its ``error``.
+responses, or all revisits of a smaller id; pages without an id are responses
+with an empty one; an empty table gives no archive and no record; a record
+that fails a check is returned with its ``error``.
 """
 
 from __future__ import annotations
@@ -40,7 +41,9 @@ from cardflow.llm.stored import stored
 DICTIONARY_FRAME = 0x184D2A5D
 ZSTANDARD_FRAME = 0xFD2FB528
 DICTIONARY_BYTES = 32_768
+# The dictionary is learnt from the first bytes of so many pages.
 DICTIONARY_PAGES = 300
+DICTIONARY_PAGE_BYTES = 65_536
 READ_BYTES = 1 << 20
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "<urn:page:{}>"
@@ -132,12 +135,12 @@ def read_records(stream) -> Iterator[dict]:
 
 
 def find_revisits(pages: DataFrame, id_column: str, payload_column: str, least_bytes: int = 0) -> DataFrame:
-    """``id`` and ``refers_to`` of the pages whose payload a page with a smaller id has, too."""
+    """``id``, SHA-1 ``print`` and ``refers_to`` of the pages whose payload a page with a smaller id has, too."""
     payload = F.coalesce(F.col(payload_column).cast("binary"), F.lit(b""))
     prints = pages.where(F.length(payload) >= least_bytes).select(F.col(id_column).alias("id"), F.sha1(payload).alias("print"))
     prints = stored(prints, "warc")
     firsts = prints.groupBy("print").agg(F.min("id").alias("refers_to"), F.count("*").alias("pages")).where("pages > 1")
-    return prints.join(firsts, "print").where("id > refers_to").select("id", "refers_to").distinct()
+    return prints.join(firsts, "print").where("id > refers_to").select("id", "print", "refers_to").distinct()
 
 
 def write_archives(
@@ -153,11 +156,16 @@ def write_archives(
 
     Payloads under ``least_bytes`` are always written in full.
     """
-    revisits = find_revisits(pages, id_column, payload_column, least_bytes).withColumnRenamed("id", "known")
+    revisits = find_revisits(pages, id_column, payload_column, least_bytes).withColumnsRenamed({"id": "known", "print": "known_print"})
     rows = pages.select(
-        F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(payload_column).cast("binary").alias("payload")
+        F.col(id_column).alias("id"),
+        F.col(url_column).alias("url"),
+        F.coalesce(F.col(payload_column).cast("binary"), F.lit(b"")).alias("payload"),
     )
-    sample = [bytes(x[0]) for x in rows.orderBy(F.xxhash64("id")).limit(DICTIONARY_PAGES).select("payload").collect() if x[0]]
+    # Ids first, so that no partition sends pages that are not chosen.
+    chosen = [x[0] for x in rows.select("id").orderBy(F.xxhash64("id")).limit(DICTIONARY_PAGES).collect()]
+    starts = rows.where(F.col("id").isin(chosen)).select(F.substring("payload", 1, DICTIONARY_PAGE_BYTES)).limit(DICTIONARY_PAGES)
+    sample = [bytes(x[0]) for x in starts.collect() if x[0]]
     try:
         dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, sample).as_bytes()
     except zstandard.ZstdError:  # too few or too uniform pages to learn from
@@ -176,13 +184,14 @@ def write_archives(
             file.write(struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary)
             while batch is not None:
                 for page_id, url, payload, refers_to in batch.itertuples(index=False):
-                    file.write(compressor.compress(record(page_id, url, payload or b"", refers_to, date)))
+                    file.write(compressor.compress(record(page_id, url, payload, refers_to, date)))
                 records += len(batch)
                 batch = next(batches, None)
         yield pd.DataFrame({"path": [f"{folder}/{name}"], "records": [records]})
 
-    joined = rows.join(revisits, F.col("id") == F.col("known"), "left").select(
-        F.col("id").cast("string"), "url", "payload", F.col("refers_to").cast("string")
+    same = (F.col("id") == F.col("known")) & (F.sha1("payload") == F.col("known_print"))
+    joined = rows.join(revisits, same, "left").select(
+        F.coalesce(F.col("id").cast("string"), F.lit("")), "url", "payload", F.col("refers_to").cast("string")
     )
     return stored(joined.mapInPandas(write, "path string, records long"), "warc")
 

@@ -59,6 +59,16 @@ def test_archives_hold_what_was_written(spark):
     assert warc.read_archives(empty).count() == 0
 
 
+def test_archives_of_repeated_and_missing_ids(spark):
+    rows = [(3, "A"), (5, "A"), (5, "B"), (5, "A"), (None, "A"), (None, "C")]
+    pages = spark.createDataFrame([(i, None, p) for i, p in rows], "page_id long, url string, html string")
+    archives = warc.write_archives(pages, new_run_dir(spark, "archives"), "2020-01-01T00:00:00Z")
+    found = sorted((r.record_id[10:-1], r.payload_digest, r.refers_to or "") for r in warc.read_archives(archives).collect())
+    a, b, c = (warc.digest(x) for x in (b"A", b"B", b"C"))
+    first = "<urn:page:3>"
+    assert found == sorted([("3", a, ""), ("5", a, first), ("5", b, ""), ("5", a, first), ("", a, ""), ("", c, "")])
+
+
 def test_damaged_records_are_reported():
     """The archive is damaged on purpose."""
     import zstandard
