@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow import session
-from cardflow.operators import analytics, approx, cleaning, identity, maintenance, quality, reports, segments
+from cardflow.operators import analytics, approx, cleaning, history, identity, maintenance, quality, reports, segments
 from cardflow.plans import curate, export, load, merge, publish, storage
 from cardflow.sources import tables
 from cardflow.streaming import jobs as streaming_jobs
@@ -303,8 +303,8 @@ def upsert_customers_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def apply_account_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer table after all of the day's requests in one global order.
+def _day_of_maintenance(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The customer table after all of the day's requests, and what each request did.
 
     The new version and one status row per request are written side by
     side; both are deterministic, so a rerun after a stop writes the same.
@@ -323,8 +323,17 @@ def apply_account_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     # Two independent jobs over the same inputs, submitted together.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        written = dict(zip(outputs, pool.map(lambda n: storage.write_version(outputs[n], f"{folder}/{n}"), outputs)))
-    return written["customer"]
+        return dict(zip(outputs, pool.map(lambda n: storage.write_version(outputs[n], f"{folder}/{n}"), outputs)))
+
+
+def apply_account_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer table after all of the day's requests in one global order."""
+    return _day_of_maintenance(spark, data_dir)["customer"]
+
+
+def apply_account_maintenance_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the day's requests did, as calls one after the other would report it."""
+    return _day_of_maintenance(spark, data_dir)["status"].select("REQUEST_ID", "MESSAGE", "ROWS_REMOVED")
 
 
 # ---------------------------------------------------------------------------
@@ -337,6 +346,11 @@ def branch_month_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.branch_month_ranking(_credit(spark, data_dir), _branch(spark, data_dir))
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated versions of every customer's card record, from the customer file and later deliveries."""
+    return history.customer_history(tables.cardholders(spark, data_dir), _ingest(spark, data_dir, "customer"))
+
+
 def customer_spend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CUST_SSN: count, total and mean value, first and last date, cards used."""
     return analytics.customer_spend_profile(_credit(spark, data_dir))
@@ -630,5 +644,11 @@ def export_curated_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_credit_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database transaction table, read in parallel ranges of TRANSACTION_ID."""
-    return export.read_credit_from_database(spark)
+    return export.read_from_database(spark, "credit")
+
+
+def main_branch_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's most used branch, from the three database tables."""
+    credit, branch, customer = (export.read_from_database(spark, x) for x in ("credit", "branch", "customer"))
+    return analytics.main_branch_by_customer(credit, branch, customer)
 

@@ -363,3 +363,47 @@ def customer_retention(card_txns: DataFrame) -> DataFrame:
         found.alias("ACTIVE_CUSTOMERS"),
         (found / F.col("COHORT_SIZE")).alias("RETENTION"),
     )
+
+
+def main_branch_by_customer(credit: DataFrame, branch: DataFrame, customer: DataFrame) -> DataFrame:
+    """Per SSN, the known branch with most of its cards' transactions, and whether that lies in a home state.
+
+    The lowest code wins a tie.  Transactions are counted per card and branch
+    before the customers join, so repeated customer rows add nothing.
+    """
+    used = (
+        credit.join(branch.select("BRANCH_CODE"), "BRANCH_CODE", "left_semi")
+        .groupBy("CREDIT_CARD_NO", "BRANCH_CODE")
+        .agg(F.count(F.lit(1)).alias("N"))
+    )
+    holders = customer.where(F.col("SSN").isNotNull()).select("SSN", "CREDIT_CARD_NO").distinct()
+    best = F.max(F.struct("N", (-F.col("BRANCH_CODE")).alias("NEG_CODE")))
+    main = (
+        used.join(holders, "CREDIT_CARD_NO")
+        .groupBy("SSN", "BRANCH_CODE")
+        .agg(F.sum("N").alias("N"))
+        .groupBy("SSN")
+        .agg(best.alias("BEST"), F.sum("N").alias("ALL_TXNS"))
+        .select("SSN", (-F.col("BEST.NEG_CODE")).alias("MAIN_BRANCH"), F.col("BEST.N").alias("BRANCH_TXNS"), "ALL_TXNS")
+    )
+    state = lambda column: F.upper(F.trim(column)).alias("STATE")
+    branch_states = branch.select(F.col("BRANCH_CODE").alias("MAIN_BRANCH"), state("BRANCH_STATE")).distinct()
+    at_home = (
+        main.join(branch_states, "MAIN_BRANCH")
+        .join(customer.select("SSN", state("CUST_STATE")), ["SSN", "STATE"], "left_semi")
+        .select("SSN", F.lit(True).alias("HOME"))
+        .distinct()
+    )
+    return (
+        holders.select("SSN")
+        .distinct()
+        .join(main, "SSN", "left")
+        .join(at_home, "SSN", "left")
+        .select(
+            "SSN",
+            "MAIN_BRANCH",
+            F.coalesce("BRANCH_TXNS", F.lit(0)).alias("BRANCH_TXNS"),
+            F.coalesce("ALL_TXNS", F.lit(0)).alias("ALL_TXNS"),
+            F.when(F.col("MAIN_BRANCH").isNotNull(), F.coalesce("HOME", F.lit(False))).alias("IN_HOME_STATE"),
+        )
+    )

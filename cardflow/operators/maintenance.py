@@ -459,7 +459,7 @@ def apply_account_maintenance(
 # Messages of the mixed batch, by request kind.
 PHONE_OR_EDIT_APPLIED = MODIFIED
 PHONE_OR_EDIT_MISSING = MODIFY_MISSING
-ROWS_DELETED = "ROWS DELETED: "
+ROWS_DELETED = "rows removed"
 # Larger than any request id: "never closed".
 _NEVER = 2**63 - 1
 
@@ -471,12 +471,12 @@ def apply_account_maintenance_status(
     account_edits: DataFrame,
     closure_requests: DataFrame,
 ) -> DataFrame:
-    """One status row per request of the mixed batch: REQUEST_ID, REQUEST_KIND, MESSAGE.
+    """One status row per request of the mixed batch: REQUEST_ID, REQUEST_KIND, MESSAGE, ROWS_REMOVED.
 
     * upsert: ``ROW UPDATED`` if a row with its SSN is alive at that moment,
       else ``ROW INSERTED``;
     * phone and edit: applied, or the customer does not exist at that moment;
-    * closure: ``ROWS DELETED: n`` with the number of rows it removes.
+    * closure: ``rows removed``, with their number, which is NULL for other requests.
 
     Whether an SSN is alive at a request comes from the latest upsert before
     it, found with a window over the SSN's requests in order (no pairing of
@@ -555,6 +555,8 @@ def apply_account_maintenance_status(
     ).select(
         "REQUEST_ID",
         F.lit("closure").alias("REQUEST_KIND"),
-        F.concat(F.lit(ROWS_DELETED), F.coalesce(F.col("_N"), F.lit(0)).cast("string")).alias("MESSAGE"),
+        F.lit(ROWS_DELETED).alias("MESSAGE"),
+        F.coalesce(F.col("_N"), F.lit(0)).alias("ROWS_REMOVED"),
     )
-    return upsert_status.unionByName(event_status).unionByName(closure_status)
+    others = upsert_status.unionByName(event_status).withColumn("ROWS_REMOVED", F.lit(None).cast("long"))
+    return others.unionByName(closure_status)

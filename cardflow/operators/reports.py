@@ -18,6 +18,10 @@ each report then shuffles only aggregated rows.  Per-group winners use an
 aggregate of a struct (``max(struct(count, -code))``) rather than a sorted
 window wherever one winner is needed, and a window over already aggregated
 rows where ties must be kept.
+
+The totals, rankings and shares (all but ``top_customers``) also accept the
+daily totals of :func:`daily_totals` in place of ``credit``, with the same
+result, so several reports can share one pass over the transactions.
 """
 
 from __future__ import annotations
@@ -25,15 +29,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.functions import half_up_ratio, money, month_of, name_key
+from cardflow.functions import half_up_ratio, money, month_of, name_key, ticks, ticks_to_money
 
 # Name under which the monthly type-share report is readable from SQL.
 TYPE_SHARE_VIEW = "GetTransactionTypePercentageByMonth"
 
 
+# What daily totals add up: transactions, those with a value, and the value in ticks.
+MEASURES = ["TRANSACTIONS", "VALUED", "TICKS"]
+
+
+def _measured(credit: DataFrame) -> DataFrame:
+    """``credit`` with the :data:`MEASURES` of each row; daily totals have them already."""
+    if set(MEASURES) <= set(credit.columns):
+        return credit
+    return credit.withColumns(
+        {
+            "TRANSACTIONS": F.lit(1),
+            "VALUED": F.col("TRANSACTION_VALUE").isNotNull().cast("int"),
+            "TICKS": ticks("TRANSACTION_VALUE"),
+        }
+    )
+
+
+def daily_totals(credit: DataFrame) -> DataFrame:
+    """One row per branch, day and type with the sums of the :data:`MEASURES`."""
+    sums = [F.sum(x).alias(x) for x in MEASURES]
+    return _measured(credit).groupBy("BRANCH_CODE", "TIMEID", "TRANSACTION_TYPE").agg(*sums)
+
+
+def _transactions() -> Column:
+    return F.sum("TRANSACTIONS")
+
+
+def _typed_transactions() -> Column:
+    return F.sum(F.when(F.col("TRANSACTION_TYPE").isNotNull(), F.col("TRANSACTIONS")).otherwise(0))
+
+
+def _value() -> Column:
+    return ticks_to_money(F.sum("TICKS"))
+
+
 def _with_branch(credit: DataFrame, branch: DataFrame, *branch_columns: str) -> DataFrame:
     """Transactions paired with every branch row of the same code."""
-    return credit.join(branch.select("BRANCH_CODE", *branch_columns), "BRANCH_CODE", "inner")
+    return _measured(credit).join(branch.select("BRANCH_CODE", *branch_columns), "BRANCH_CODE", "inner")
 
 
 def _type_matches(txn_type: str, exact: bool = False) -> Column:
@@ -94,26 +133,26 @@ def transactions_of_type(credit: DataFrame, txn_type: str = "Bills", exact: bool
 
 def totals_by_type(credit: DataFrame) -> DataFrame:
     """Count of non-NULL types and total value per exact transaction type."""
-    return credit.groupBy("TRANSACTION_TYPE").agg(
-        F.count("TRANSACTION_TYPE").alias("Transaction_count"),
-        money("TRANSACTION_VALUE").alias("Transaction_Sum"),
+    return _measured(credit).groupBy("TRANSACTION_TYPE").agg(
+        _typed_transactions().alias("Transaction_count"),
+        _value().alias("Transaction_Sum"),
     )
 
 
 def totals_by_branch_state(credit: DataFrame, branch: DataFrame) -> DataFrame:
     """Count of non-NULL types and total value per branch state."""
-    pairs = _with_branch(credit.select("BRANCH_CODE", "TRANSACTION_TYPE", "TRANSACTION_VALUE"), branch, "BRANCH_STATE")
-    return pairs.groupBy("BRANCH_STATE").agg(
-        F.count("TRANSACTION_TYPE").alias("Total_Transactions"),
-        money("TRANSACTION_VALUE").alias("Total_Values"),
+    return _with_branch(credit, branch, "BRANCH_STATE").groupBy("BRANCH_STATE").agg(
+        _typed_transactions().alias("Total_Transactions"),
+        _value().alias("Total_Values"),
     )
 
 
 def type_frequency(credit: DataFrame) -> DataFrame:
     """Types ranked by how many of their transactions carry a value."""
     return (
-        credit.groupBy("TRANSACTION_TYPE")
-        .agg(F.count("TRANSACTION_VALUE").alias("TRANSACTION_COUNT"))
+        _measured(credit)
+        .groupBy("TRANSACTION_TYPE")
+        .agg(F.sum("VALUED").alias("TRANSACTION_COUNT"))
         .orderBy(F.desc("TRANSACTION_COUNT"), F.asc_nulls_first("TRANSACTION_TYPE"))
     )
 
@@ -144,8 +183,9 @@ def top_customers(credit: DataFrame, n: int = 10) -> DataFrame:
 def months_by_value(credit: DataFrame, n: int | None = None) -> DataFrame:
     """Calendar months (years pooled) by total value; the first ``n`` if given."""
     ranked = (
-        credit.groupBy(month_of("TIMEID").alias("MONTH"))
-        .agg(money("TRANSACTION_VALUE").alias("Transaction_Amount"))
+        _measured(credit)
+        .groupBy(month_of("TIMEID").alias("MONTH"))
+        .agg(_value().alias("Transaction_Amount"))
         .orderBy(F.desc_nulls_last("Transaction_Amount"), F.asc_nulls_first("MONTH"))
     )
     return ranked if n is None else ranked.limit(n)
@@ -155,11 +195,10 @@ def branches_by_type_value(
     credit: DataFrame, branch: DataFrame, txn_type: str = "Healthcare", n: int | None = None, exact: bool = False
 ) -> DataFrame:
     """Branches ranked by total value of one transaction type."""
-    matching = credit.where(_type_matches(txn_type, exact)).select("BRANCH_CODE", "TRANSACTION_VALUE")
     ranked = (
-        _with_branch(matching, branch)
+        _with_branch(credit.where(_type_matches(txn_type, exact)), branch)
         .groupBy(F.col("BRANCH_CODE").alias("Branch_Code"))
-        .agg(money("TRANSACTION_VALUE").alias("Transaction_Amount"))
+        .agg(_value().alias("Transaction_Amount"))
         .orderBy(F.desc_nulls_last("Transaction_Amount"), F.asc("Branch_Code"))
     )
     return ranked if n is None else ranked.limit(n)
@@ -172,8 +211,8 @@ def busiest_branch_per_day(credit: DataFrame, branch: DataFrame) -> DataFrame:
     ``max(struct(count, -code))``, a hash aggregate with map-side partial
     results instead of a sort of every day's rows.
     """
-    pairs = _with_branch(credit.select("BRANCH_CODE", "TIMEID").where(F.col("TIMEID").isNotNull()), branch)
-    counts = pairs.groupBy("TIMEID", "BRANCH_CODE").agg(F.count(F.lit(1)).alias("N"))
+    pairs = _with_branch(credit.where(F.col("TIMEID").isNotNull()), branch)
+    counts = pairs.groupBy("TIMEID", "BRANCH_CODE").agg(_transactions().alias("N"))
     best = counts.groupBy("TIMEID").agg(F.max(F.struct(F.col("N"), (-F.col("BRANCH_CODE")).alias("NEG_CODE"))).alias("B"))
     return best.select(
         (-F.col("B.NEG_CODE")).alias("BRANCH_CODE"),
@@ -185,9 +224,9 @@ def busiest_branch_per_day(credit: DataFrame, branch: DataFrame) -> DataFrame:
 def transactions_per_branch(credit: DataFrame, branch: DataFrame) -> DataFrame:
     """Transactions per known branch, fewest first, then by code."""
     return (
-        _with_branch(credit.select("BRANCH_CODE"), branch)
+        _with_branch(credit, branch)
         .groupBy(F.col("BRANCH_CODE").alias("BRANCH"))
-        .agg(F.count(F.lit(1)).alias("TRANSACTION_COUNT"))
+        .agg(_transactions().alias("TRANSACTION_COUNT"))
         .orderBy(F.asc("TRANSACTION_COUNT"), F.asc("BRANCH"))
     )
 
@@ -199,14 +238,14 @@ def type_popularity(credit: DataFrame, branch: DataFrame, distinct_branches: boo
     NUMBER_OF_BRANCHES; ``distinct_branches=True`` counts distinct branch
     codes instead, as its comment intends.
     """
-    pairs = _with_branch(credit.select("BRANCH_CODE", "TRANSACTION_TYPE"), branch)
+    pairs = _with_branch(credit, branch)
     if distinct_branches:
         # Distinct (type, code) pairs first: a small aggregate, then a count.
         measure = pairs.select("TRANSACTION_TYPE", "BRANCH_CODE").distinct().groupBy("TRANSACTION_TYPE").agg(
             F.count(F.lit(1)).alias("NUMBER_OF_BRANCHES")
         )
     else:
-        measure = pairs.groupBy("TRANSACTION_TYPE").agg(F.count(F.lit(1)).alias("NUMBER_OF_BRANCHES"))
+        measure = pairs.groupBy("TRANSACTION_TYPE").agg(_transactions().alias("NUMBER_OF_BRANCHES"))
     return measure.orderBy(F.desc("NUMBER_OF_BRANCHES"), F.asc_nulls_first("TRANSACTION_TYPE"))
 
 
@@ -218,14 +257,14 @@ def months_for_type(
     ``by="count"`` (the legacy query) counts them; ``by="value"`` (its
     comment's intent) ranks by their total value.
     """
-    matching = credit.where(_type_matches(txn_type, exact)).select("BRANCH_CODE", "TIMEID", "TRANSACTION_VALUE")
+    matching = credit.where(_type_matches(txn_type, exact))
     grouped = _with_branch(matching, branch).groupBy(month_of("TIMEID").alias("MONTH"))
     if by == "count":
-        return grouped.agg(F.count(F.lit(1)).alias("TRANSACTION_COUNT")).orderBy(
+        return grouped.agg(_transactions().alias("TRANSACTION_COUNT")).orderBy(
             F.desc("TRANSACTION_COUNT"), F.asc_nulls_first("MONTH")
         )
     if by == "value":
-        return grouped.agg(money("TRANSACTION_VALUE").alias("Transaction_Amount")).orderBy(
+        return grouped.agg(_value().alias("Transaction_Amount")).orderBy(
             F.desc_nulls_last("Transaction_Amount"), F.asc_nulls_first("MONTH")
         )
     raise ValueError(f"by must be 'count' or 'value', not {by!r}")
@@ -247,9 +286,10 @@ def type_share_by_month(credit: DataFrame) -> DataFrame:
     over the already aggregated (month, type) counts.
     """
     counts = (
-        credit.where(F.col("TIMEID").isNotNull())
+        _measured(credit)
+        .where(F.col("TIMEID").isNotNull())
         .groupBy(month_of("TIMEID").alias("MONTH"), "TRANSACTION_TYPE")
-        .agg(F.count(F.lit(1)).alias("TOTAL_COUNT"))
+        .agg(_transactions().alias("TOTAL_COUNT"))
     )
     month_total = F.sum("TOTAL_COUNT").over(Window.partitionBy("MONTH"))
     return counts.select(
@@ -269,8 +309,8 @@ def type_share_by_month_view(credit: DataFrame, name: str = TYPE_SHARE_VIEW) ->
 
 
 def _type_counts_by(credit: DataFrame, branch: DataFrame, group: str, group_expr: Column) -> DataFrame:
-    pairs = _with_branch(credit.select("BRANCH_CODE", "TRANSACTION_TYPE", "TIMEID"), branch, "BRANCH_STATE")
-    return pairs.groupBy(group_expr.alias(group), "TRANSACTION_TYPE").agg(F.count(F.lit(1)).alias("N"))
+    pairs = _with_branch(credit, branch, "BRANCH_STATE")
+    return pairs.groupBy(group_expr.alias(group), "TRANSACTION_TYPE").agg(_transactions().alias("N"))
 
 
 def _extreme_types_by_state(credit: DataFrame, branch: DataFrame, largest: bool) -> DataFrame:

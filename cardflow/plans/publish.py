@@ -4,6 +4,7 @@ The job curates the raw tables into a new snapshot, runs every standard
 report with its default parameters on that snapshot and writes each report
 to its own folder of one run::
 
+    daily_totals/run=<id>/    totals by branch, day and type, which most reports read
     run=<id>/<REPORT_NAME>/
     _runs/commit=<id>/        the commit record, written last
 
@@ -23,12 +24,16 @@ from pyspark.sql import functions as F
 
 from cardflow.operators import reports
 from cardflow.plans.curate import curate_snapshot, read_curated
+from cardflow.plans.storage import write_version
 
 Report = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
 # Reports written at the same time.
 CONCURRENT_JOBS = 4
 
+# Reports that need the transactions themselves, not their daily totals.
+FROM_TRANSACTIONS = {"top_customers"}
+
 # The standard reports with their default parameters, as (credit, branch, customer) -> DataFrame.
 STANDARD_REPORTS: dict[str, Report] = {
     "totals_by_type": lambda credit, branch, customer: reports.totals_by_type(credit),
@@ -57,10 +62,12 @@ def publish_reports(cardholders: DataFrame, branches: DataFrame, card_txns: Data
     branch = read_curated(spark, snapshot_dir, "branch")
     customer = read_curated(spark, snapshot_dir, "customer")
     run = f"r{uuid.uuid4().hex}"
+    daily = write_version(reports.daily_totals(credit), f"{root}/daily_totals/run={run}")
 
     def write(name: str) -> tuple[str, int]:
         path = f"{root}/run={run}/{name}"
-        STANDARD_REPORTS[name](credit, branch, customer).write.mode("errorifexists").parquet(path)
+        source = credit if name in FROM_TRANSACTIONS else daily
+        STANDARD_REPORTS[name](source, branch, customer).write.mode("errorifexists").parquet(path)
         return name, spark.read.parquet(path).count()
 
     # The reports are independent jobs; submitting them together lets the

@@ -1,7 +1,7 @@
 """Comparing a Spark result with rows computed independently.
 
-Results are compared as bags (multisets) of rows: order is ignored, repeats
-count.  Doubles compare with a small relative tolerance, timestamps as UTC
+Results are compared as bags (multisets) of rows: repeats count, and order
+only where the statement's result is ordered.  Doubles compare with a small relative tolerance, timestamps as UTC
 instants.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -75,3 +76,10 @@ def assert_same_bag(actual_df, sql: str, data_dir: str) -> None:
         missing = list((e - a).items())[:5]
         extra = list((a - e).items())[:5]
         raise AssertionError(f"rows differ: {sum(a.values())} vs {sum(e.values())}; missing {missing}; extra {extra}")
+    if clause := re.findall(r"^ORDER BY.*(?:\n.*)*", sql, re.M):
+        # Rows that tie in the columns of the clause may stand in any order.
+        named = {x.lower() for x in re.findall(r"\w+", clause[-1])}
+        keys = [i for i, c in enumerate(e_cols) if c.lower() in named]
+        assert keys, "the statement orders by no column of its result"
+        in_order = lambda rows: [[_norm(r[i]) for i in keys] for r in rows]
+        assert in_order(a_rows) == in_order(e_rows), "rows in another order"

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardflow import entrypoints
+from cardflow.operators import reports
 from cardflow.plans import merge, publish
 from cardflow.reference_sql import reference_sql
 from cardflow.session import job_dir
@@ -55,6 +56,14 @@ def test_published_reports_are_replaced(spark, tiny_dir):
     assert latest.count() > 0 and latest.inputFiles() != before
 
 
+def test_reports_from_daily_totals_equal_those_from_transactions(spark, odd_dir):
+    credit, branch = entrypoints._credit(spark, odd_dir), entrypoints._branch(spark, odd_dir)
+    daily = reports.daily_totals(credit)
+    for name in set(publish.STANDARD_REPORTS) - publish.FROM_TRANSACTIONS - {"customers_by_state"}:
+        expected, got = (publish.STANDARD_REPORTS[name](x, branch, None).collect() for x in (credit, daily))
+        assert normalise(map(tuple, got)) == normalise(map(tuple, expected)), name
+
+
 def test_totals_equal_a_recount_when_one_month_has_new_records(spark, small_dir):
     credit, new = entrypoints._merge_inputs(spark, small_dir)
     new = new.where(F.col("TIMEID").startswith("201803"))

@@ -41,7 +41,7 @@ def replay(customers, upserts, phones, edits, closures):
 
 
 def replay_with_status(customers, upserts, phones, edits, closures):
-    """The replayed table and each request's (REQUEST_ID, kind, message)."""
+    """The replayed table and each request's (REQUEST_ID, kind, message, rows removed)."""
     statuses = []
     rows = [dict(r) for r in customers]
     events = (
@@ -54,7 +54,7 @@ def replay_with_status(customers, upserts, phones, edits, closures):
         ssn = req.get("SSN")
         if kind == "U":
             hits = [r for r in rows if ssn is not None and r["SSN"] == ssn]
-            statuses.append((req["REQUEST_ID"], "upsert", "ROW UPDATED" if hits else "ROW INSERTED"))
+            statuses.append((req["REQUEST_ID"], "upsert", "ROW UPDATED" if hits else "ROW INSERTED", None))
             for r in hits:
                 r.update({c: req[c] for c in UPSERT_COLUMNS})
             if not hits:
@@ -64,7 +64,7 @@ def replay_with_status(customers, upserts, phones, edits, closures):
         elif kind in "PE":
             found = any(ssn is not None and r["SSN"] == ssn for r in rows)
             message = "Account details updated successfully" if found else "Customer does not exist"
-            statuses.append((req["REQUEST_ID"], "phone" if kind == "P" else "edit", message))
+            statuses.append((req["REQUEST_ID"], "phone" if kind == "P" else "edit", message, None))
             for r in rows:
                 if ssn is not None and r["SSN"] == ssn:
                     r["CUST_PHONE"] = req["CUST_PHONE"]
@@ -75,7 +75,7 @@ def replay_with_status(customers, upserts, phones, edits, closures):
             before = len(rows)
             if k is not None:
                 rows = [r for r in rows if _key(r["FIRST_NAME"]) != k]
-            statuses.append((req["REQUEST_ID"], "closure", f"ROWS DELETED: {before - len(rows)}"))
+            statuses.append((req["REQUEST_ID"], "closure", "rows removed", before - len(rows)))
     return [tuple(r[c] for c in CUSTOMER_COLUMNS) for r in rows], statuses
 
 
