@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardflow import session
 from cardflow.operators import analytics, approx, cleaning, history, identity, maintenance, quality, reports, segments
-from cardflow.plans import curate, export, load, merge, publish, storage
+from cardflow.plans import curate, export, load, merge, publish, refresh, storage
 from cardflow.sources import tables
 from cardflow.streaming import jobs as streaming_jobs
 from cardflow.streaming import sinks
@@ -552,6 +552,19 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_from_json_files(spark: SparkSession, data_dir: str, json_dir: str | None = None) -> DataFrame:
+    """Bring the curated tables up to date from the .json files in ``json_dir``; spend between states.
+
+    The files are looked for in ``delivered`` below the data folder unless
+    another folder is given.
+    """
+    folder = json_dir or f"{data_dir}/delivered"
+    raw = tables.cardholders(spark, data_dir), tables.branches(spark, data_dir), tables.card_txns(spark, data_dir)
+    snapshot = refresh.refresh_from_json_files(spark, folder, *raw, session.job_dir(spark, "refreshed", folder))
+    credit, branch, customer = (curate.read_curated(spark, snapshot, x) for x in ("credit", "branch", "customer"))
+    return analytics.spend_between_states(credit, branch, customer)
+
+
 def _merge_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return _credit(spark, data_dir), merge.new_credit_records(_ingest(spark, data_dir, "credit"))
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.functions import ticks, ticks_to_money, event_date, exact_sum, half_up_ratio, money, month_of, year_month_of
+from cardflow.functions import event_date, exact_sum, half_up_ratio, money, month_of, ticks, ticks_to_money, year_month_of
 from cardflow.plans.storage import written_once
 
 
@@ -407,3 +407,24 @@ def main_branch_by_customer(credit: DataFrame, branch: DataFrame, customer: Data
             F.when(F.col("MAIN_BRANCH").isNotNull(), F.coalesce("HOME", F.lit(False))).alias("IN_HOME_STATE"),
         )
     )
+
+
+def spend_between_states(credit: DataFrame, branch: DataFrame, customer: DataFrame) -> DataFrame:
+    """Transactions and their value per customer state and branch state, whatever their case and outer spaces.
+
+    A transaction counts once in each pair of its card's and its branch's
+    states.  The transactions are added up by card and branch before either join.
+    """
+    state = lambda column: F.upper(F.trim(column)).alias(column)
+    sums = [F.sum("TXN_COUNT").alias("TXN_COUNT"), F.sum("TICKS").alias("TICKS")]
+    return (
+        credit.groupBy("CREDIT_CARD_NO", "BRANCH_CODE")
+        .agg(F.count(F.lit(1)).alias("TXN_COUNT"), exact_sum("TRANSACTION_VALUE").alias("TICKS"))
+        .join(branch.select("BRANCH_CODE", state("BRANCH_STATE")).distinct(), "BRANCH_CODE")
+        .groupBy("CREDIT_CARD_NO", "BRANCH_STATE")
+        .agg(*sums)
+        .join(customer.select("CREDIT_CARD_NO", state("CUST_STATE")).distinct(), "CREDIT_CARD_NO")
+        .groupBy("CUST_STATE", "BRANCH_STATE")
+        .agg(*sums)
+        .select("CUST_STATE", "BRANCH_STATE", "TXN_COUNT", ticks_to_money("TICKS").alias("TOTAL_VALUE"))
+    )

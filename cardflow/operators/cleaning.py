@@ -119,6 +119,11 @@ def clean_customers(cardholders: DataFrame) -> DataFrame:
     return build_street_address(format_customer_phone(frame)).select(*CUSTOMER_COLUMNS)
 
 
+def fitting_customers(cardholders: DataFrame) -> DataFrame:
+    """Raw customers within the curated length limits, with all their columns."""
+    return _curated_customer_frame(cardholders).where(F.col("REJECT_REASON").isNull()).select(*cardholders.columns)
+
+
 def rejected_customers(cardholders: DataFrame) -> DataFrame:
     """Raw customers that break a curated length limit: the raw row and the reason."""
     frame = _curated_customer_frame(cardholders)

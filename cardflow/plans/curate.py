@@ -28,27 +28,34 @@ def curate_snapshot(
     cardholders: DataFrame, branches: DataFrame, card_txns: DataFrame, root: str
 ) -> tuple[str, DataFrame]:
     """Write one committed snapshot; return its folder and the per-table summary."""
-    spark = cardholders.sparkSession
-    snapshot = f"s{uuid.uuid4().hex}"
-    base = f"{root}/snapshot={snapshot}"
     outputs = {
         "customer": cleaning.clean_customers(cardholders),
         "branch": cleaning.clean_branches(branches),
         "credit": cleaning.clean_credit(card_txns),
         "customer_quarantine": cleaning.rejected_customers(cardholders),
     }
+    return write_snapshot(outputs, root)
+
+
+def write_snapshot(outputs: dict[str, DataFrame], root: str, source: str = "") -> tuple[str, DataFrame]:
+    """Commit the curated tables and their ``<table>_quarantine`` as one snapshot; ``source`` says what it was made from."""
+    spark = outputs["credit"].sparkSession
+    snapshot = f"s{uuid.uuid4().hex}"
+    base = f"{root}/snapshot={snapshot}"
 
     def write(name: str) -> tuple[str, int]:
         outputs[name].write.mode("errorifexists").parquet(f"{base}/{name}")
         # The count of written Parquet files comes from their footers, not a scan.
         return name, spark.read.parquet(f"{base}/{name}").count()
 
-    # The four writes are independent jobs and run side by side.
+    # The writes are independent jobs and run side by side.
     with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
         counts = dict(pool.map(write, outputs))
-    rows = [(name, counts[name], counts["customer_quarantine"] if name == "customer" else 0) for name in TABLES]
+    rows = [(name, counts[name], counts.get(f"{name}_quarantine", 0)) for name in TABLES]
     summary = spark.createDataFrame(rows, "TABLE_NAME string, ROWS bigint, QUARANTINED bigint")
-    record = summary.withColumn("SNAPSHOT", F.lit(snapshot)).withColumn("COMMITTED_AT", F.current_timestamp())
+    record = summary.withColumns(
+        {"SNAPSHOT": F.lit(snapshot), "SOURCE": F.lit(source), "COMMITTED_AT": F.current_timestamp()}
+    )
     # One file, so the commit record appears whole or not at all.
     record.coalesce(1).write.mode(
         "errorifexists"
@@ -65,13 +72,13 @@ def curate_star_schema(cardholders: DataFrame, branches: DataFrame, card_txns: D
     return curate_snapshot(cardholders, branches, card_txns, root)[1]
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Folder of the most recently committed snapshot, or None."""
+def latest_snapshot(spark: SparkSession, root: str, source: str = "") -> str | None:
+    """Folder of the most recently committed snapshot made from ``source``, or None."""
     try:
         log = spark.read.parquet(f"{root}/_snapshots")
     except AnalysisException:
         return None
-    row = log.orderBy(F.desc("COMMITTED_AT")).select("SNAPSHOT").first()
+    row = log.where(F.col("SOURCE") == source).orderBy(F.desc("COMMITTED_AT")).select("SNAPSHOT").first()
     return None if row is None else f"{root}/snapshot={row['SNAPSHOT']}"
 
 

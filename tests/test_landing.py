@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from cardflow.sources import landing
+import tempfile
+from pathlib import Path
+
+from cardflow import entrypoints
+from cardflow.plans import load
+from cardflow.session import job_dir
+from cardflow.sources import json_files, landing
 
 FILE = "p000/cdw_sapp_branch_20190102.json"
 LINES = [
@@ -43,3 +49,32 @@ def test_line_verdicts(spark):
 def test_other_kinds_are_not_parsed(spark):
     lines = spark.createDataFrame([("p000/cdw_sapp_credit_1.json", 1, "{}")], "FILE_NAME string, LINE_NO bigint, LINE string")
     assert landing.parse_lines(lines, "branch").count() == 0
+
+
+def test_json_files_are_loaded_once(spark, tiny_dir):
+    """Made-up branch files: a bad line, a branch sent twice and one without a code."""
+    folder = tempfile.mkdtemp(prefix="delivered-")
+    Path(folder, "p0").mkdir()
+    Path(folder, "p0/cdw_sapp_branch_1.json").write_text('{"BRANCH_CODE":1,"BRANCH_STATE":"XX"}\r\nbad\n{"BRANCH_CODE":1,"BRANCH_STATE":"YY"}\n')
+    first = entrypoints.refresh_from_json_files(spark, tiny_dir, folder)
+    again = entrypoints.refresh_from_json_files(spark, tiny_dir, folder)
+    assert sorted(first.inputFiles()) == sorted(again.inputFiles())
+    assert first.where("BRANCH_STATE = 'YY'").count() > 0 and first.where("BRANCH_STATE = 'XX'").count() == 0
+    Path(folder, "cdw_sapp_branch_2.json").write_text('{"BRANCH_STATE":"ZZ"}\n{"BRANCH_CODE":1,"BRANCH_STATE":" xx "}')
+    last = entrypoints.refresh_from_json_files(spark, tiny_dir, folder)
+    bad = load.read_quarantine(spark, job_dir(spark, "refreshed", folder) + "/warehouse", "branch").collect()
+    assert [(r.LINE_NO, r.LINE) for r in bad] == [(2, "bad")]
+    assert {r.BRANCH_STATE for r in last.collect()} & {"XX", "YY", "ZZ"} == {"YY"}  # p0/... is the greater name
+
+
+def test_lines_of_files_read_in_blocks_are_numbered(spark):
+    folder = tempfile.mkdtemp(prefix="delivered-")
+    for name in "ab":
+        Path(folder, f"{name}.json").write_text("".join(f"{name}{i}\n" for i in range(1, 5001)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = json_files.numbered_lines(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(lines) == 10_000 and all(r.LINE == f"{r.FILE_NAME[-6]}{r.LINE_NO}" for r in lines)
