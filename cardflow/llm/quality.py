@@ -5,10 +5,14 @@ and repeated word windows.  Fixed rules reject what is too short or mostly
 repeats.  The other measures are taken as shares, and each language and
 source has its own upper limits:
 
-* a quantile sketch per language and source, merged per language for sources
-  with few documents, gives the group's median and upper quartile;
+* a quantile sketch per language and source gives the group's median and upper
+  quartile, the latter read lower the fewer documents there are, so that a few
+  odd ones do not widen the limit;
 * the limit lies several quartile distances above the median, and never
-  below what plainly clean texts reach, so a uniform group loses nothing.
+  below what plainly clean texts reach, so a uniform group loses nothing;
+* the sketches merged per language give a limit in the same way.  Where it is
+  higher it raises the group's own one, by less the more documents the group
+  has, so a source is judged alike at every size.
 
 The limits, one row per language and source, are joined to the measured
 documents, which are then filtered.
@@ -29,8 +33,8 @@ from cardflow.llm.words import bound, words
 
 MIN_WORDS = 50
 MAX_REPEAT_SHARE = 0.5
-# Sources with fewer measured documents use the limits of their language.
-MIN_GROUP = 200
+# With so many measured documents, a source's limit rises half way to a higher one of its language.
+HALF_WAY = 200
 SPREADS = 8
 # Per share: an upper limit that clean texts stay below, and the least distance that counts as a spread.
 CLEAN = {"symbol_share": (0.05, 0.005), "dup_line_share": (0.3, 0.02), "word_length": (15.0, 0.5)}
@@ -119,13 +123,19 @@ def _judged(measured: DataFrame) -> DataFrame:
     judged = measured.withColumn("base_failed", failed)
     passed = judged.where(~failed).withColumns(shares)
     sketches = passed.groupBy("lang", "source").agg(F.count("*").alias("docs"), *[F.kll_sketch_agg_double(x).alias(x) for x in CLEAN])
-    merged = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(x).alias(f"all_{x}") for x in CLEAN])
+    merged = sketches.groupBy("lang").agg(F.sum("docs").alias("all_docs"), *[F.kll_merge_agg_double(x).alias(f"all_{x}") for x in CLEAN])
+
+    def own_limit(sketch: str, docs: str, least: float) -> Column:
+        # From the median to the upper quartile in steps of a hundredth; the quartile is read its standard error lower.
+        quantiles = F.kll_sketch_get_quantile_double(sketch, F.array(*[F.lit(x / 100) for x in range(50, 76)]))
+        step = F.floor(25 - 100 * F.sqrt(0.75 * 0.25 / F.col(docs))).cast("int")
+        median, upper = quantiles[0], F.get(quantiles, F.greatest(F.lit(0), step))
+        return median + SPREADS * F.greatest(upper - median, F.lit(least))
 
     def limit(share: str) -> Column:
         clean, least = CLEAN[share]
-        sketch = F.when(F.col("docs") >= MIN_GROUP, F.col(share)).otherwise(F.col(f"all_{share}"))
-        median, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return F.greatest(F.lit(clean), median + SPREADS * F.greatest(upper - median, F.lit(least)))
+        own, whole = own_limit(share, "docs", least), own_limit(f"all_{share}", "all_docs", least)
+        return F.greatest(F.lit(clean), own + F.greatest(F.lit(0.0), whole - own) * HALF_WAY / (HALF_WAY + F.col("docs")))
 
     same = lambda a, b: F.col(a).eqNullSafe(F.col(b))
     limits = (

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -165,6 +166,18 @@ def test_quality_measures_equal_brute_force(spark, none):
     assert quality.judge_documents(none).count() == 0
 
 
+@pytest.mark.parametrize("size", [3, 40, 199, 200])
+def test_small_sources_of_tables_keep_their_documents(spark, size):
+    """A source whose clean texts hold many symbols, beside a large one of prose; two made-up junk texts in a small source."""
+    prose = [(i, t, "xx", "prose") for i, t in enumerate(invented(600))]
+    tables = [(1000 + i, re.sub(r"(\w+ \w+) ", r"\1 | ", t), "xx", "tables") for i, t in enumerate(invented(size, 3))]
+    mixed = [(2000 + i, t if i < 4 else t.replace(" ", "## "), "xx", "mixed") for i, t in enumerate(invented(6, 4))]
+    docs = spark.createDataFrame(prose + tables + mixed, "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r for r in quality.judge_documents(docs).where("not base_failed").collect()}
+    assert all(r.n_symbols > 0.06 * r.word_chars for i, r in found.items() if 1000 <= i < 2000)
+    assert {i for i, r in found.items() if not r.kept} == {2004, 2005}
+
+
 def test_pieces_hold_every_token_once(docs, none, rows):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
