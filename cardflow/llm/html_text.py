@@ -36,11 +36,16 @@ HIDDEN_TAGS = frozenset("head title script style noscript template svg math ifra
 PART_TAGS = frozenset("article aside body details dialog div footer form header li main menu nav ol section table td ul".split())
 MAIN_TAGS = frozenset(["article", "main"])
 OTHER_TAGS = frozenset("aside dialog footer form menu nav".split())
-OTHER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|nav\w*|newsletter"
-    r"|notice|pagination|popup|promo\w*|recommend\w*|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe"
-    r"|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+# Elements that hold the whole page or its text, whatever they are called.
+WHOLE_TAGS = frozenset(["article", "body", "main"])
+OTHER_WORD = (
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|nav[a-z]*|newsletter"
+    r"|notice|pagination|popup|promo[a-z]*|recommend[a-z]*|related|replies|share|sharing|sidebar|signup|social|sponsor[a-z]*"
+    r"|subscribe|toolbar|widget)"
+)
+# A whole name, as "site-footer" or "related-posts"; "has-sidebar" tells of the page, not of the part.
+OTHER_NAME = re.compile(
+    rf"(?:(?:bottom|main|site|top)[_-])?{OTHER_WORD}(?:[_-](?:{OTHER_WORD}|area|articles?|bar|box|buttons?|form|items?|links?|lists?|posts?))*", re.I
 )
 FEATURES = [
     "in_other_part", "in_article", "words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after"
@@ -84,8 +89,8 @@ class BlockReader(HTMLParser):
             self.end_block()
         if tag in PART_TAGS:
             _, article, other = self.open[-1] if self.open else ("", False, False)
-            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            other = other or tag in OTHER_TAGS or (tag == "header" and not article) or bool(names and OTHER_NAMES.search(names))
+            names = [x for k, v in attrs if v and k in ("class", "id", "role") for x in v.split()] if tag not in WHOLE_TAGS else []
+            other = other or tag in OTHER_TAGS or (tag == "header" and not article) or any(map(OTHER_NAME.fullmatch, names))
             self.open.append((tag, article or tag in MAIN_TAGS, other))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

@@ -34,6 +34,24 @@ def test_text_without_an_article_element():
     assert html_text.main_text(html) == "\n".join([prose] * 3)
 
 
+PROSE = "This block of an article has some thirty words and no link at all, so that nothing but the name of a part around it could tell it from the running text of a page."
+
+
+@pytest.mark.parametrize(
+    "opening",
+    ["<body class='single has-sidebar'>", "<body class=sidebar>", "<body><div class='elementor-widget x'>", "<body><main id=share>", "<body><article class=widget>"],
+)
+def test_names_of_the_page_do_not_hide_its_text(opening):
+    html = f"{opening}<p>{PROSE}</p><p>{PROSE}</p><div class='related-posts'>{PROSE}</div><div class='cookie-notice site-footer'>{PROSE}</div>"
+    assert html_text.main_text(html) == f"{PROSE}\n{PROSE}"
+
+
+def test_long_texts_overrule_the_name_of_their_part():
+    long = " ".join([PROSE] * 6)
+    html = f"<div class=widget><p>{long}</p><p>{long}</p></div><div class=widget>{PROSE}</div>"
+    assert html_text.main_text(html) == f"{long}\n{long}"
+
+
 def test_pages_table(spark):
     rows = [(1, None, "x"), (2, "", "y"), (3, list(PAGES)[2], "z")]
     found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()
