@@ -103,10 +103,9 @@ def refresh_monthly_type_totals(previous: DataFrame, merged: DataFrame, months:
 
 
 def changed_months(previous: DataFrame, merged: DataFrame) -> DataFrame:
-    """Year-months whose number of rows is not what the totals say, as after a change outside the merge."""
-    known = previous.groupBy("YEAR_MONTH").agg(F.sum("TXN_COUNT").alias("KNOWN"))
-    found = merged.where(F.col("TIMEID").isNotNull()).groupBy("YEAR_MONTH").agg(F.count("*").alias("FOUND"))
-    return known.join(found, "YEAR_MONTH", "full").where(~F.col("KNOWN").eqNullSafe(F.col("FOUND"))).select("YEAR_MONTH")
+    """Year-months with a type whose count or value is not what the totals say, as after a correction outside the merge."""
+    both = previous.select(*TOTALS_COLUMNS).unionByName(monthly_type_totals(merged))
+    return both.groupBy(*TOTALS_COLUMNS).count().where("count = 1").select("YEAR_MONTH").distinct()
 
 
 def keep_monthly_type_totals(credit: DataFrame, new_records: DataFrame, root: str) -> DataFrame:

@@ -71,3 +71,24 @@ def test_totals_equal_a_recount_when_one_month_has_new_records(spark, small_dir)
     recount = normalise(map(tuple, merge.monthly_type_totals(merge.merge_new_transactions(credit, new)).collect()))
     for _ in range(2):
         assert normalise(map(tuple, merge.keep_monthly_type_totals(credit, new, root).collect())) == recount
+
+
+def test_totals_follow_a_correction_in_a_month_without_new_records(spark, tiny_dir):
+    credit, new = entrypoints._merge_inputs(spark, tiny_dir)
+    new = new.where(F.col("TIMEID").startswith("201803"))
+    root = f"{job_dir(spark, 'tests', tiny_dir)}/{tempfile.mkdtemp(prefix='totals-')[-8:]}"
+    merge.keep_monthly_type_totals(credit, new, root)
+    old = credit.where(F.col("TIMEID").startswith("201807") & F.col("TRANSACTION_VALUE").isNotNull())
+    old = old.join(new, "TRANSACTION_ID", "left_anti").orderBy("TRANSACTION_ID").limit(2)
+    # Made-up corrections: one of the value, one of the type.
+    first = F.col("TRANSACTION_ID") == old.agg(F.min("TRANSACTION_ID")).first()[0]
+    corrected = old.withColumns(
+        {
+            "TRANSACTION_VALUE": F.col("TRANSACTION_VALUE") + F.when(first, 5).otherwise(0),
+            "TRANSACTION_TYPE": F.when(first, F.col("TRANSACTION_TYPE")).otherwise("Corrected"),
+            "RECEIVED_AT": F.lit("2090-01-01").cast("timestamp"),
+        }
+    )
+    credit = credit.unionByName(corrected.select(credit.columns))
+    recount = normalise(map(tuple, merge.monthly_type_totals(merge.merge_new_transactions(credit, new)).collect()))
+    assert normalise(map(tuple, merge.keep_monthly_type_totals(credit, new, root).collect())) == recount
