@@ -14,13 +14,14 @@ tokens go to windows whose lengths are powers of two, which need no padding.
 
 Results for unusual input: null and empty texts are documents of one end
 token; repeated rows are packed one by one; an empty table gives an empty
-result; the names of special tokens in a text are ordinary text; columns
+result; the name of a special token in a text becomes that token; columns
 other than the id and the text are not read.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -38,6 +39,8 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+# Names the tokens that are not merged from bytes.
+TOKENIZER_FILE = "byte_bpe_50k.json"
 # How texts are split before bytes are merged, as published with the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Penalties of a cut, in tokens of padding, and the steps at which cuts inside sentences are offered.
@@ -56,13 +59,15 @@ class Vocabulary:
     def __init__(self, folder: str):
         with open(os.path.join(folder, RANKS_FILE), "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.ends = np.zeros(max(ranks.values()) + 1, bool)
+        with open(os.path.join(folder, TOKENIZER_FILE), encoding="utf-8") as file:
+            special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.ends = np.zeros(self.encoding.max_token_value + 1, bool)
         self.ends[[rank for token, rank in ranks.items() if re.search(rb"[.!?\n]$", token)]] = True
 
     def ids(self, text: str) -> np.ndarray:
         """The text's token ids and the end token."""
-        parts = [self.encoding.encode_to_numpy(x, disallowed_special=()) for x in text_parts(text)]
+        parts = [self.encoding.encode_to_numpy(x, allowed_special="all") for x in text_parts(text)]
         return np.concatenate([*parts, [END_TOKEN]]).astype("<u4")
 
 

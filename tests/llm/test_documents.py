@@ -178,9 +178,10 @@ def test_small_sources_of_tables_keep_their_documents(spark, size):
     assert {i for i, r in found.items() if not r.kept} == {2004, 2005}
 
 
-def test_pieces_hold_every_token_once(docs, none, rows):
+def test_pieces_hold_every_token_once(spark, docs, none, rows):
+    named = [(90 + i, t, *"abcde") for i, t in enumerate(["<|endoftext|>", "ends with <|endoftext|>\n<|endoftext|> or <|endoftext |>."])]
+    docs, rows = docs.union(spark.createDataFrame(named, SCHEMA)), rows + named
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     expected = Counter(tuple([*tokenizer.encode(t or "", add_special_tokens=False).ids, 1]) for _, t, *_ in rows)
     pieces = packing.pack_documents(docs, sequence_tokens=256, with_ids=True).collect()
     by_sequence: dict = {}
