@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm import html_text, language, mixing, packing, quality, sharding, simhash, topk, toxicity, warc
+from cardflow.llm import html_text, jaccard, language, lexical, mixing, packing, quality, sharding, simhash, topk, toxicity, warc
 from cardflow.session import new_run_dir
 
 SHARDS = 24
@@ -101,3 +101,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, table(spark, data_dir, "labels").where(~held_out))
     scored = toxicity.score_toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), model)
     return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their word shingles."""
+    return jaccard.similar_documents(table(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that answer each benchmark item best, to see what a corpus holds of a benchmark."""
+    return lexical.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
