@@ -35,7 +35,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.llm.components import components
@@ -121,9 +121,9 @@ def _name(hashes: np.ndarray) -> int:
 
 def _clusters(rows: DataFrame) -> DataFrame:
     """``set`` and ``cluster`` of all sets that share a key with another one."""
-    keys = rows.select("set", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("set").alias("least"), F.max("set").alias("greatest")).where("least <> greatest")
-    meet = keys.join(shared.select("key", "least"), "key").where("set <> least").select(F.col("set").alias("a"), F.col("least").alias("b"))
+    once = rows.where("n > 0").groupBy("set").agg(F.any_value("keys").alias("keys"))
+    least = F.min("set").over(Window.partitionBy("key"))
+    meet = once.select("set", F.explode("keys").alias("key")).select(F.col("set").alias("a"), least.alias("b")).where("a <> b")
     found = components(meet.distinct())
     return found.select(F.col("node").alias("set"), F.col("root").alias("cluster")).unionByName(
         found.select(F.col("root").alias("set"), F.col("root").alias("cluster")).distinct()
