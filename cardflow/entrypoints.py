@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow import session
-from cardflow.operators import analytics, approx, cleaning, history, identity, maintenance, quality, reports, segments
-from cardflow.plans import curate, export, load, merge, publish, refresh, storage
+from cardflow.operators import (
+    analytics, approx, changes, cleaning, duplicates, history, identity, maintenance, masking, network, patterns, quality, reports, segments,
+)
+from cardflow.plans import compact, curate, export, load, load_database, merge, publish, refresh, storage
 from cardflow.sources import tables
 from cardflow.streaming import jobs as streaming_jobs
 from cardflow.streaming import sinks
@@ -351,6 +353,56 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.customer_history(tables.cardholders(spark, data_dir), _ingest(spark, data_dir, "customer"))
 
 
+def transactions_with_card_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction with the card holder's details as they were on its day."""
+    return history.transactions_with_card_details(tables.card_txns(spark, data_dir), customer_history(spark, data_dir))
+
+
+def customer_master(spark: SparkSession, data_dir: str, now: str | None = None) -> DataFrame:
+    """One up-to-date record per customer from all card records and deliveries."""
+    return history.customer_master(tables.cardholders(spark, data_dir), _ingest(spark, data_dir, "customer"), now)
+
+
+def restated_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's count and value changed after its end."""
+    return analytics.restated_monthly_totals(_credit(spark, data_dir))
+
+
+def frequent_type_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kinds of purchase that often follow each other on a card within a week."""
+    return patterns.frequent_type_sequences(tables.card_txns(spark, data_dir))
+
+
+def branch_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months from which on a branch has a lastingly higher or lower share of the business."""
+    latest = analytics.dedupe_transactions(_credit(spark, data_dir))
+    return patterns.branch_level_changes(latest, tables.branches(spark, data_dir))
+
+
+def branch_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branches by their place in the network of shared customers."""
+    return network.branch_influence(tables.branches(spark, data_dir), tables.card_txns(spark, data_dir))
+
+
+def masked_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions without card numbers and SSNs, written with a customer table that has the same tokens."""
+    folder, secret = session.new_run_dir(spark, "masked"), masking.masking_secret()
+    storage.write_version(masking.masked_customers(_customer(spark, data_dir), secret), f"{folder}/customer")
+    return storage.write_version(masking.masked_transactions(_credit(spark, data_dir), secret), f"{folder}/credit")
+
+
+def customer_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the day's maintenance changed in the customer table, written for other systems to fetch.
+
+    The changes are applied to the old version first, to check that this gives the new one.
+    """
+    before, after = _customer(spark, data_dir), apply_account_maintenance(spark, data_dir)
+    found = storage.write_version(changes.table_changes(before, after, "SSN"), session.new_run_dir(spark, "changes/customer"))
+    if not changes.table_changes(changes.apply_changes(before, found), after, "SSN").isEmpty():
+        raise RuntimeError("the changes do not give the new customer table")
+    return found
+
+
 def customer_spend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CUST_SSN: count, total and mean value, first and last date, cards used."""
     return analytics.customer_spend_profile(_credit(spark, data_dir))
@@ -480,6 +532,12 @@ def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> Da
     return approx.approx_distinct_customers_by_month(_credit(spark, data_dir))
 
 
+def approx_customers_for_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated customers of every period of months, from one stored summary per month."""
+    summaries = approx.monthly_customer_sketches(_credit(spark, data_dir))
+    return approx.approx_customers_for_periods(storage.write_version(summaries, session.new_run_dir(spark, "monthly_customers")))
+
+
 # ---------------------------------------------------------------------------
 # Delivered JSON files
 # ---------------------------------------------------------------------------
@@ -565,6 +623,18 @@ def refresh_from_json_files(spark: SparkSession, data_dir: str, json_dir: str |
     return analytics.spend_between_states(credit, branch, customer)
 
 
+def compact_credit_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold logged value changes into the stored transaction table and merge its small files; the table as readers see it.
+
+    The first run stores the table as daily files with the logged changes beside it.
+    """
+    root = session.job_dir(spark, "credit_table", data_dir)
+    if not compact.is_stored(spark, root):
+        compact.create_table(_credit(spark, data_dir), root, _requests(spark, data_dir, "value_adjustments"))
+    compact.compact_table(spark, root)
+    return compact.read_table(spark, root)
+
+
 def _merge_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return _credit(spark, data_dir), merge.new_credit_records(_ingest(spark, data_dir, "credit"))
 
@@ -572,7 +642,7 @@ def _merge_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 def merge_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated transactions with the delivered credit files upserted by id, as a new version."""
     credit, new_records = _merge_inputs(spark, data_dir)
-    return _new_version(spark, merge.merge_new_transactions(credit, new_records), "credit")
+    return merge.merge_version(new_records, session.new_run_dir(spark, "versions/credit"), credit)
 
 
 def refresh_monthly_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -625,11 +695,28 @@ def stream_daily_branch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of days with many purchases on a card, from the stream."""
+    return streaming_jobs.stream_card_bursts(_txn_stream(spark, data_dir), session.job_dir(spark, "streams/card_bursts", data_dir))
+
+
+def stream_cards_in_two_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards used in several states on one day, from the stream."""
+    return streaming_jobs.stream_cards_in_two_states(
+        _txn_stream(spark, data_dir), tables.branches(spark, data_dir), session.job_dir(spark, "streams/two_states", data_dir)
+    )
+
+
 # ---------------------------------------------------------------------------
 # Identity, segments and forecasts
 # ---------------------------------------------------------------------------
 
 
+def probable_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SSNs that probably belong to one person, by almost equal names and addresses."""
+    return duplicates.probable_duplicate_customers(tables.cardholders(spark, data_dir))
+
+
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """SSNs grouped by shared cards and e-mail addresses, transitively."""
     return identity.customer_identity_clusters(tables.cardholders(spark, data_dir), tables.card_txns(spark, data_dir))
@@ -655,6 +742,15 @@ def export_curated_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.export_curated_to_database(_customer(spark, data_dir), _branch(spark, data_dir), _credit(spark, data_dir))
 
 
+def load_json_into_database(spark: SparkSession, data_dir: str, json_dir: str | None = None) -> DataFrame:
+    """Append the .json files in ``json_dir`` to the database with the columns they have; what the tables then hold.
+
+    The files are looked for in ``delivered`` below the data folder unless
+    another folder is given.
+    """
+    return load_database.load_json_into_database(spark, json_dir or f"{data_dir}/delivered", session.new_run_dir(spark, "database_load"))
+
+
 def read_credit_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database transaction table, read in parallel ranges of TRANSACTION_ID."""
     return export.read_from_database(spark, "credit")

@@ -1,6 +1,7 @@
 """Column expressions shared by the operators."""
 
 from cardflow.functions.columns import (
+    DAY_MICROS,
     TICKS_PER_UNIT,
     branch_phone,
     ticks,
@@ -14,6 +15,7 @@ from cardflow.functions.columns import (
     money,
     month_of,
     name_key,
+    now_text,
     street_address,
     timeid,
     utc_date,
@@ -21,6 +23,7 @@ from cardflow.functions.columns import (
 )
 
 __all__ = [
+    "DAY_MICROS",
     "TICKS_PER_UNIT",
     "branch_phone",
     "ticks",
@@ -34,6 +37,7 @@ __all__ = [
     "money",
     "month_of",
     "name_key",
+    "now_text",
     "street_address",
     "timeid",
     "utc_date",

@@ -61,6 +61,11 @@ def half_up_ratio(numerator: str | Column, denominator: str | Column, scale: int
     return F.when(d != 0, rounded / F.lit(float(factor)))
 
 
+def now_text() -> Column:
+    """The current time as text, ``yyyy-MM-dd HH:mm:ss``; the same in all rows of a query."""
+    return F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")
+
+
 def name_key(c: str | Column) -> Column:
     """Key for names and types compared ignoring case and trailing spaces.
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.functions import event_date, exact_sum, half_up_ratio, money, month_of, ticks, ticks_to_money, year_month_of
+from cardflow.functions import event_date, exact_sum, half_up_ratio, money, month_of, ticks, ticks_to_money, utc_date, year_month_of
 from cardflow.plans.storage import written_once
 
 
@@ -428,3 +428,49 @@ def spend_between_states(credit: DataFrame, branch: DataFrame, customer: DataFra
         .agg(*sums)
         .select("CUST_STATE", "BRANCH_STATE", "TXN_COUNT", ticks_to_money("TICKS").alias("TOTAL_VALUE"))
     )
+
+
+def restated_monthly_totals(credit: DataFrame) -> DataFrame:
+    """Count and value of each month as they stood at its end and at the end of every month since.
+
+    At any time an id's latest received version counts, in the month of its
+    TIMEID.  Late records and corrections so change totals after the month's end.
+
+    An id's versions are first cut to the last one of each month of receipt.
+    Each adds to its month's totals from then on until the next one replaces it,
+    so the totals are running sums of small monthly changes.
+    """
+    others = [c for c in credit.columns if c not in ("TRANSACTION_ID", "RECEIVED_AT")]
+    month_number = lambda day: F.year(day) * 12 + F.month(day) - 1
+    received = month_number(utc_date("RECEIVED_AT"))
+    versions = (
+        credit.withColumn("_RECEIVED", received)
+        .groupBy("TRANSACTION_ID", "_RECEIVED")
+        .agg(F.min(F.struct(_latest_first("RECEIVED_AT").alias("_NEG"), *others)).alias("_B"))
+        .select("TRANSACTION_ID", "_RECEIVED", year_month_of("_B.TIMEID").alias("YEAR_MONTH"), ticks("_B.TRANSACTION_VALUE").alias("_V"))
+        .withColumn("_UNTIL", F.lead("_RECEIVED").over(Window.partitionBy("TRANSACTION_ID").orderBy("_RECEIVED")))
+    )
+    number = lambda c: F.substring(c, 1, 4).try_cast("int") * 12 + F.substring(c, 5, 2).try_cast("int") - 1
+    real = F.col("YEAR_MONTH").rlike("^[0-9]{4}(0[1-9]|1[0-2])$")
+    change = lambda at, sign: F.struct(
+        F.greatest(F.lit(0), F.col(at) - number("YEAR_MONTH")).alias("MONTHS_LATER"), F.lit(sign).alias("N"), (F.col("_V") * sign).alias("V"),
+        F.when(F.col("_V").isNotNull(), sign).otherwise(0).alias("FILLED"),
+    )
+    changes = F.when(F.col("_UNTIL").isNull(), F.array(change("_RECEIVED", 1))).otherwise(F.array(change("_RECEIVED", 1), change("_UNTIL", -1)))
+    moved = (
+        versions.where(real)
+        .select("YEAR_MONTH", F.inline(changes))
+        .groupBy("YEAR_MONTH", "MONTHS_LATER")
+        .agg(*[F.sum(x).alias(x) for x in ("N", "V", "FILLED")])
+    )
+    last = credit.select(F.max(received)).scalar()
+    months = credit.select(year_month_of("TIMEID").alias("YEAR_MONTH")).where(real).distinct()
+    every = months.select(
+        "YEAR_MONTH", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), last - number("YEAR_MONTH")))).alias("MONTHS_LATER")
+    )
+    until_then = Window.partitionBy("YEAR_MONTH").orderBy("MONTHS_LATER").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = lambda x: F.coalesce(F.sum(x).over(until_then), F.lit(0))
+    return every.join(moved, ["YEAR_MONTH", "MONTHS_LATER"], "left").select(
+        "YEAR_MONTH", "MONTHS_LATER", so_far("N").alias("TXN_COUNT"),
+        F.when(so_far("FILLED") > 0, ticks_to_money(so_far("V"))).alias("TOTAL_VALUE"),
+    )

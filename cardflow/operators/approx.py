@@ -7,7 +7,7 @@ the work is one pass and the shuffle carries sketches, not rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.functions import year_month_of
@@ -68,3 +68,36 @@ def sample_transactions_by_type(card_txns: DataFrame, fraction: float = 0.01, se
     for the same input files.
     """
     return card_txns.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# Entries of a month's sketch as a power of two: a relative standard error of about 0.8 %.
+PERIOD_SKETCH_BITS = 14
+
+
+def monthly_customer_sketches(credit: DataFrame) -> DataFrame:
+    """A theta sketch of the customers (CUST_SSN) active in each month, small enough to keep."""
+    return (
+        credit.where(F.col("TIMEID").isNotNull() & F.col("CUST_SSN").isNotNull())
+        .groupBy(year_month_of("TIMEID").alias("YEAR_MONTH"))
+        .agg(F.theta_sketch_agg("CUST_SSN", PERIOD_SKETCH_BITS).alias("CUSTOMERS"))
+    )
+
+
+def approx_customers_for_periods(sketches: DataFrame) -> DataFrame:
+    """Estimated customers of every period of months, and of those active in both its first and last month.
+
+    Answers come from the stored sketches of :func:`monthly_customer_sketches`
+    alone.  There is a row per month, so pairing them stays small, and a
+    period's union adds one month to that of the period before.
+    """
+    first = sketches.select(F.col("YEAR_MONTH").alias("FROM_MONTH"), F.col("CUSTOMERS").alias("_FROM"))
+    last = sketches.select(F.col("YEAR_MONTH").alias("TO_MONTH"), F.col("CUSTOMERS").alias("_TO"))
+    pairs = first.join(last, F.col("FROM_MONTH") <= F.col("TO_MONTH"))
+    so_far = Window.partitionBy("FROM_MONTH").orderBy("TO_MONTH").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    estimate = lambda sketch: F.theta_sketch_estimate(sketch).cast("double")
+    return pairs.withColumn("_ALL", F.theta_union_agg("_TO", PERIOD_SKETCH_BITS).over(so_far)).select(
+        "FROM_MONTH",
+        "TO_MONTH",
+        estimate("_ALL").alias("CUSTOMERS_IN_PERIOD"),
+        estimate(F.theta_intersection("_FROM", "_TO")).alias("CUSTOMERS_IN_BOTH"),
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions import branch_phone, customer_phone, street_address, timeid
-from cardflow.operators.table_ops import append_with_defaults
+from cardflow.operators.table_ops import add_column, append_with_defaults, drop_columns, retype_column, update_where
 
 CUSTOMER_COLUMNS = [
     "CREDIT_CARD_NO",
@@ -69,29 +69,28 @@ DEFAULT_BRANCH_ZIP = 99999
 
 def format_customer_phone(customer: DataFrame, area_code: str = AREA_CODE) -> DataFrame:
     """CUST_PHONE as text ``(516)XXX-XXXX``; the tail takes characters 4 to 10."""
-    return customer.withColumn("CUST_PHONE", customer_phone("CUST_PHONE", area_code))
+    return update_where(customer, {"CUST_PHONE": customer_phone("CUST_PHONE", area_code)})
 
 
 def build_street_address(customer: DataFrame, sep: str = ADDRESS_SEPARATOR) -> DataFrame:
     """FULL_STREET_ADDRESS from APT_NO and STREET_NAME (NULL if either is), which are dropped."""
-    return customer.withColumn("FULL_STREET_ADDRESS", street_address("APT_NO", "STREET_NAME", sep)).drop(
-        "APT_NO", "STREET_NAME"
-    )
+    with_address = add_column(customer, "FULL_STREET_ADDRESS", street_address("APT_NO", "STREET_NAME", sep))
+    return drop_columns(with_address, "APT_NO", "STREET_NAME")
 
 
 def format_branch_phone(branch: DataFrame) -> DataFrame:
     """BRANCH_PHONE as ``(XXX)XXX-XXXX``; digits past the tenth are cut."""
-    return branch.withColumn("BRANCH_PHONE", branch_phone("BRANCH_PHONE"))
+    return update_where(branch, {"BRANCH_PHONE": branch_phone("BRANCH_PHONE")})
 
 
 def default_branch_zip(branch: DataFrame, default: int = DEFAULT_BRANCH_ZIP) -> DataFrame:
     """BRANCH_ZIP as an integer, ``default`` where it is missing; no row is added."""
-    return branch.withColumn("BRANCH_ZIP", F.coalesce(F.col("BRANCH_ZIP").cast("int"), F.lit(default)))
+    return update_where(retype_column(branch, "BRANCH_ZIP", "int"), {"BRANCH_ZIP": default}, F.col("BRANCH_ZIP").isNull())
 
 
 def build_timeid(credit: DataFrame) -> DataFrame:
     """TIMEID ``yyyyMMdd`` from YEAR, MONTH and DAY, which are dropped; no calendar check."""
-    return credit.withColumn("TIMEID", timeid("YEAR", "MONTH", "DAY")).drop("YEAR", "MONTH", "DAY")
+    return drop_columns(add_column(credit, "TIMEID", timeid("YEAR", "MONTH", "DAY")), "YEAR", "MONTH", "DAY")
 
 
 def _curated_customer_frame(cardholders: DataFrame) -> DataFrame:
@@ -142,16 +141,7 @@ def branch_zip_as_written(branches: DataFrame) -> DataFrame:
     existing NULLs stay; the one insert that names only the ZIP adds a row
     whose other columns are NULL.
     """
-    retyped = branches.select(
-        "BRANCH_CODE",
-        "BRANCH_NAME",
-        "BRANCH_STREET",
-        "BRANCH_CITY",
-        "BRANCH_STATE",
-        F.col("BRANCH_ZIP").cast("int").alias("BRANCH_ZIP"),
-        branch_phone("BRANCH_PHONE").alias("BRANCH_PHONE"),
-        "LAST_UPDATED",
-    )
+    retyped = retype_column(format_branch_phone(branches), "BRANCH_ZIP", "int").select(*BRANCH_COLUMNS)
     spark = branches.sparkSession
     inserted = spark.range(1).select(F.lit(DEFAULT_BRANCH_ZIP).cast("int").alias("BRANCH_ZIP"))
     return append_with_defaults(retyped, inserted)

@@ -19,8 +19,8 @@ How a batch reduces to joins:
   never matches.
 
 The request tables are small next to the tables they change but grow with
-them, so a reduced batch (one row per key) is broadcast only behind a
-row-count check and joined with a shuffle beyond it.
+them, so Spark's size threshold decides whether a reduced batch (one row per
+key) is broadcast or joined with a shuffle.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.functions import name_key
+from cardflow.functions import name_key, now_text
 from cardflow.operators.cleaning import CUSTOMER_COLUMNS
+from cardflow.operators.table_ops import add_column
 
 # Status messages, spelled as the legacy procedures spell them.
 USER_EXISTS = "USER EXISTS"
@@ -88,9 +89,16 @@ def _existing_ssns(customer: DataFrame, requests: DataFrame) -> DataFrame:
     return held.distinct().withColumn("_FOUND", F.lit(True))
 
 
-def insert_customers(customer: DataFrame, requests: DataFrame) -> DataFrame:
+def stamped(requests: DataFrame, now: str | None = None) -> DataFrame:
+    """Requests that come without LAST_UPDATED get the current time as text, or ``now``."""
+    if "LAST_UPDATED" in requests.columns:
+        return requests
+    return add_column(requests, "LAST_UPDATED", now_text() if now is None else now)
+
+
+def insert_customers(customer: DataFrame, requests: DataFrame, now: str | None = None) -> DataFrame:
     """Append every request as a customer row, with no duplicate check."""
-    return customer.unionByName(requests.select(*customer.columns))
+    return customer.unionByName(stamped(requests, now).select(*customer.columns))
 
 
 def update_phones(customer: DataFrame, requests: DataFrame) -> DataFrame:
@@ -154,9 +162,8 @@ def delete_customers(customer: DataFrame, requests: DataFrame, exact: bool = Fal
 
     Names match ignoring case and trailing spaces; ``exact=True`` compares
     them as stored.  The requested names (a distinct set, bounded by the
-    names people have) are broadcast once their count is checked, so the
-    customer table, whose first names are strongly skewed, is never shuffled
-    by name.
+    names people have) stay under Spark's broadcast threshold, so the customer
+    table, whose first names are strongly skewed, is not shuffled by name.
     """
     keys = requests.select(_match_key("FIRST_NAME", exact).alias("_K")).where(F.col("_K").isNotNull()).distinct()
     return (
@@ -207,7 +214,7 @@ def account_details(customer: DataFrame, requests: DataFrame, exact: bool = Fals
         "REQUEST_ID", _match_key("FIRST_NAME", exact).alias("_FK"), _match_key("LAST_NAME", exact).alias("_LK")
     )
     # Customers are first cut down to the requested name pairs with a
-    # broadcast semi join (behind a size check), so the table is filtered
+    # semi join whose small side Spark can broadcast, so the table is filtered
     # where it is read rather than shuffled by names, which are skewed.
     pairs = asked.select("_FK", "_LK").where(F.col("_FK").isNotNull() & F.col("_LK").isNotNull()).distinct()
     people = people.join(pairs, ["_FK", "_LK"], "left_semi")
@@ -223,7 +230,7 @@ def account_details(customer: DataFrame, requests: DataFrame, exact: bool = Fals
     return exploded.select("REQUEST_ID", (F.col("_POS") + 1).cast("int").alias("LINE_NO"), "ACCOUNT_DETAILS")
 
 
-def upsert_customers(customer: DataFrame, requests: DataFrame, write_email: bool = True) -> DataFrame:
+def upsert_customers(customer: DataFrame, requests: DataFrame, write_email: bool = True, now: str | None = None) -> DataFrame:
     """Overwrite customers by SSN or insert them, as sequential upserts would.
 
     An existing SSN's rows carry its last request (their CUST_STATE is kept);
@@ -233,6 +240,7 @@ def upsert_customers(customer: DataFrame, requests: DataFrame, write_email: bool
     legacy procedure behaves: updated rows keep theirs, inserted rows get
     NULL.
     """
+    requests = stamped(requests, now)
     if not write_email:
         requests = requests.withColumn("CUST_EMAIL", F.lit(None).cast("string"))
     written = UPSERT_COLUMNS if write_email else [c for c in UPSERT_COLUMNS if c != "CUST_EMAIL"]

@@ -19,7 +19,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.functions import ticks, ticks_to_money
+from cardflow.functions import delay_days, ticks, ticks_to_money
 from cardflow.plans.storage import written_once
 from cardflow.session import work_root
 
@@ -90,11 +90,14 @@ def monthly_history(credit: DataFrame, branch: DataFrame, until: str | None = No
 
     A branch listed twice counts once, spellings of a state are one state,
     and a month in which a type had no transactions in a state has a row of
-    zeros, from the first to the last month of all.
+    zeros, from the first to the last month of all.  Rows dated after they were
+    received, or more than a year before, have a mistyped date and are left out.
     """
     state = F.upper(F.trim("BRANCH_STATE")).alias("BRANCH_STATE")
     branch = branch.select("BRANCH_CODE", state).groupBy("BRANCH_CODE").agg(F.min("BRANCH_STATE").alias("BRANCH_STATE"))
-    dated = credit.where(F.col("TIMEID").isNotNull()).withColumn("YEAR_MONTH", F.substring("TIMEID", 1, 6))
+    day = F.try_to_date("TIMEID", "yyyyMMdd")
+    plausible = day.isNotNull() & F.coalesce(delay_days("RECEIVED_AT", day).between(-1, 366), F.lit(True))
+    dated = credit.where(plausible).withColumn("YEAR_MONTH", F.substring("TIMEID", 1, 6))
     if until is not None:
         dated = dated.where(F.col("YEAR_MONTH") <= until)
     pairs = dated.join(branch.select("BRANCH_CODE", "BRANCH_STATE"), "BRANCH_CODE", "inner")
@@ -106,7 +109,8 @@ def monthly_history(credit: DataFrame, branch: DataFrame, until: str | None = No
     first, last = counts.agg(F.min(_month_index(F.col("YEAR_MONTH"))), F.max(_month_index(F.col("YEAR_MONTH")))).first()
     if first is None:
         return counts
-    months = F.explode(F.array(*[F.lit(f"{t // 12:04d}{t % 12 + 1:02d}") for t in range(first, last + 1)]))
+    month = lambda t: F.format_string("%04d%02d", F.floor(t / 12), t % 12 + 1)
+    months = F.explode(F.transform(F.sequence(F.lit(first), F.lit(last)), month))
     zeros = counts.select("TRANSACTION_TYPE", "BRANCH_STATE").distinct().select(
         "*", months.alias("YEAR_MONTH"), F.lit(0.0).alias("TXN_COUNT"), F.lit(0.0).alias("VALUE")
     )

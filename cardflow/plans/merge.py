@@ -40,12 +40,13 @@ def new_credit_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def merge_new_transactions(credit: DataFrame, new_records: DataFrame) -> DataFrame:
+def merge_new_transactions(credit: DataFrame, new_records: DataFrame, merged_files: DataFrame | None = None) -> DataFrame:
     """Upsert new records into the curated transactions by TRANSACTION_ID.
 
     Per id, the new record from the greatest (FILE_NAME, LINE_NO) wins;
     without one, the latest received old version wins (ties: smallest row).
-    Rows whose id is NULL, on either side, are kept as they are.
+    Rows whose id is NULL, on either side, are kept as they are, but for
+    those of ``merged_files``, which ``credit`` already has.
     """
     others = [c for c in CREDIT_COLUMNS if c != "TRANSACTION_ID"]
     keyed_new = new_records.where(F.col("TRANSACTION_ID").isNotNull())
@@ -57,7 +58,10 @@ def merge_new_transactions(credit: DataFrame, new_records: DataFrame) -> DataFra
     best_old = dedupe_transactions(credit.where(F.col("TRANSACTION_ID").isNotNull()))
     kept_old = best_old.join(best_new.select("TRANSACTION_ID"), "TRANSACTION_ID", "left_anti")
     null_old = credit.where(F.col("TRANSACTION_ID").isNull()).select(*CREDIT_COLUMNS)
-    null_new = new_records.where(F.col("TRANSACTION_ID").isNull()).select(*CREDIT_COLUMNS)
+    null_new = new_records.where(F.col("TRANSACTION_ID").isNull())
+    if merged_files is not None:
+        null_new = null_new.join(merged_files, "FILE_NAME", "left_anti")
+    null_new = null_new.select(*CREDIT_COLUMNS)
     return (
         kept_old.select(*CREDIT_COLUMNS)
         .unionByName(best_new.select(*CREDIT_COLUMNS))
@@ -66,6 +70,21 @@ def merge_new_transactions(credit: DataFrame, new_records: DataFrame) -> DataFra
     )
 
 
+def merge_version(new_records: DataFrame, folder: str, credit: DataFrame | None = None, previous: str | None = None) -> DataFrame:
+    """Merge ``new_records`` into a new version of the transactions in ``folder``.
+
+    The old rows are ``credit``, or the version in the folder ``previous``.  A
+    version keeps the names of the files merged into it, so merging the same
+    files into it again changes nothing.
+    """
+    spark = new_records.sparkSession
+    known = spark.read.parquet(f"{previous}/merged_files") if previous else None
+    old = spark.read.parquet(f"{previous}/credit") if previous else credit
+    files = new_records.select("FILE_NAME").distinct()
+    write_version(files if known is None else files.union(known).distinct(), f"{folder}/merged_files")
+    return write_version(merge_new_transactions(old, new_records, known), f"{folder}/credit")
+
+
 def monthly_type_totals(credit: DataFrame) -> DataFrame:
     """Count and exact total value per year-month and exact type; rows without TIMEID are left out."""
     return (

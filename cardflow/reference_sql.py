@@ -5,7 +5,8 @@ in standard SQL over the raw tables (``card_txns``, ``branches``,
 ``cardholders``, ``landing_lines`` and the request tables), the rows that job
 ``name`` returns.  A ``{curated}`` placeholder stands for the common table
 expressions of the curated star schema, ``{landing}`` for the parsed lines
-of the delivered JSON files.  The statements run on any SQL
+of the delivered JSON files, ``{history}`` for the customers' history and
+``{now}`` for the time of a run, which the caller fills in.  The statements run on any SQL
 engine that reads the raw tables, which gives an independent check of the
 Spark plans.
 """
@@ -50,15 +51,17 @@ def fill_parts(text: str) -> str:
         if placeholder in text:
             body = "\n".join(line for line in part.read_text().splitlines() if not line.startswith("--"))
             text = text.replace(placeholder, body)
+    if "{history}" in text:
+        text = text.replace("{history}", reference_sql("customer_history"))
     return text
 
 
 def available() -> list[str]:
-    """Names of all jobs with a reference statement."""
+    """Names of all jobs with a reference statement that holds at any time."""
     names = set()
     for folder in _FOLDERS:
         if folder.exists():
-            names.update(p.stem for p in folder.glob("*.sql"))
+            names.update(p.stem for p in folder.glob("*.sql") if "{now}" not in p.read_text())
     names.discard(_CURATED)
     names.discard(_LANDING)
     return sorted(names)

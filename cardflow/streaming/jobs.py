@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions import arrived_days_after, ticks_to_money, delay_days, event_date, exact_sum
+from cardflow.operators import patterns
 from cardflow.sources import landing
-from cardflow.streaming.sinks import append_files, read_update_log, write_parts, write_update_log
+from cardflow.streaming.sinks import append_files, read_update_log, write_closing, write_parts, write_update_log
 
 # Column order of parsed transaction records.
 INGEST_CREDIT_COLUMNS = ["FILE_NAME", "LINE_NO", "BRANCH_CODE", "CREDIT_CARD_NO", "CUST_SSN", "DAY", "MONTH",
@@ -122,3 +123,44 @@ def stream_daily_branch_counts(txns: DataFrame, out_dir: str) -> DataFrame:
     return parts.groupBy("EVENT_DATE", "BRANCH_CODE").agg(
         F.sum("TXN_COUNT").alias("TXN_COUNT"), ticks_to_money(F.sum("_S")).alias("TOTAL_VALUE")
     )
+
+
+def _in_time(txns: DataFrame) -> DataFrame:
+    """Transactions with a real EVENT_DATE that did not arrive too late to count."""
+    dated = txns.withColumn("EVENT_DATE", event_date()).where(F.col("EVENT_DATE").isNotNull())
+    return dated.where(F.coalesce(~arrived_days_after("RECEIVED_AT", "EVENT_DATE", TOO_LATE_AFTER_DAYS), F.lit(True)))
+
+
+def stream_card_bursts(txns: DataFrame, out_dir: str, min_txns: int = 5) -> DataFrame:
+    """Unbroken runs of days on which a card was used, with at least ``min_txns`` transactions.
+
+    Transactions arrive in order of RECEIVED_AT, and later ones than
+    ``TOO_LATE_AFTER_DAYS`` do not count.  So a run is complete, and its
+    transactions are let go, that many days after the day that could extend it.
+    """
+    uses = _in_time(txns).select(*patterns.BURST_COLUMNS, "RECEIVED_AT")
+
+    def close(rows: DataFrame, received: DataFrame) -> tuple[DataFrame, DataFrame]:
+        runs = patterns.with_run_of_days(rows)
+        over = F.coalesce(arrived_days_after(received.scalar(), F.date_add("LAST_DATE", 1), TOO_LATE_AFTER_DAYS), F.lit(False))
+        return patterns.card_bursts(runs.where(over), min_txns), runs.where(~over).select(*patterns.BURST_COLUMNS)
+
+    done, still_open = write_closing(uses, out_dir, f"{out_dir}/_checkpoint", close)
+    columns = ["CREDIT_CARD_NO", "FIRST_DATE", "LAST_DATE", "TXN_COUNT", "BRANCHES"]
+    return done.select(*columns).unionByName(patterns.card_bursts(patterns.with_run_of_days(still_open), min_txns).select(*columns))
+
+
+def stream_cards_in_two_states(txns: DataFrame, branches: DataFrame, out_dir: str) -> DataFrame:
+    """Cards used at branches of different states on one day.
+
+    A day is complete, and its transactions are let go, once later ones would be
+    too late to count.
+    """
+    uses = _in_time(txns).join(patterns.branch_states(branches), "BRANCH_CODE").select("CREDIT_CARD_NO", "EVENT_DATE", "STATE", "TRANSACTION_ID", "RECEIVED_AT")
+
+    def close(rows: DataFrame, received: DataFrame) -> tuple[DataFrame, DataFrame]:
+        over = F.coalesce(arrived_days_after(received.scalar(), "EVENT_DATE", TOO_LATE_AFTER_DAYS), F.lit(False))
+        return patterns.cards_in_two_states(rows.where(over)), rows.where(~over)
+
+    done, still_open = write_closing(uses, out_dir, f"{out_dir}/_checkpoint", close)
+    return done.unionByName(patterns.cards_in_two_states(still_open))

@@ -87,3 +87,29 @@ def write_parts(stream: DataFrame, path: str, checkpoint: str, summarise: Callab
         summarise(batch).write.mode("overwrite").parquet(f"{path}/BATCH_ID={batch_id}")
 
     run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint)
+
+
+def write_closing(stream: DataFrame, folder: str, checkpoint: str, close: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]) -> tuple[DataFrame, DataFrame]:
+    """Carry rows from batch to batch until they are complete; return what is finished and what is still open.
+
+    ``close(rows, received)`` gets the distinct rows of the batch and those
+    carried so far, and the batch's latest RECEIVED_AT as a table of one row.  It
+    returns results that no later row can change, which are kept, and the rows
+    to carry on.  These go to one of two folders in turn, so a batch replayed
+    after a stop starts from the same rows, and old ones take up no space.
+    """
+    spark = stream.sparkSession
+    carried = lambda batch_id: f"{folder}/open_{batch_id % 2}"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.drop("RECEIVED_AT")
+        if batch_id:
+            rows = rows.unionByName(spark.read.parquet(carried(batch_id - 1)))
+        done, still_open = close(rows.distinct(), batch.agg(F.max("RECEIVED_AT").alias("RECEIVED_AT")))
+        done.write.mode("overwrite").parquet(f"{folder}/done/BATCH_ID={batch_id}")
+        still_open.write.mode("overwrite").parquet(carried(batch_id))
+        spark.range(1).write.mode("overwrite").parquet(f"{folder}/batches/BATCH_ID={batch_id}")
+
+    run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint)
+    last = spark.read.parquet(f"{folder}/batches").agg(F.max("BATCH_ID")).first()[0]
+    return spark.read.parquet(f"{folder}/done").drop("BATCH_ID"), spark.read.parquet(carried(last))
