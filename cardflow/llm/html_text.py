@@ -31,21 +31,28 @@ BLOCK_TAGS = frozenset(
     " h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 # Elements without text for readers.
-HIDDEN_TAGS = frozenset("head title script style noscript template svg math iframe object select textarea button canvas".split())
+HIDDEN_TAGS = frozenset("title script style noscript template svg math iframe object select textarea button canvas".split())
+# Controls that end where a block begins: what follows an unclosed one is text of the page.
+CONTROL_TAGS = frozenset(["button", "select"])
 # Elements that hold parts of a page, and what they say about their text.
 PART_TAGS = frozenset("article aside body details dialog div footer form header li main menu nav ol section table td ul".split())
 MAIN_TAGS = frozenset(["article", "main"])
 OTHER_TAGS = frozenset("aside dialog footer form menu nav".split())
 # Elements that hold the whole page or its text, whatever they are called.
 WHOLE_TAGS = frozenset(["article", "body", "main"])
-OTHER_WORD = (
-    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|nav[a-z]*|newsletter"
-    r"|notice|pagination|popup|promo[a-z]*|recommend[a-z]*|related|replies|share|sharing|sidebar|signup|social|sponsor[a-z]*"
-    r"|subscribe|toolbar|widget)"
-)
-# A whole name, as "site-footer" or "related-posts"; "has-sidebar" tells of the page, not of the part.
+# Classes, ids and roles of parts that hold no main text, as "user-comments" or "sidebar-left".  Names such as
+# "has-sidebar" or "content-sidebar" tell of the page's layout, not of the part.
 OTHER_NAME = re.compile(
-    rf"(?:(?:bottom|main|site|top)[_-])?{OTHER_WORD}(?:[_-](?:{OTHER_WORD}|area|articles?|bar|box|buttons?|form|items?|links?|lists?|posts?))*", re.I
+    r"(?:(?!(?:columns?|content|has|hide|is|layout|no|page|show|single|with|without)[_-])[a-z0-9]+[_-]+|page[_-]+)*"
+    r"(?:ads?|advert[a-z]*|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|nav|navbar|navigation|newsletter"
+    r"|pagination|popup|related|replies|sidebar|signup|subscribe)"
+    r"(?:[_-]+(?:area|articles?|bar|body|bottom|box|buttons?|container|content|form|inner|items?|left|links?|lists?|notice|panel|posts?|right"
+    r"|section|slot|thread|top|unit|widget|wrap|wrapper|zone|[0-9]+))*", re.I
+)
+# Names of parts that mostly hold no main text, but also stand for the box of an article.
+PERHAPS_OTHER_NAME = re.compile(
+    r"(?:banner|notice|promo[a-z]*|recommend[a-z]*|share|sharing|social|sponsor[a-z]*|toolbar|widget)"
+    r"(?:[_-]+(?:area|bar|box|buttons?|form|items?|links?|lists?|posts?))*", re.I
 )
 FEATURES = [
     "in_other_part", "in_article", "words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after"
@@ -57,7 +64,7 @@ class Block(NamedTuple):
     words: int
     link_density: float
     in_article: bool
-    in_other_part: bool
+    in_other_part: int  # 1 if only a name says so that articles may have, too; 2 if it is plain
 
 
 class BlockReader(HTMLParser):
@@ -66,7 +73,7 @@ class BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, in an article, in another part
+        self.open: list[tuple[str, bool, int, int]] = []  # tag, in an article, in another part by tag, and by name
         self.hidden = ""
         self.link = False
         self.pieces: list[str] = []
@@ -74,8 +81,7 @@ class BlockReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden:
-            # A page without </head> goes on with its body.
-            if self.hidden in ("head", "title") and tag == "body":
+            if (self.hidden == "title" and tag == "body") or (self.hidden in CONTROL_TAGS and tag in BLOCK_TAGS):
                 self.hidden = ""
             else:
                 return
@@ -88,10 +94,15 @@ class BlockReader(HTMLParser):
         elif tag in BLOCK_TAGS:
             self.end_block()
         if tag in PART_TAGS:
-            _, article, other = self.open[-1] if self.open else ("", False, False)
-            names = [x for k, v in attrs if v and k in ("class", "id", "role") for x in v.split()] if tag not in WHOLE_TAGS else []
-            other = other or tag in OTHER_TAGS or (tag == "header" and not article) or any(map(OTHER_NAME.fullmatch, names))
-            self.open.append((tag, article or tag in MAIN_TAGS, other))
+            _, article, by_tag, by_name = self.open[-1] if self.open else ("", False, 0, 0)
+            if tag in OTHER_TAGS or (tag == "header" and not article):
+                by_tag = 2
+            if tag == "main":
+                by_name = 0
+            elif tag not in WHOLE_TAGS:
+                for name in (x for k, v in attrs if v and k in ("class", "id", "role") for x in v.split()):
+                    by_name = max(by_name, 2 if OTHER_NAME.fullmatch(name) else 1 if PERHAPS_OTHER_NAME.fullmatch(name) else 0)
+            self.open.append((tag, article or tag in MAIN_TAGS, by_tag, by_name))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # In HTML the slash means nothing, but for foreign elements such as svg.
@@ -122,9 +133,9 @@ class BlockReader(HTMLParser):
     def end_block(self) -> None:
         words = "".join(self.pieces).split()
         if words:
-            _, article, other = self.open[-1] if self.open else ("", False, False)
+            _, article, by_tag, by_name = self.open[-1] if self.open else ("", False, 0, 0)
             linked = len(" ".join(self.linked).split())
-            self.blocks.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), article, other))
+            self.blocks.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), article, max(by_tag, by_name)))
         self.pieces, self.linked = [], []
 
 

@@ -52,6 +52,30 @@ def test_long_texts_overrule_the_name_of_their_part():
     assert html_text.main_text(html) == f"{long}\n{long}"
 
 
+@pytest.mark.parametrize(
+    "part",
+    ["<footer>", "<form>", "<aside>", "<nav>", "<div class=comments>", "<div class=user-comments>", "<div id=comments-section>", "<div class=ad-slot>",
+     "<div class='x page-sidebar'>", "<div class=sidebar-left>", "<section class=newsletter_signup>"],
+)
+def test_long_texts_of_other_parts_stay_out(part):
+    long, end = " ".join([PROSE] * 6), part[1:].split()[0].strip(">")
+    html = f"<body><div><h1>Head</h1><p>{PROSE}</p><p>{PROSE}</p></div>{part}<p>{long}</p><p>{PROSE}</p><p>{long}</p></{end}></body>"
+    assert html_text.main_text(html) == f"Head\n{PROSE}\n{PROSE}"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<html><head><title>T</title><meta x><article><p>{PROSE}<p>{PROSE}</article>",  # optional tags left out
+        f"<article><p>{PROSE}</p><button>Share<p>{PROSE}</p></article>",  # a button that is never closed
+        f"<div class='content-sidebar-wrap'><div class=entry><p>{PROSE}</p><p>{PROSE}</p></div></div>",
+        f"<div class=sidebar><main><p>{PROSE}</p><p>{PROSE}</p></main></div>",
+    ],
+)
+def test_whole_articles_come_through(html):
+    assert html_text.main_text(html) == f"{PROSE}\n{PROSE}"
+
+
 def test_pages_table(spark):
     rows = [(1, None, "x"), (2, "", "y"), (3, list(PAGES)[2], "z")]
     found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()
