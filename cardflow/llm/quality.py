@@ -8,8 +8,8 @@ source has its own upper limits:
 * a quantile sketch per language and source gives the group's median and upper
   quartile, the latter read lower the fewer documents there are, so that a few
   odd ones do not widen the limit;
-* the limit lies several quartile distances above the median, and never
-  below what plainly clean texts reach, so a uniform group loses nothing;
+* the limit lies several quartile distances above the median; a distance counts
+  as no less than clean texts vary by chance, so a uniform group loses nothing;
 * the sketches merged per language give a limit in the same way.  Where it is
   higher it raises the group's own one, by less the more documents the group
   has, so a source is judged alike at every size.
@@ -36,8 +36,8 @@ MAX_REPEAT_SHARE = 0.5
 # With so many measured documents, a source's limit rises half way to a higher one of its language.
 HALF_WAY = 200
 SPREADS = 8
-# Per share: an upper limit that clean texts stay below, and the least distance that counts as a spread.
-CLEAN = {"symbol_share": (0.05, 0.005), "dup_line_share": (0.3, 0.02), "word_length": (15.0, 0.5)}
+# Per share, the least distance that counts as a spread.  One repeated line is a large share of a short text.
+LEAST_SPREADS = {"symbol_share": 0.005, "dup_line_share": 0.05, "word_length": 1.0}
 SYMBOLS = "[#*$%&|<>]"
 
 
@@ -122,8 +122,8 @@ def _judged(measured: DataFrame) -> DataFrame:
     failed = (F.col("m.n_words") < MIN_WORDS) | (F.col("m.n_repeat_words") > MAX_REPEAT_SHARE * F.col("m.n_words"))
     judged = measured.withColumn("base_failed", failed)
     passed = judged.where(~failed).withColumns(shares)
-    sketches = passed.groupBy("lang", "source").agg(F.count("*").alias("docs"), *[F.kll_sketch_agg_double(x).alias(x) for x in CLEAN])
-    merged = sketches.groupBy("lang").agg(F.sum("docs").alias("all_docs"), *[F.kll_merge_agg_double(x).alias(f"all_{x}") for x in CLEAN])
+    sketches = passed.groupBy("lang", "source").agg(F.count("*").alias("docs"), *[F.kll_sketch_agg_double(x).alias(x) for x in LEAST_SPREADS])
+    merged = sketches.groupBy("lang").agg(F.sum("docs").alias("all_docs"), *[F.kll_merge_agg_double(x).alias(f"all_{x}") for x in LEAST_SPREADS])
 
     def own_limit(sketch: str, docs: str, least: float) -> Column:
         # From the median to the upper quartile in steps of a hundredth; the quartile is read its standard error lower.
@@ -133,17 +133,17 @@ def _judged(measured: DataFrame) -> DataFrame:
         return median + SPREADS * F.greatest(upper - median, F.lit(least))
 
     def limit(share: str) -> Column:
-        clean, least = CLEAN[share]
+        least = LEAST_SPREADS[share]
         own, whole = own_limit(share, "docs", least), own_limit(f"all_{share}", "all_docs", least)
-        return F.greatest(F.lit(clean), own + F.greatest(F.lit(0.0), whole - own) * HALF_WAY / (HALF_WAY + F.col("docs")))
+        return own + F.greatest(F.lit(0.0), whole - own) * HALF_WAY / (HALF_WAY + F.col("docs"))
 
     same = lambda a, b: F.col(a).eqNullSafe(F.col(b))
     limits = (
         sketches.withColumnRenamed("lang", "l")
         .join(merged.withColumnRenamed("lang", "of_lang"), same("l", "of_lang"))
-        .select("l", F.col("source").alias("s"), F.struct(*[limit(x).alias(x) for x in CLEAN]).alias("limit"))
+        .select("l", F.col("source").alias("s"), F.struct(*[limit(x).alias(x) for x in LEAST_SPREADS]).alias("limit"))
     )
-    within = [shares[x] <= F.col(f"limit.{x}") for x in CLEAN]
+    within = [shares[x] <= F.col(f"limit.{x}") for x in LEAST_SPREADS]
     kept = ~F.col("base_failed") & within[0] & within[1] & within[2]
     return (
         judged.join(limits, same("lang", "l") & same("source", "s"), "left")

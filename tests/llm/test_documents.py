@@ -260,3 +260,40 @@ def test_toxic_words_are_found_in_texts_kept_from_training(spark, none):
     assert all(r.predicted == 0 and 0 <= r.score <= 1 for r in toxicity.score_toxicity(odd, model).collect())
     assert toxicity.drop_toxic(odd, model).columns == odd.columns
     assert toxicity.fit_toxicity(none, known) is None
+
+
+def brute_limit(values: list[float], least: float) -> float:
+    """The median and eight times the distance to the upper quartile, which is read its standard error lower."""
+    values, n = sorted(values), len(values)
+    at = lambda percent: values[max(0, -(-percent * n // 100) - 1)]
+    step = max(0, int(25 - 100 * (0.75 * 0.25 / n) ** 0.5))
+    return at(50) + 8 * max(at(50 + step) - at(50), least)
+
+
+def test_verdicts_follow_the_limits_of_each_source(spark):
+    """A source of tables keeps its texts, the same symbols make a text of a prose source odd, and so on."""
+    rng, docs = random.Random(8), []
+    for source, symbols in (("prose", [0] * 9 + [40]), ("tables", [18, 22, 25, 30]), ("mixed", [0, 5, 90])):
+        for i in range(300 if source == "prose" else 60):
+            lines = [" ".join(rng.choices(WORDS, k=8)) for _ in range(10)]
+            lines += lines[:1] * rng.choice([0, 0, 0, 1, 2, 7])
+            docs.append((len(docs), "\n".join(lines) + " #" * symbols[i % len(symbols)], "xx", source))
+    found = {r.doc_id: r for r in quality.judge_documents(spark.createDataFrame(docs, "doc_id long, text string, lang string, source string")).collect()}
+    passed = [d for d in docs if not found[d[0]].base_failed]
+    shares = {
+        d[0]: {"symbol_share": (r := found[d[0]]).n_symbols / r.word_chars, "word_length": r.word_chars / r.n_words,
+               "dup_line_share": r.n_dup_lines / len([x for x in d[1].split("\n") if x.strip()])} for d in passed
+    }
+    verdicts = set()
+    for source in {d[3] for d in docs}:
+        own = [d[0] for d in passed if d[3] == source]
+        kept = dict.fromkeys(own, True)
+        for share, least in quality.LEAST_SPREADS.items():
+            limit, whole = brute_limit([shares[i][share] for i in own], least), brute_limit([x[share] for x in shares.values()], least)
+            limit += max(0, whole - limit) * 200 / (200 + len(own))
+            for i in own:
+                assert abs(shares[i][share] - limit) > 1e-6
+                kept[i] &= shares[i][share] <= limit
+        assert {i: found[i].kept for i in own} == kept
+        verdicts |= {(source, x) for x in kept.values()}
+    assert {("prose", False), ("tables", True)} <= verdicts and not any(found[d[0]].kept for d in docs if found[d[0]].base_failed)
