@@ -20,19 +20,28 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.llm.sampling import sample_each
+
 UNKNOWN = "und"
-# Bounds of the model: labelled texts and words per language, and the longest n-gram.
+# Bounds of the model: labelled texts per language, and the longest n-gram.
 TEXTS_PER_LANGUAGE = 500
-WORDS_PER_LANGUAGE = 20_000
 LONGEST_GRAM = 4
 CACHED_WORDS = 300_000
 CHARACTERS_AT_ONCE = 2_000_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case; characters such as ² and ½ stand in words, but are no letters."""
+    found = LETTERS.findall(text.lower())
+    if not "".join(found).isalpha():
+        found = [word for x in found if (word := "".join(filter(str.isalpha, x)))]
+    return found
+
+
 class LanguageModel:
     """Scores words for every language; ``words`` has (language, word, count)."""
 
@@ -81,10 +90,9 @@ def _grams(word: str, size: int) -> list[str]:
 def fit_languages(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang", texts: int = TEXTS_PER_LANGUAGE
 ) -> LanguageModel:
-    """A model of the languages in ``docs``, from ``texts`` labelled rows of each, chosen by a hash of their ids."""
+    """A model of the languages in ``docs``, from about ``texts`` labelled rows of each, chosen by a hash of their ids."""
     labelled = docs.where(F.col(lang_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(lang_column).alias("lang"))
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = labelled.withColumn("place", F.row_number().over(first)).where(F.col("place") <= texts).select("id").distinct()
+    chosen = sample_each(labelled, "lang", texts).select("id").distinct()
     texts_read = docs.select(F.col(id_column).alias("id"), F.col(lang_column).alias("lang"), F.col(text_column).alias("text"))
     words = (
         texts_read.join(F.broadcast(chosen), "id", "left_semi")
@@ -93,9 +101,7 @@ def fit_languages(
         .groupBy("lang", "word")
         .agg(F.count("*").alias("count"))
     )
-    frequent = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    top = words.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= WORDS_PER_LANGUAGE)
-    return LanguageModel([tuple(x) for x in top.select("lang", "word", "count").collect()])
+    return LanguageModel([tuple(x) for x in words.orderBy("lang", "word").collect()])
 
 
 class TextScorer:
@@ -124,7 +130,7 @@ class TextScorer:
         words, lettered, starts = [], [], []
         for i, text in enumerate(texts):
             start = len(words)
-            words += LETTERS.findall(text.lower()) if text else []
+            words += words_of(text) if text else []
             if len(words) > start:
                 lettered.append(i)
                 starts.append(start)

@@ -28,9 +28,11 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.llm.sampling import sample_each
+
 # Bound of the training sample: texts per label.
 TEXTS_PER_LABEL = 1500
 BUCKETS = 1 << 16
@@ -190,10 +192,9 @@ def fit_toxicity(
 ) -> ToxicityModel | None:
     """A model from ``texts`` labelled rows of each label, chosen by a hash of their ids; None without both labels."""
     known = labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
-    first = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = known.withColumn("place", F.row_number().over(first)).where(F.col("place") <= texts).drop("place")
+    chosen = sample_each(known, "label", texts + texts // 4)
     read = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id")
-    rows = read.select("text", "label").orderBy(F.xxhash64("id"), "id", "text").toPandas()
+    rows = read.select("text", "label").orderBy(F.xxhash64("id"), "id", "text").toPandas().groupby("label", sort=False).head(texts)
     if rows["label"].nunique() < 2:
         return None
     return train(rows["text"].fillna("").tolist(), rows["label"].tolist())

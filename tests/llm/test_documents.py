@@ -17,6 +17,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from cardflow.llm import language, mixing, packing, quality, sharding, simhash, toxicity
+from cardflow.llm.sampling import sample_each
 
 WORDS = [f"{a}{b}" for a in ("lor", "ips", "dol", "sit", "am", "con") for b in ("em", "um", "or", "et", "is", "a")]
 SCHEMA = "doc_id long, text string, lang string, source string, id string, row string, size string"
@@ -297,3 +298,14 @@ def test_verdicts_follow_the_limits_of_each_source(spark):
         assert {i: found[i].kept for i in own} == kept
         verdicts |= {(source, x) for x in kept.values()}
     assert {("prose", False), ("tables", True)} <= verdicts and not any(found[d[0]].kept for d in docs if found[d[0]].base_failed)
+
+
+def test_words_have_letters_only():
+    assert language.words_of("½ ² ① 12 _") == []
+    assert language.words_of("5 M² Über-x½") == ["m", "über", "x"]
+
+
+def test_samples_take_some_rows_of_each_group(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id < 50, 'rare', 'hot') AS kind")
+    taken = {r.kind: r["count"] for r in sample_each(rows, "kind", 1_000).groupBy("kind").count().collect()}
+    assert taken["rare"] == 50 and 850 < taken["hot"] < 1_150
