@@ -176,6 +176,8 @@ def pack_documents(
     token), ``sequence_id`` and ``offset`` in the sequence; with ``with_ids``
     also the token ``ids``.  ``tokenizer_dir`` defaults to TOKENIZER_DIR.
     """
+    if sequence_tokens < 64:
+        raise ValueError("a sequence needs 64 tokens at least, the distance of cuts inside a sentence")
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     numbers = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     schema = ", ".join([f"id {docs.schema[id_column].dataType.simpleString()}", *(f"{x} long" for x in numbers)])

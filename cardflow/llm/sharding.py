@@ -1,6 +1,6 @@
 """Sharding by a consistent-hash ring with virtual nodes and bounded loads.
 
-The ring has 2**12 cells, and every shard owns many points on it.  A row
+The ring has at least 2**12 cells and one per point, and every shard owns many points.  A row
 belongs to the first point at or after the cell of its key's hash.  No shard
 takes more rows than its share: rows beyond it continue clockwise to the next
 point whose shard has room.  So shards are balanced whatever the keys, and
@@ -35,9 +35,10 @@ def assign_shards(
     rows move when the number of shards changes.
     """
     hashed = F.xxhash64(F.col(key))
-    cell = F.shiftrightunsigned(hashed, 64 - RING_BITS).cast("int")
+    bits = max(RING_BITS, (shards * points_per_shard - 1).bit_length())
+    cell = F.shiftrightunsigned(hashed, 64 - bits).cast("int")
     counts = rows.select(cell.alias("_cell")).groupBy("_cell").agg(F.count("*").alias("rows"))
-    routes = _routes(_ring(rows.sparkSession, shards, points_per_shard), counts, shards, headroom)
+    routes = _routes(_ring(rows.sparkSession, shards, points_per_shard, 1 << bits), counts, shards, headroom)
 
     in_cell = Window.partitionBy("_cell").orderBy("_hash", key)
     ranked = rows.withColumns({"_hash": hashed, "_cell": cell}).withColumn("_rank", F.row_number().over(in_cell) - 1)
@@ -57,9 +58,8 @@ def assign_shards(
     )
 
 
-def _ring(spark, shards: int, points_per_shard: int) -> DataFrame:
+def _ring(spark, shards: int, points_per_shard: int, cells: int) -> DataFrame:
     """Each cell and the shard of the first point at or after it."""
-    cells = 1 << RING_BITS
     points = (
         spark.range(shards * points_per_shard)
         .select(F.pmod(F.xxhash64("id"), F.lit(cells)).alias("_cell"), F.floor(F.col("id") / points_per_shard).cast("int").alias("point"))

@@ -26,8 +26,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_VECTORS = 16_384
-BLOCK_QUERIES = 256
+BLOCK_VECTORS = 8_192
+BLOCK_QUERIES = 65_536
 
 
 def top_k(

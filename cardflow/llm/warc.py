@@ -143,6 +143,11 @@ def find_revisits(pages: DataFrame, id_column: str, payload_column: str, least_b
     return prints.join(firsts, "print").where("id > refers_to").select("id", "print", "refers_to").distinct()
 
 
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The store of a path as Spark names it, and the path in it; Arrow knows Spark's s3a and s3n as s3."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", uri))
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -175,7 +180,7 @@ def write_archives(
         first = next(batches, None)
         if first is None:
             return
-        system, base = fs.FileSystem.from_uri(folder)
+        system, base = file_system(folder)
         system.create_dir(base, recursive=True)
         name = f"part-{TaskContext.get().partitionId():05}-{uuid.uuid4().hex}.warc.zst"
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
@@ -202,7 +207,7 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path in batch["path"]:
-                system, name = fs.FileSystem.from_uri(path)
+                system, name = file_system(path)
                 with system.open_input_stream(name, compression=None) as file:
                     rows, size = [], 0
                     for found in read_records(file):

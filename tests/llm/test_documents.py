@@ -309,3 +309,9 @@ def test_samples_take_some_rows_of_each_group(spark):
     rows = spark.range(20_000).selectExpr("id", "if(id < 50, 'rare', 'hot') AS kind")
     taken = {r.kind: r["count"] for r in sample_each(rows, "kind", 1_000).groupBy("kind").count().collect()}
     assert taken["rare"] == 50 and 850 < taken["hot"] < 1_150
+
+
+def test_many_shards_all_get_rows(spark):
+    rows = spark.range(3_000).withColumnRenamed("id", "doc_id")
+    counts = sharding.assign_shards(rows, "doc_id", 500).groupBy("shard").count().collect()
+    assert len(counts) == 500 and {r["count"] for r in counts} == {6}
