@@ -96,7 +96,9 @@ def monthly_history(credit: DataFrame, branch: DataFrame, until: str | None = No
     state = F.upper(F.trim("BRANCH_STATE")).alias("BRANCH_STATE")
     branch = branch.select("BRANCH_CODE", state).groupBy("BRANCH_CODE").agg(F.min("BRANCH_STATE").alias("BRANCH_STATE"))
     day = F.try_to_date("TIMEID", "yyyyMMdd")
-    plausible = day.isNotNull() & F.coalesce(delay_days("RECEIVED_AT", day).between(-1, 366), F.lit(True))
+    plausible = day.isNotNull()
+    if "RECEIVED_AT" in credit.columns:
+        plausible &= F.coalesce(delay_days("RECEIVED_AT", day).between(-1, 366), F.lit(True))
     dated = credit.where(plausible).withColumn("YEAR_MONTH", F.substring("TIMEID", 1, 6))
     if until is not None:
         dated = dated.where(F.col("YEAR_MONTH") <= until)

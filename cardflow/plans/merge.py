@@ -10,16 +10,15 @@ are dropped with an anti join.  No step sorts or collects an id's versions.
 from __future__ import annotations
 
 import time
-import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions import money, timeid, year_month_of
 from cardflow.operators.analytics import dedupe_transactions
 from cardflow.operators.cleaning import CREDIT_COLUMNS
-from cardflow.plans.storage import write_version
+from cardflow.plans.storage import write_version, written_once
 
 TOTALS_COLUMNS = ["YEAR_MONTH", "TRANSACTION_TYPE", "TXN_COUNT", "TOTAL_VALUE"]
 
@@ -94,56 +93,58 @@ def monthly_type_totals(credit: DataFrame) -> DataFrame:
     )
 
 
-def touched_months(credit: DataFrame, new_records: DataFrame) -> DataFrame:
-    """Year-months whose totals a merge can change.
+def source_months(credit: DataFrame, new_records: DataFrame) -> DataFrame:
+    """Per month, number and checksum of the rows that a merge takes in, old and delivered ones.
 
-    Those of the new records, and those of the old rows their ids replace
-    (a corrected record may move to another month).
+    One pass without moving rows, to tell which months have changed since.
     """
-    new_months = new_records.where(F.col("TIMEID").isNotNull()).select(year_month_of("TIMEID").alias("YEAR_MONTH"))
-    replaced = credit.where(F.col("TIMEID").isNotNull()).join(
-        new_records.select("TRANSACTION_ID").where(F.col("TRANSACTION_ID").isNotNull()).distinct(),
-        "TRANSACTION_ID",
-        "left_semi",
-    )
-    old_months = replaced.select(year_month_of("TIMEID").alias("YEAR_MONTH"))
-    return new_months.unionByName(old_months).distinct()
+    columns = [*CREDIT_COLUMNS, "FILE_NAME", "LINE_NO"]
+    rows = new_records.select(*columns).unionByName(credit.select(*CREDIT_COLUMNS), allowMissingColumns=True)
+    return rows.groupBy(_month()).agg(F.count(F.lit(1)).alias("ROWS"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("CHECKSUM"))
 
 
-def refresh_monthly_type_totals(previous: DataFrame, merged: DataFrame, months: DataFrame) -> DataFrame:
-    """Totals after a merge: untouched months kept, touched months recounted.
+def _month() -> Column:
+    """The month of a row's TIMEID; empty text if it has none."""
+    return F.coalesce(year_month_of("TIMEID"), F.lit("")).alias("YEAR_MONTH")
 
-    ``merged`` is the merged table, partitioned by YEAR_MONTH, so the join
-    with the few ``months`` decides which partitions are read.
-    """
-    kept = previous.join(months, "YEAR_MONTH", "left_anti")
-    recounted = monthly_type_totals(merged.join(months, "YEAR_MONTH", "left_semi"))
-    return kept.select(*TOTALS_COLUMNS).unionByName(recounted.select(*TOTALS_COLUMNS))
 
+def recounted_totals(credit: DataFrame, new_records: DataFrame, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Months whose totals may differ once rows were added in ``changed`` months, and their totals after the merge.
 
-def changed_months(previous: DataFrame, merged: DataFrame) -> DataFrame:
-    """Year-months with a type whose count or value is not what the totals say, as after a correction outside the merge."""
-    both = previous.select(*TOTALS_COLUMNS).unionByName(monthly_type_totals(merged))
-    return both.groupBy(*TOTALS_COLUMNS).count().where("count = 1").select("YEAR_MONTH").distinct()
+    A correction can move its id out of another month, so the months of all
+    versions of the ids in changed months count.  Only ids with a row in those
+    months are merged again.
+    """
+    versions = credit.select("TRANSACTION_ID", _month()).unionByName(new_records.select("TRANSACTION_ID", _month()))
+    ids_in = lambda months: versions.join(months, "YEAR_MONTH", "left_semi").select(F.col("TRANSACTION_ID").alias("_ID")).distinct()
+    of_ids = lambda rows, ids: rows.join(ids, F.col("TRANSACTION_ID").eqNullSafe(F.col("_ID")), "left_semi")
+    touched = written_once(of_ids(versions, ids_in(changed)).select("YEAR_MONTH").unionByName(changed).distinct(), "touched_months")
+    ids = ids_in(touched)
+    totals = monthly_type_totals(merge_new_transactions(of_ids(credit, ids), of_ids(new_records, ids)))
+    return touched, totals.join(touched, "YEAR_MONTH", "left_semi")
 
 
 def keep_monthly_type_totals(credit: DataFrame, new_records: DataFrame, root: str) -> DataFrame:
-    """Merge ``new_records`` and bring the totals kept below ``root`` up to date.
+    """Totals of ``credit`` with ``new_records`` merged in, kept below ``root`` and brought up to date.
 
-    The first run starts from a count of the merged form of ``credit``
-    alone, so that months without new records are right, too.  Every run
-    writes a new version of the totals; the latest is the one in use.
+    The first run counts every month.  Later ones find the months with new rows,
+    delivered or corrected, and recount those alone; without any the kept
+    totals stay as they are.  Rows are added to both tables, but never taken out.
     """
     spark = credit.sparkSession
-    versions = f"{root}/totals"
+    months = source_months(credit, new_records)
+    version = time.time_ns()
     try:
-        kept = spark.read.parquet(versions)
-        previous = kept.where(F.col("VERSION") == kept.agg(F.max("VERSION")).first()[0]).drop("VERSION")
+        last = spark.read.parquet(f"{root}/totals").agg(F.max("VERSION")).first()[0]
     except AnalysisException:  # nothing is kept yet
-        previous = monthly_type_totals(merge_new_transactions(credit, new_records.limit(0)))
-        previous = write_version(previous, f"{root}/first/{uuid.uuid4().hex}")
-    merged = merge_new_transactions(credit, new_records).withColumn("YEAR_MONTH", year_month_of("TIMEID"))
-    merged = write_version(merged, f"{root}/merged/{uuid.uuid4().hex}", ["YEAR_MONTH"])
-    merged = merged.withColumn("YEAR_MONTH", F.col("YEAR_MONTH").cast("string"))
-    months = touched_months(credit, new_records).unionByName(changed_months(previous, merged)).distinct()
-    return write_version(refresh_monthly_type_totals(previous, merged, months), f"{versions}/VERSION={time.time_ns()}")
+        write_version(months, f"{root}/sources/VERSION={version}")
+        return write_version(monthly_type_totals(merge_new_transactions(credit, new_records)), f"{root}/totals/VERSION={version}")
+    months = write_version(months, f"{root}/sources/VERSION={version}")
+    known = spark.read.parquet(f"{root}/sources/VERSION={last}")
+    kept = spark.read.parquet(f"{root}/totals/VERSION={last}")
+    changed = months.exceptAll(known).select("YEAR_MONTH")
+    if changed.isEmpty():
+        return kept
+    touched, recounted = recounted_totals(credit, new_records, written_once(changed, "changed_months"))
+    untouched = kept.join(touched, "YEAR_MONTH", "left_anti")
+    return write_version(untouched.select(*TOTALS_COLUMNS).unionByName(recounted.select(*TOTALS_COLUMNS)), f"{root}/totals/VERSION={version}")

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardflow import entrypoints
-from cardflow.operators import reports
+from cardflow.operators import cleaning, reports
 from cardflow.plans import merge, publish
 from cardflow.reference_sql import reference_sql
 from cardflow.session import job_dir
@@ -92,3 +92,17 @@ def test_totals_follow_a_correction_in_a_month_without_new_records(spark, tiny_d
     credit = credit.unionByName(corrected.select(credit.columns))
     recount = normalise(map(tuple, merge.monthly_type_totals(merge.merge_new_transactions(credit, new)).collect()))
     assert normalise(map(tuple, merge.keep_monthly_type_totals(credit, new, root).collect())) == recount
+
+
+def test_only_months_with_new_rows_are_recounted(spark, small_dir):
+    credit = cleaning.clean_credit(tables.card_txns(spark, small_dir)).where("TRANSACTION_ID IS NOT NULL")
+    moved = credit.where("TIMEID LIKE '201703%'").orderBy("TRANSACTION_ID").limit(1)
+    old = moved.first().TRANSACTION_ID
+    corrected = moved.withColumns({"TIMEID": F.lit("20180704"), "RECEIVED_AT": F.lit("2019-06-01").cast("timestamp")})
+    none = merge.new_credit_records(entrypoints.ingest_credit_json(spark, small_dir)).limit(0)
+    changed = spark.createDataFrame([("201807",)], "YEAR_MONTH string")
+    touched, totals = merge.recounted_totals(credit.union(corrected), none, changed)
+    months = {r[0] for r in touched.collect()}
+    assert {"201703", "201807"} <= months and len(months) < 24 and old
+    whole = merge.monthly_type_totals(merge.merge_new_transactions(credit.union(corrected), none)).join(touched, "YEAR_MONTH", "left_semi")
+    assert normalise(map(tuple, totals.collect())) == normalise(map(tuple, whole.collect()))
