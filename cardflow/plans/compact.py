@@ -58,7 +58,9 @@ def create_table(credit: DataFrame, root: str, adjustments: DataFrame | None = N
     """Store ``credit`` as daily loads leave it, a file for each UTC day of RECEIVED_AT, with changes logged beside it."""
     name, log = uuid.uuid4().hex, []
     daily = credit.withColumn("DAY", utc_date("RECEIVED_AT"))
-    daily.repartition("DAY").write.mode("errorifexists").partitionBy("DAY").parquet(f"{root}/data/{name}")
+    # With the number given, adaptive execution leaves many tasks to write the many small files.
+    tasks = int(credit.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    daily.repartition(tasks, "DAY").write.mode("errorifexists").partitionBy("DAY").parquet(f"{root}/data/{name}")
     if adjustments is not None:
         log = [uuid.uuid4().hex]
         adjustments.write.mode("errorifexists").parquet(f"{root}/log/{log[0]}")
