@@ -48,6 +48,8 @@ SEED = 7
 FANOUT = 16
 # Shingles of one cluster that a task holds at a time.
 BLOCK_SHINGLES = 1 << 22
+# Rows of 64 bits that tell which ids may be needed; they are sent to all tasks.
+FILTER_ROWS = 1 << 18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -140,7 +142,8 @@ def _links(
     # Each set is held by the task of its block, and passes through those of the blocks before.
     placed = members.join(blocks, "cluster").select("set", "first", "cluster", block)
     dealt = (
-        texts.join(placed, F.col("id").eqNullSafe(F.col("first")))
+        _may_have_id(texts, members.select(F.col("first").alias("id")))
+        .join(placed, F.col("id").eqNullSafe(F.col("first")))
         .select("cluster", "set", "text", "block", F.explode(F.sequence(F.lit(0), "block")).alias("task"))
         .select("cluster", "task", (F.col("task") < F.col("block")).alias("passing"), "set", "text")
         .repartition("cluster", "task")
@@ -180,6 +183,17 @@ def _links(
     return dealt.mapInPandas(join, "a long, b long")
 
 
+def _may_have_id(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` with one of the ids and a few others, so that most texts need not be moved for a join.
+
+    The ids mark bits by their hash.  The table of bits has a fixed greatest
+    size; the more ids there are beyond it, the more other rows come along.
+    """
+    row, bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_ROWS)), F.expr("shiftleft(1L, CAST(pmod(hash(id), 64) AS INT))")
+    marks = ids.groupBy(row.alias("row")).agg(F.bit_or(bit).alias("bits"))
+    return texts.join(F.broadcast(marks), row == F.col("row")).where(F.col("bits").bitwiseAND(bit) != 0).drop("row", "bits")
+
+
 class SignatureTree:
     """Sets in order of size under nodes of up to sixteen, level by level."""
 
