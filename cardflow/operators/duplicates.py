@@ -9,6 +9,9 @@ Texts that share a key are then compared exactly.
 
 Two pieces cover more of a text than one, and the first group joins its beginning
 with its end, so that common streets or towns alone bring nobody together.
+
+Each text has many keys, which Spark's estimates of size leave out.  So the joins
+are told to sort and merge: they would otherwise send all keys to the driver.
 """
 
 from __future__ import annotations
@@ -66,8 +69,8 @@ def probable_duplicate_customers(cardholders: DataFrame, max_changes: int = 2) -
     if max_changes:
         shorter = texts.select(F.col("TEXT").alias("TEXT_A"), F.explode(text_keys(F.col("TEXT"), max_changes, False)).alias("KEY"))
         longer = texts.select(F.col("TEXT").alias("TEXT_B"), F.explode(text_keys(F.col("TEXT"), max_changes, True)).alias("KEY"))
-        near = shorter.join(longer, "KEY").where("TEXT_A <> TEXT_B").select("TEXT_A", "TEXT_B", F.levenshtein("TEXT_A", "TEXT_B", max_changes).alias("CHANGES"))
+        near = shorter.join(longer.hint("merge"), "KEY").where("TEXT_A <> TEXT_B").select("TEXT_A", "TEXT_B", F.levenshtein("TEXT_A", "TEXT_B", max_changes).alias("CHANGES"))
         alike = alike.unionByName(near.where("CHANGES >= 0").distinct())
     holders = lambda side: people.select(F.col("SSN").alias(f"SSN_{side}"), F.col("TEXT").alias(f"TEXT_{side}"))
-    pairs = alike.join(holders("A"), "TEXT_A").join(holders("B"), "TEXT_B").where("SSN_A <> SSN_B")
+    pairs = alike.join(holders("A").hint("merge"), "TEXT_A").join(holders("B").hint("merge"), "TEXT_B").where("SSN_A <> SSN_B")
     return pairs.groupBy(F.least("SSN_A", "SSN_B").alias("SSN_A"), F.greatest("SSN_A", "SSN_B").alias("SSN_B")).agg(F.min("CHANGES").alias("CHANGES"))

@@ -155,6 +155,14 @@ def test_probable_duplicates_equal_comparing_everyone(spark):
     assert {(r.SSN_A, r.SSN_B): r.CHANGES for r in found.collect()} == expected and len(expected) > 20
 
 
+def test_keys_of_customers_stay_off_the_driver(spark):
+    """However small Spark takes the tables to be, as it does not see how many keys a text has."""
+    people = [(1, "Ada", "Moor", "1", "Oak Street", "Lakefield"), (2, "Ada", "More", "1", "Oak Street", "Lakefield")]
+    found = duplicates.probable_duplicate_customers(spark.createDataFrame(people, "SSN long, " + ", ".join(f"{x} string" for x in duplicates.TEXT_COLUMNS)))
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 2)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("job", ["card_bursts", "cards_in_two_states"])
 def test_streams_in_deliveries_equal_the_table_at_rest(spark, small_dir, job):
     """Stopped and started again after each of four deliveries, finished results and carried rows add up."""
