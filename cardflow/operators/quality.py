@@ -106,10 +106,10 @@ def duplicate_ssn_customers(cardholders: DataFrame) -> DataFrame:
 def data_quality_summary(card_txns: DataFrame, branches: DataFrame, cardholders: DataFrame) -> DataFrame:
     """Number of raw transactions failing each check, with the table's row count.
 
-    One pass groups identical rows (their multiplicity gives the repeats),
-    a window over the distinct rows of each id finds conflicting versions,
-    and one final aggregate counts every check; ``stack`` turns that row
-    into one row per check.
+    One pass counts every check that a row fails by itself.  Only ids that occur
+    more than once can have repeated or conflicting rows: these few are written
+    once, and their rows alone are grouped and compared whole.  ``stack`` turns the
+    counts into one row per check.
     """
     flagged = with_orphan_flags(card_txns, branches, cardholders)
     when_ok = event_date()
@@ -123,18 +123,18 @@ def data_quality_summary(card_txns: DataFrame, branches: DataFrame, cardholders:
         "unknown_card": F.col("_UNKNOWN_CARD"),
         "late_arrival": when_ok.isNotNull() & arrived_days_after("RECEIVED_AT", when_ok, LATE_AFTER_DAYS),
     }
-    distinct_rows = flagged.groupBy(*card_txns.columns).agg(
-        F.count(F.lit(1)).alias("_N"),
-        *[F.max(F.coalesce(cond, F.lit(False))).alias(f"_{name}") for name, cond in row_checks.items()],
+    totals = flagged.agg(F.count(F.lit(1)).alias("_TOTAL"), *[F.count_if(cond).alias(name) for name, cond in row_checks.items()])
+    several = card_txns.groupBy(F.col("TRANSACTION_ID").alias("_ID")).agg(F.count(F.lit(1)).alias("_N")).where("_N > 1").select("_ID")
+    same_id = F.col("TRANSACTION_ID").eqNullSafe(F.col("_ID"))
+    versions = (
+        card_txns.join(written_once(several, "repeated_ids"), same_id, "left_semi")
+        .groupBy(*card_txns.columns).agg(F.count(F.lit(1)).alias("_N"))
+        .withColumn("_VERSIONS", F.count(F.lit(1)).over(Window.partitionBy("TRANSACTION_ID")))
     )
-    versions = distinct_rows.withColumn("_VERSIONS", F.count(F.lit(1)).over(Window.partitionBy("TRANSACTION_ID")))
-    totals = versions.agg(
-        F.sum("_N").alias("_TOTAL"),
-        F.sum(F.col("_N") - 1).alias("repeated_row"),
-        F.sum(F.when(F.col("_VERSIONS") >= 2, F.col("_N")).otherwise(0)).alias("conflicting_id"),
-        *[F.sum(F.when(F.col(f"_{name}"), F.col("_N")).otherwise(0)).alias(name) for name in row_checks],
+    repeats = versions.agg(
+        F.sum(F.col("_N") - 1).alias("repeated_row"), F.sum(F.when(F.col("_VERSIONS") >= 2, F.col("_N"))).alias("conflicting_id")
     )
     stacked = ", ".join(f"'{name}', CAST(COALESCE({name}, 0) AS BIGINT)" for name in CHECKS)
-    return totals.selectExpr(
+    return totals.crossJoin(repeats).selectExpr(
         f"stack({len(CHECKS)}, {stacked}) AS (CHECK_NAME, FAILING_ROWS)", "CAST(COALESCE(_TOTAL, 0) AS BIGINT) AS TOTAL_ROWS"
     )

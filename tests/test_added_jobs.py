@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardflow import entrypoints
-from cardflow.operators import approx, changes, cleaning, duplicates, maintenance, masking, network, patterns, segments
+from cardflow.operators import approx, changes, cleaning, duplicates, maintenance, masking, network, patterns, quality, segments
 from cardflow.plans import compact, load_database, merge
 from cardflow.reference_sql import reference_sql
 from cardflow.sources import tables
@@ -236,3 +236,13 @@ def test_sequences_need_later_days(spark):
     table = spark.createDataFrame([*txns, ("d", "Fuel", 2018, 2, 30)], "CREDIT_CARD_NO string, TRANSACTION_TYPE string, YEAR long, MONTH long, DAY long")
     found = {tuple(r.SEQUENCE): r.CARDS for r in patterns.frequent_type_sequences(table).collect()}
     assert found == {("fuel", "fuel"): 1, ("bills", "fuel"): 1, ("fuel", "dining"): 1}
+
+
+def test_only_rows_of_repeated_ids_are_compared_whole(spark):
+    row = lambda i, value: (i, "c", 1, 1, "Fuel", value, 2018, 1, 1, None)
+    txns = spark.createDataFrame([row(1, 1.0), row(2, 1.0), row(2, 1.0), row(3, 1.0), row(3, 2.0), row(3, 2.0), row(None, 1.0), row(None, None)], tables.CREDIT_SCHEMA)
+    known = spark.createDataFrame([(1, "c")], "BRANCH_CODE long, CREDIT_CARD_NO string")
+    summary = quality.data_quality_summary(txns, known, known)
+    found = {r.CHECK_NAME: r.FAILING_ROWS for r in summary.collect() if r.FAILING_ROWS}
+    assert found == {"repeated_row": 2, "conflicting_id": 5, "missing_value": 1} and summary.first().TOTAL_ROWS == 8
+    assert "Join LeftSemi" in summary._jdf.queryExecution().optimizedPlan().toString()
