@@ -3,7 +3,9 @@
 A token is a keyed hash (HMAC-SHA-256) of the value.  Equal values have equal
 tokens in every table and run with the same secret, so cards and customers can
 still be followed and joined, but without the secret nobody can test which
-value gives a token, though all card numbers can be listed.
+value gives a token, though all card numbers can be listed.  Its first 128 bits
+are enough to tell all values apart, and as 22 characters they take little room:
+tokens do not compress, and are most of a masked table.
 
 The secret comes from the environment and goes to the tasks inside the function
 that they run: it is no part of a query plan, which is logged.
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import hmac
 import os
+from base64 import urlsafe_b64encode
 from collections.abc import Callable
 
 import pandas as pd
@@ -33,7 +36,8 @@ def tokens(secret: bytes, kind: str) -> Callable[[str], Column]:
     """A function from a column to its tokens; NULL stays NULL.  A card and an SSN of equal digits differ by ``kind``."""
 
     def of_values(values: pd.Series) -> pd.Series:
-        token = lambda x: None if x is None else hmac.digest(secret, f"{kind}:{x}".encode(), "sha256").hex()
+        digest = lambda x: hmac.digest(secret, f"{kind}:{x}".encode(), "sha256")[:16]
+        token = lambda x: None if x is None else urlsafe_b64encode(digest(x)).decode().rstrip("=")
         return values.map({x: token(x) for x in values.unique()})
 
     masked = F.pandas_udf(of_values, "string")

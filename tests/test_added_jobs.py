@@ -54,6 +54,7 @@ def test_masked_tables_share_tokens_and_hide_values(spark, tiny_dir):
     first, again, other = cards(b"one"), cards(b"one"), cards(b"two")
     assert first == again and not {t for _, t in first} & {t for _, t in other}
     assert len({c for c, _ in first}) == len({t for _, t in first}) == len(first)
+    assert {len(t) for _, t in first if t} == {22}
     masked = masking.masked_transactions(credit, b"one")
     assert masked.count() == credit.count() and not {"CREDIT_CARD_NO", "CUST_SSN"} & set(masked.columns)
     assert "one" not in masked._jdf.queryExecution().toString().lower().replace("none", "")
