@@ -15,25 +15,29 @@ BURST_COLUMNS = ["CREDIT_CARD_NO", "EVENT_DATE", "TRANSACTION_ID", "BRANCH_CODE"
 
 
 def with_run_of_days(uses: DataFrame) -> DataFrame:
-    """Card uses with FIRST_DATE and LAST_DATE of the unbroken run of days that each lies in.
+    """Card uses with FIRST_DATE, LAST_DATE and number of USES of the unbroken run of days that each lies in.
 
     The runs come from the distinct days of each card, and uses join them on
     card and day, so that a much used card is spread over its days.
     """
     in_time = Window.partitionBy("CREDIT_CARD_NO").orderBy("EVENT_DATE")
+    in_run = Window.partitionBy("CREDIT_CARD_NO", "FIRST_DATE")
     starts = F.coalesce(F.datediff("EVENT_DATE", F.lag("EVENT_DATE").over(in_time)) > 1, F.lit(True))
     days = (
-        uses.select("CREDIT_CARD_NO", "EVENT_DATE").distinct()
+        uses.groupBy("CREDIT_CARD_NO", "EVENT_DATE").agg(F.count(F.lit(1)).alias("USES"))
         .withColumn("START", F.when(starts, F.col("EVENT_DATE")))
         .withColumn("FIRST_DATE", F.last("START", ignorenulls=True).over(in_time))
-        .withColumn("LAST_DATE", F.max("EVENT_DATE").over(Window.partitionBy("CREDIT_CARD_NO", "FIRST_DATE")))
+        .withColumns({"LAST_DATE": F.max("EVENT_DATE").over(in_run), "USES": F.sum("USES").over(in_run)})
     )
     return uses.join(days.drop("START"), ["CREDIT_CARD_NO", "EVENT_DATE"])
 
 
 def card_bursts(in_runs: DataFrame, min_txns: int = 5) -> DataFrame:
-    """The runs of :func:`with_run_of_days` with at least ``min_txns`` different transactions."""
-    counted = in_runs.groupBy("CREDIT_CARD_NO", "FIRST_DATE", "LAST_DATE").agg(
+    """The runs of :func:`with_run_of_days` with at least ``min_txns`` different transactions.
+
+    Most runs have fewer uses than that and are left out before transactions are told apart.
+    """
+    counted = in_runs.where(F.col("USES") >= min_txns).groupBy("CREDIT_CARD_NO", "FIRST_DATE", "LAST_DATE").agg(
         F.count_distinct("TRANSACTION_ID").alias("TXN_COUNT"), F.count_distinct("BRANCH_CODE").alias("BRANCHES")
     )
     return counted.where(F.col("TXN_COUNT") >= min_txns)

@@ -140,12 +140,12 @@ def stream_card_bursts(txns: DataFrame, out_dir: str, min_txns: int = 5) -> Data
     """
     uses = _in_time(txns).select(*patterns.BURST_COLUMNS, "RECEIVED_AT")
 
-    def close(rows: DataFrame, received: DataFrame) -> tuple[DataFrame, DataFrame]:
-        runs = patterns.with_run_of_days(rows)
-        over = F.coalesce(arrived_days_after(received.scalar(), F.date_add("LAST_DATE", 1), TOO_LATE_AFTER_DAYS), F.lit(False))
-        return patterns.card_bursts(runs.where(over), min_txns), runs.where(~over).select(*patterns.BURST_COLUMNS)
+    def with_over(rows: DataFrame, received: DataFrame) -> DataFrame:
+        over = arrived_days_after(received.scalar(), F.date_add("LAST_DATE", 1), TOO_LATE_AFTER_DAYS)
+        return patterns.with_run_of_days(rows).withColumn("OVER", F.coalesce(over, F.lit(False)))
 
-    done, still_open = write_closing(uses, out_dir, f"{out_dir}/_checkpoint", close)
+    finish = lambda runs: patterns.card_bursts(runs, min_txns)
+    done, still_open = write_closing(uses, out_dir, f"{out_dir}/_checkpoint", ["CREDIT_CARD_NO", "EVENT_DATE"], with_over, finish)
     columns = ["CREDIT_CARD_NO", "FIRST_DATE", "LAST_DATE", "TXN_COUNT", "BRANCHES"]
     return done.select(*columns).unionByName(patterns.card_bursts(patterns.with_run_of_days(still_open), min_txns).select(*columns))
 
@@ -158,9 +158,8 @@ def stream_cards_in_two_states(txns: DataFrame, branches: DataFrame, out_dir: st
     """
     uses = _in_time(txns).join(patterns.branch_states(branches), "BRANCH_CODE").select("CREDIT_CARD_NO", "EVENT_DATE", "STATE", "TRANSACTION_ID", "RECEIVED_AT")
 
-    def close(rows: DataFrame, received: DataFrame) -> tuple[DataFrame, DataFrame]:
-        over = F.coalesce(arrived_days_after(received.scalar(), "EVENT_DATE", TOO_LATE_AFTER_DAYS), F.lit(False))
-        return patterns.cards_in_two_states(rows.where(over)), rows.where(~over)
+    def with_over(rows: DataFrame, received: DataFrame) -> DataFrame:
+        return rows.withColumn("OVER", F.coalesce(arrived_days_after(received.scalar(), "EVENT_DATE", TOO_LATE_AFTER_DAYS), F.lit(False)))
 
-    done, still_open = write_closing(uses, out_dir, f"{out_dir}/_checkpoint", close)
+    done, still_open = write_closing(uses, out_dir, f"{out_dir}/_checkpoint", ["CREDIT_CARD_NO", "EVENT_DATE"], with_over, patterns.cards_in_two_states)
     return done.unionByName(patterns.cards_in_two_states(still_open))

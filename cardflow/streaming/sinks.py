@@ -89,14 +89,18 @@ def write_parts(stream: DataFrame, path: str, checkpoint: str, summarise: Callab
     run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint)
 
 
-def write_closing(stream: DataFrame, folder: str, checkpoint: str, close: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]) -> tuple[DataFrame, DataFrame]:
+def write_closing(
+    stream: DataFrame, folder: str, checkpoint: str, keys: list[str],
+    with_over: Callable[[DataFrame, DataFrame], DataFrame], finish: Callable[[DataFrame], DataFrame],
+) -> tuple[DataFrame, DataFrame]:
     """Carry rows from batch to batch until they are complete; return what is finished and what is still open.
 
-    ``close(rows, received)`` gets the distinct rows of the batch and those
-    carried so far, and the batch's latest RECEIVED_AT as a table of one row.  It
-    returns results that no later row can change, which are kept, and the rows
-    to carry on.  These go to one of two folders in turn, so a batch replayed
-    after a stop starts from the same rows, and old ones take up no space.
+    ``with_over(rows, received)`` gets the distinct rows of the batch and those
+    carried so far, dealt out by ``keys``, and the batch's latest RECEIVED_AT as a
+    table of one row.  It adds a column OVER, true for rows that no later row can
+    change.  ``finish`` turns these into results, which are kept; the others are
+    carried on.  They go to one of two folders in turn, so a batch replayed after
+    a stop starts from the same rows, and old ones take up no space.
     """
     spark = stream.sparkSession
     carried = lambda batch_id: f"{folder}/open_{batch_id % 2}"
@@ -105,9 +109,14 @@ def write_closing(stream: DataFrame, folder: str, checkpoint: str, close: Callab
         rows = batch.drop("RECEIVED_AT")
         if batch_id:
             rows = rows.unionByName(spark.read.parquet(carried(batch_id - 1)))
-        done, still_open = close(rows.distinct(), batch.agg(F.max("RECEIVED_AT").alias("RECEIVED_AT")))
-        done.write.mode("overwrite").parquet(f"{folder}/done/BATCH_ID={batch_id}")
-        still_open.write.mode("overwrite").parquet(carried(batch_id))
+        received = batch.agg(F.max("RECEIVED_AT").alias("RECEIVED_AT"))
+        # Kept until both folders are written, so that nothing is read, dealt out or worked out twice.
+        rows = rows.repartition(*keys).distinct().persist()
+        told = with_over(rows, received).persist()
+        finish(told.where("OVER")).write.mode("overwrite").parquet(f"{folder}/done/BATCH_ID={batch_id}")
+        told.where("NOT OVER").select(*rows.columns).write.mode("overwrite").parquet(carried(batch_id))
+        told.unpersist()
+        rows.unpersist()
         spark.range(1).write.mode("overwrite").parquet(f"{folder}/batches/BATCH_ID={batch_id}")
 
     run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import tempfile
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -247,3 +248,20 @@ def test_only_rows_of_repeated_ids_are_compared_whole(spark):
     found = {r.CHECK_NAME: r.FAILING_ROWS for r in summary.collect() if r.FAILING_ROWS}
     assert found == {"repeated_row": 2, "conflicting_id": 5, "missing_value": 1} and summary.first().TOTAL_ROWS == 8
     assert "Join LeftSemi" in summary._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_stream_works_out_runs_once(spark):
+    """Both what is finished and what is carried on come from the same pass over the deliveries."""
+    folder, passes = tempfile.mkdtemp(prefix="runs-"), spark.sparkContext.accumulator(0)
+    row = lambda i, day: (i, "c", 1, 1, "Fuel", 1.0, 2018, 1, day, datetime(2018, 1, day, 12))
+    spark.createDataFrame([row(i, 1 + i // 3) for i in range(9)] + [row(20, 30)], tables.CREDIT_SCHEMA).coalesce(1).write.parquet(f"{folder}/in")
+
+    @F.udf("long")
+    def seen(branch):
+        passes.add(1)
+        return branch
+
+    stream = spark.readStream.schema(tables.CREDIT_SCHEMA).parquet(f"{folder}/in").withColumn("BRANCH_CODE", seen("BRANCH_CODE"))
+    found = jobs.stream_card_bursts(stream, f"{folder}/out").collect()
+    assert [(str(r.FIRST_DATE), str(r.LAST_DATE), r.TXN_COUNT, r.BRANCHES) for r in found] == [("2018-01-01", "2018-01-03", 9, 1)]
+    assert passes.value == 20  # once for the latest arrival and once for the runs
