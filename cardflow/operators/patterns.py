@@ -63,25 +63,26 @@ def frequent_type_sequences(card_txns: DataFrame, max_days: int = 7, max_length:
     Each type of a sequence comes on a later day than the one before.  Sequences
     grow by one type a round, and only frequent ones grow, as a longer one is
     never more frequent.  Of a card's ways to show a sequence from one day on, the
-    one that ends first is enough.  Uses are found by card and day, so that a much
-    used card is spread over its days.
+    one that ends first is enough.  Each use holds the card's uses of the days
+    after it, so that sequences grow without a join.  A much used card has no more
+    rows than days and types, as its uses of one type and day are one.
     """
     kind = F.lower(F.trim("TRANSACTION_TYPE"))
     uses = (
-        card_txns.select("CREDIT_CARD_NO", kind.alias("TYPE"), event_date().alias("DAY"))
-        .where((F.length("TYPE") > 0) & F.col("DAY").isNotNull()).distinct()
+        card_txns.select("CREDIT_CARD_NO", kind.alias("TYPE"), F.unix_date(event_date()).alias("DAY"))
+        .where((F.length("TYPE") > 0) & F.col("DAY").isNotNull() & F.col("CREDIT_CARD_NO").isNotNull()).distinct()
     )
     cards = uses.select(F.count_distinct("CREDIT_CARD_NO")).scalar()
-    shown = uses.select("CREDIT_CARD_NO", F.col("DAY").alias("FIRST"), F.col("DAY").alias("LAST"), F.array("TYPE").alias("SEQUENCE"))
+    days_after = Window.partitionBy("CREDIT_CARD_NO").orderBy("DAY").rangeBetween(1, max_days)
+    shown = uses.select(
+        "CREDIT_CARD_NO", F.array("TYPE").alias("SEQUENCE"), F.col("DAY").alias("LAST"), F.collect_list(F.struct("DAY", "TYPE")).over(days_after).alias("NEXT")
+    ).where(F.size("NEXT") > 0)
     found = []
     for _ in range(1, max_length):
-        days = F.sequence(F.date_add("LAST", 1), F.date_add("FIRST", max_days))
-        later = F.when(F.datediff("LAST", "FIRST") < max_days, days)
-        shown = (
-            shown.withColumn("DAY", F.explode(later))
-            .join(uses, ["CREDIT_CARD_NO", "DAY"])
-            .groupBy("CREDIT_CARD_NO", "FIRST", F.concat("SEQUENCE", F.array("TYPE")).alias("SEQUENCE"))
-            .agg(F.min("DAY").alias("LAST"))
+        later = F.filter("NEXT", lambda use: use["DAY"] > F.col("LAST"))
+        first_day = F.array_min(F.filter(later, lambda use: use["TYPE"] == F.col("TYPE"))["DAY"])
+        shown = shown.withColumn("TYPE", F.explode(F.array_distinct(later["TYPE"]))).select(
+            "CREDIT_CARD_NO", F.concat("SEQUENCE", F.array("TYPE")).alias("SEQUENCE"), first_day.alias("LAST"), "NEXT"
         )
         share = F.col("CARDS") / cards
         frequent = (
@@ -89,7 +90,7 @@ def frequent_type_sequences(card_txns: DataFrame, max_days: int = 7, max_length:
             .withColumn("CARD_SHARE", share).where(F.col("CARD_SHARE") >= min_share)
         )
         found.append(frequent)
-        shown = shown.join(frequent.select("SEQUENCE"), "SEQUENCE", "left_semi")
+        shown = shown.join(F.broadcast(frequent.select("SEQUENCE")), "SEQUENCE", "left_semi")
     return reduce(DataFrame.unionByName, found)
 
 

@@ -240,6 +240,15 @@ def test_sequences_need_later_days(spark):
     assert found == {("fuel", "fuel"): 1, ("bills", "fuel"): 1, ("fuel", "dining"): 1}
 
 
+def test_sequences_grow_without_joining_uses(spark):
+    txns = [(card, kind, 2018, 1, day) for card in "ab" for kind, day in (("Fuel", 1), ("Bills", 3), ("Fuel", 4), ("Bills", 9))]
+    table = spark.createDataFrame(txns, "CREDIT_CARD_NO string, TRANSACTION_TYPE string, YEAR long, MONTH long, DAY long")
+    found = patterns.frequent_type_sequences(table, max_length=4)
+    pair, triple = {("fuel", "bills"), ("fuel", "fuel"), ("bills", "fuel"), ("bills", "bills")}, {("fuel", "bills", "fuel"), ("bills", "fuel", "bills")}
+    assert {tuple(r.SEQUENCE): r.CARDS for r in found.collect()} == dict.fromkeys(pair | triple, 2)
+    assert "Join Inner" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_only_rows_of_repeated_ids_are_compared_whole(spark):
     row = lambda i, value: (i, "c", 1, 1, "Fuel", value, 2018, 1, 1, None)
     txns = spark.createDataFrame([row(1, 1.0), row(2, 1.0), row(2, 1.0), row(3, 1.0), row(3, 2.0), row(3, 2.0), row(None, 1.0), row(None, None)], tables.CREDIT_SCHEMA)
